@@ -1,0 +1,6 @@
+"""DuckDB statements of what some queries return, used to test the Spark jobs.
+
+Each statement reads the input tables as views named after them.
+"""
+
+QUERIES: dict[str, str] = {}

@@ -1,0 +1,87 @@
+"""Micro-batch state kept as versioned Parquet tables.
+
+A stream job's ``foreachBatch`` step reads the state left by the previous micro-batch,
+combines it with the new rows and writes a new version named after the micro-batch id.
+Spark may replay a micro-batch after a failure; the replay overwrites the same version, so
+the effect happens once. Restarting from the checkpoint resumes after the last committed
+micro-batch, and the state it needs is the latest version before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    """Versions of one table under ``root``: ``root/v=<batch_id>`` plus a commit list."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, batch_id: int) -> str:
+        return f"{self.root}/v={batch_id}"
+
+    def _commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema("batch_id long").parquet(f"{self.root}/_commits")
+        except Exception:
+            return self.spark.createDataFrame([], "batch_id long")
+
+    def latest_id(self, before: int | None = None) -> int | None:
+        c = self._commits()
+        if before is not None:
+            c = c.where(F.col("batch_id") < before)
+        r = c.agg(F.max("batch_id")).collect()[0][0]
+        return None if r is None else int(r)
+
+    def read(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(batch_id))
+
+    def previous(self, batch_id: int, schema: T.StructType | str) -> DataFrame:
+        """The version left before ``batch_id`` (an empty table with ``schema`` when none)."""
+        prev = self.latest_id(before=batch_id)
+        if prev is None:
+            return self.spark.createDataFrame([], schema)
+        return self.read(prev)
+
+    def write(self, batch_id: int, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(batch_id))
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/_commits")
+        return self.read(batch_id)
+
+    def latest(self, schema: T.StructType | str | None = None) -> DataFrame:
+        last = self.latest_id()
+        if last is None:
+            if schema is None:
+                raise RuntimeError(f"no version written under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.read(last)
+
+
+def land_deliveries(df: DataFrame, path: str, by: str) -> str:
+    """Write ``df`` as delivery files, one folder per value of ``by``, for a file stream."""
+    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    return path
+
+
+def read_deliveries(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+    """The landed deliveries as a stream, ``files_per_trigger`` files per micro-batch."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("basePath", path)
+        .parquet(path)
+    )
+
+
+def run_until_done(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]) -> None:
+    """Process everything available now with ``step`` per micro-batch, then stop."""
+    q = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()

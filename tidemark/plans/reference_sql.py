@@ -1,6 +1,136 @@
-"""DuckDB statements of what some queries return, used to test the Spark jobs.
+"""DuckDB statements of what some jobs return, used to test the Spark jobs.
 
-Each statement reads the input tables as views named after them.
+Each statement reads the input tables as views named after them. The journal statements
+spell out the typing rules of the journal's declared definition (CHAR columns right-trimmed,
+lengths, plain decimals fitting NUMERIC(23,2), ``yyyyMMdd`` dates, non-NULL keys), the
+reduction to one row per key and the keyed merge, independently of the Spark code.
 """
 
-QUERIES: dict[str, str] = {}
+_DATE_OK = "({c} IS NULL OR (regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL))"
+_LEN = "({c} IS NULL OR length({e}) <= {n})"
+
+# Rows of journal_extract typed to the stored types, with ``ok`` when no rule fails.
+TYPED_JOURNAL = f"""
+typed AS (
+  SELECT batch_no,
+         rtrim(rclnt) AS rclnt, rtrim(rbukrs) AS rbukrs, gjahr, belnr, rtrim(docln) AS docln,
+         racct, rcntr, ps_posid,
+         TRY_CAST(trim(hsl) AS DECIMAL(23,2)) AS hsl,
+         rtrim(rhcur) AS rhcur,
+         CAST(try_strptime(budat, '%Y%m%d') AS TIMESTAMP) AS budat,
+         CAST(try_strptime(cpudt, '%Y%m%d') AS TIMESTAMP) AS cpudt,
+         usnam, sgtxt,
+         (rclnt IS NOT NULL AND rbukrs IS NOT NULL AND gjahr IS NOT NULL AND belnr IS NOT NULL AND docln IS NOT NULL
+          AND {_LEN.format(c='rclnt', e='rtrim(rclnt)', n=3)} AND {_LEN.format(c='rbukrs', e='rtrim(rbukrs)', n=4)}
+          AND {_LEN.format(c='belnr', e='belnr', n=10)} AND {_LEN.format(c='docln', e='rtrim(docln)', n=6)}
+          AND {_LEN.format(c='racct', e='racct', n=10)} AND {_LEN.format(c='rcntr', e='rcntr', n=10)}
+          AND {_LEN.format(c='ps_posid', e='ps_posid', n=24)} AND {_LEN.format(c='rhcur', e='rtrim(rhcur)', n=5)}
+          AND {_LEN.format(c='usnam', e='usnam', n=12)}
+          AND (hsl IS NULL OR (regexp_full_match(trim(hsl), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                               AND TRY_CAST(trim(hsl) AS DECIMAL(23,2)) IS NOT NULL))
+          AND {_DATE_OK.format(c='budat')} AND {_DATE_OK.format(c='cpudt')}) AS ok
+  FROM journal_extract
+)"""
+
+_K = "rclnt, rbukrs, gjahr, belnr, docln"
+_B = "racct, rcntr, ps_posid, hsl, rhcur, budat, cpudt, usnam, sgtxt"
+
+# One incoming row per key: the latest batch, copies once, ambiguous keys left out.
+INCOMING_JOURNAL = f"""{TYPED_JOURNAL},
+valid AS (SELECT DISTINCT batch_no, {_K}, {_B} FROM typed WHERE ok),
+latest AS (SELECT * FROM valid QUALIFY batch_no = max(batch_no) OVER (PARTITION BY {_K})),
+incoming AS (SELECT {_K}, {_B} FROM latest QUALIFY count(*) OVER (PARTITION BY {_K}) = 1)"""
+
+
+def _merged(source: str, protected: str | None) -> str:
+    guard = "FALSE" if protected is None else f"coalesce(l_source <> '{protected}', FALSE) = FALSE"
+    take = "a IN ('insert', 'update')"
+    sides = ", ".join(f"l.{c} AS l_{c}, i.{c} AS i_{c}" for c in _B.split(", "))
+    cols = ",\n       ".join(f"CASE WHEN {take} THEN i_{c} ELSE l_{c} END AS {c}" for c in _B.split(", "))
+    return f"""WITH {INCOMING_JOURNAL},
+j AS (
+  SELECT {_K}, {sides}, l._source AS l_source, l._imported_at AS l_imported_at,
+         l.rclnt IS NOT NULL AS l_here, i.rclnt IS NOT NULL AS i_here
+  FROM journal_live l FULL OUTER JOIN incoming i USING ({_K})
+),
+a AS (
+  SELECT *, CASE WHEN NOT l_here THEN 'insert' WHEN NOT i_here THEN 'keep'
+                 WHEN {guard} THEN 'skip' ELSE 'update' END AS a
+  FROM j
+)
+SELECT {_K},
+       {cols},
+       CASE WHEN a = 'insert' THEN '{source}' ELSE l_source END AS _source,
+       CASE WHEN {take} THEN TIMESTAMP '2025-01-01 00:00:00' ELSE l_imported_at END AS _imported_at,
+       a AS _action
+FROM a"""
+
+
+UPSERT_JOURNAL = _merged("primary", None)
+GUARDED_UPSERT_JOURNAL = _merged("legacy", "primary")
+FULL_LOAD_JOURNAL = f"SELECT * EXCLUDE (_action) FROM ({UPSERT_JOURNAL})"
+MERGE_COUNTS_JOURNAL = f"""SELECT count(*) FILTER (WHERE _action <> 'keep') AS fetched,
+       count(*) FILTER (WHERE _action = 'insert') AS inserted,
+       count(*) FILTER (WHERE _action = 'update') AS updated,
+       count(*) FILTER (WHERE _action = 'skip') AS skipped,
+       count(*) FILTER (WHERE _action = 'keep') AS kept
+FROM ({GUARDED_UPSERT_JOURNAL})"""
+PURGE_AND_RELOAD_JOURNAL = f"""WITH {INCOMING_JOURNAL}
+SELECT {_K}, {_B}, 'primary' AS _source, TIMESTAMP '2025-01-01 00:00:00' AS _imported_at FROM incoming"""
+
+IMPORT_SUMMARY = """SELECT run_id, count(*) AS tables_processed, count(*) FILTER (WHERE status = 'success') AS tables_successful,
+       coalesce(sum(rows_fetched), 0) AS fetched, coalesce(sum(rows_inserted), 0) AS inserted,
+       coalesce(sum(rows_updated), 0) AS updated, coalesce(sum(rows_skipped), 0) AS skipped
+FROM load_runs GROUP BY run_id"""
+
+_STRIP = "regexp_replace(coalesce(CAST({c} AS VARCHAR), ''), '^\\s+|\\s+$', '', 'g')"
+DUPLICATE_KEYS_JOURNAL = "SELECT " + " || '|' || ".join(
+    f"'{c}=' || {_STRIP.format(c=c)}" for c in _K.split(", ")) + " AS label, count(*) AS rows FROM journal_extract GROUP BY ALL HAVING count(*) > 1"
+
+STAMP_LINEAGE_JOURNAL = "SELECT *, 'primary' AS _source, TIMESTAMP '2025-01-01 00:00:00' AS _imported_at FROM journal_extract"
+PUBLIC_PROJECTION_JOURNAL = "SELECT * EXCLUDE (_source, _imported_at) FROM journal_live"
+DELTA_FILTER_JOURNAL = "SELECT * FROM journal_extract WHERE cpudt >= '20240701'"
+
+COST_CENTRE_PROJECTS = """SELECT c.bukrs, c.kostl, c.datbi, p.posid FROM cost_centres c JOIN wbs_elements p ON c.bukrs = p.bukrs
+WHERE c.datbi > TIMESTAMP '2024-07-01 00:00:00'"""
+PROFIT_CENTRE_POSTINGS = """SELECT c.prctr, CAST(sum(j.hsl) AS DECIMAL(38,2)) AS total_amount, count(*) AS postings
+FROM journal_live j JOIN cost_centres c ON c.kostl = j.rcntr AND j.budat BETWEEN c.datab AND c.datbi
+WHERE c.prctr IS NOT NULL GROUP BY c.prctr"""
+
+LOAD_HISTORY_JOURNAL = """SELECT CAST(_imported_at AS DATE) AS load_day, count(*) AS rows FROM journal_live
+GROUP BY 1 ORDER BY 1 DESC NULLS LAST LIMIT 30"""
+
+STALE_TABLES = """WITH r AS (
+  SELECT table_name, max(started_at) FILTER (WHERE status = 'success') AS last_success, max(started_at) AS last_attempt,
+         arg_max(status, (started_at, load_id)) AS last_status FROM load_runs GROUP BY table_name)
+SELECT g.table_name, r.last_success, r.last_attempt, r.last_status
+FROM table_registry g LEFT JOIN r USING (table_name)
+WHERE g.enabled AND (r.last_success IS NULL OR r.last_success < TIMESTAMP '2024-12-25 00:00:00')"""
+
+VALUE_RECONCILIATION_JOURNAL = f"""WITH a AS ({FULL_LOAD_JOURNAL}),
+u AS (SELECT rbukrs, gjahr, rhcur, hsl, 0 AS side FROM journal_live UNION ALL SELECT rbukrs, gjahr, rhcur, hsl, 1 FROM a)
+SELECT rbukrs, gjahr, rhcur,
+       CAST(coalesce(sum(hsl) FILTER (WHERE side = 0), 0) AS DECIMAL(38,2)) AS before_amount,
+       CAST(coalesce(sum(hsl) FILTER (WHERE side = 1), 0) AS DECIMAL(38,2)) AS after_amount,
+       CAST(coalesce(sum(hsl) FILTER (WHERE side = 1), 0) - coalesce(sum(hsl) FILTER (WHERE side = 0), 0) AS DECIMAL(38,2)) AS difference,
+       count(*) FILTER (WHERE side = 0) AS before_lines, count(*) FILTER (WHERE side = 1) AS after_lines
+FROM u GROUP BY ALL"""
+
+# Query name -> statement.
+QUERIES: dict[str, str] = {
+    "upsert": UPSERT_JOURNAL,
+    "guarded_upsert": GUARDED_UPSERT_JOURNAL,
+    "full_load_journal": FULL_LOAD_JOURNAL,
+    "merge_counts": MERGE_COUNTS_JOURNAL,
+    "purge_and_reload": PURGE_AND_RELOAD_JOURNAL,
+    "import_summary": IMPORT_SUMMARY,
+    "duplicate_keys": DUPLICATE_KEYS_JOURNAL,
+    "stamp_lineage": STAMP_LINEAGE_JOURNAL,
+    "public_projection": PUBLIC_PROJECTION_JOURNAL,
+    "delta_filter": DELTA_FILTER_JOURNAL,
+    "view_join_filter": COST_CENTRE_PROJECTS,
+    "view_join_aggregate": PROFIT_CENTRE_POSTINGS,
+    "load_history": LOAD_HISTORY_JOURNAL,
+    "stale_tables": STALE_TABLES,
+    "value_reconciliation": VALUE_RECONCILIATION_JOURNAL,
+}

@@ -48,16 +48,19 @@ def compact_date(c: str | Column) -> Column:
     return F.substring(F.regexp_replace(col_of(c), "-", ""), 1, 8)
 
 
-def yyyymmdd_valid(c: str | Column) -> Column:
-    """True when the text is a real calendar date written ``yyyyMMdd``."""
+def yyyymmdd_date(c: str | Column) -> Column:
+    """``yyyyMMdd`` text as a DATE; NULL when it is not a real calendar date.
+
+    The text is parsed once, as a midnight in the session zone, and read back as a date in
+    that same zone, so the calendar day never shifts.
+    """
     s = col_of(c)
-    return s.rlike(r"^[0-9]{8}$") & F.try_to_timestamp(s, F.lit("yyyyMMdd")).isNotNull()
+    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_timestamp(s, F.lit("yyyyMMdd")).cast("date"))
 
 
-def yyyymmdd_date(c: str | Column) -> Column:
-    """``yyyyMMdd`` text as a DATE; NULL when it is not a real calendar date."""
-    s = col_of(c)
-    return F.when(yyyymmdd_valid(s), F.to_date(s, "yyyyMMdd"))
+def yyyymmdd_valid(c: str | Column) -> Column:
+    """True when the text is a real calendar date written ``yyyyMMdd``."""
+    return yyyymmdd_date(c).isNotNull()
 
 
 def yyyymmdd_timestamp(c: str | Column) -> Column:

@@ -62,11 +62,12 @@ def duplicate_column_diff_groups(df: DataFrame, keys: list[str]) -> DataFrame:
         )
         for c in others
     ]
-    names = F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull())) if flags else F.array()
+    # Columns are listed in sorted name order; concat_ws skips the columns that agree.
+    names = F.concat_ws(",", *[f for _, f in sorted(zip(others, flags))]) if flags else F.lit("")
     return grouped.select(
         key_label(keys).alias("label"),
         "rows",
-        F.when(F.size(names) == 0, F.lit("identical")).otherwise(F.array_join(names, ",")).alias("differing"),
+        F.when(names == "", F.lit("identical")).otherwise(names).alias("differing"),
     )
 
 

@@ -141,35 +141,29 @@ def conflict_diff(target: DataFrame, incoming: DataFrame, keys: list[str]) -> Da
     inc = incoming.select(*keys, *[F.col(c).alias(f"_in_{c}") for c in compared])
     tgt = target.select(*keys, *compared, F.lit(True).alias("_t_here"))
     j = inc.join(tgt, keys, "left")
-    diffs = F.filter(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    value_text(F.col(c), types[c]).alias("old_value"),
-                    value_text(F.col(f"_in_{c}"), types[c]).alias("new_value"),
-                    (~F.col(c).eqNullSafe(F.col(f"_in_{c}"))).alias("d"),
-                )
-                for c in compared
-            ]
-        ),
-        lambda s: s["d"],
-    )
-    none = F.array(
-        F.struct(
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit(None).cast("string").alias("old_value"),
-            F.lit(None).cast("string").alias("new_value"),
-            F.lit(False).alias("d"),
-        )
+    differs = {c: ~F.col(c).eqNullSafe(F.col(f"_in_{c}")) for c in compared}
+    n_diff = F.lit(0)
+    for d in differs.values():
+        n_diff = n_diff + d.cast("int")
+    none = F.struct(
+        F.lit(None).cast("string").alias("column_name"),
+        F.lit(None).cast("string").alias("old_value"),
+        F.lit(None).cast("string").alias("new_value"),
     )
+    changed = F.array(*[
+        F.when(differs[c], F.struct(F.lit(c).alias("column_name"),
+                                     value_text(F.col(c), types[c]).alias("old_value"),
+                                     value_text(F.col(f"_in_{c}"), types[c]).alias("new_value")))
+        for c in compared
+    ])
     j = j.withColumn(
         "_o",
         F.when(F.col("_t_here").isNull(), F.lit("absent"))
-        .when(F.size(diffs) == 0, F.lit("identical"))
+        .when(n_diff == 0, F.lit("identical"))
         .otherwise(F.lit("changed")),
     )
-    j = j.withColumn("_e", F.explode(F.when(F.col("_o") == "changed", diffs).otherwise(none)))
+    j = j.withColumn("_e", F.explode(F.when(F.col("_o") == "changed", changed).otherwise(F.array(none))))
+    j = j.where((F.col("_o") != "changed") | F.col("_e").isNotNull())
     return j.select(
         *keys,
         F.col("_o").alias("outcome"),

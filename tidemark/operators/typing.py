@@ -149,7 +149,7 @@ def type_rows(
     target_schema: T.StructType | None = None,
     trim_text: bool = False,
 ) -> DataFrame:
-    """Typed values of ``df`` plus ``_violations``, an array of (column_name, rule, value).
+    """Typed values of ``df`` plus ``_ok`` and ``_violations`` (NULL or (column_name, rule, value)).
 
     Columns of ``df`` that are declared are typed; other columns pass through unchanged.
     With ``target_schema`` each typed column is finally cast to the stored column's type, so
@@ -174,12 +174,13 @@ def type_rows(
             findings.append(F.struct(F.lit(lname).alias("column_name"), F.lit(rule).alias("rule"),
                                      value.alias("value"), failed.alias("failed")))
 
-    violations = (
-        F.transform(
-            F.filter(F.array(*findings), lambda s: s["failed"]),
-            lambda s: F.struct(s["column_name"].alias("column_name"), s["rule"].alias("rule"),
-                               s["value"].alias("value")),
-        )
+    # Plain expressions only (no lambdas), so the check stays inside generated code.
+    ok = F.lit(True)
+    for f in findings:
+        ok = ok & ~F.coalesce(f["failed"], F.lit(False))
+    listed = (
+        F.array(*[F.when(f["failed"], F.struct(f["column_name"].alias("column_name"), f["rule"].alias("rule"),
+                                                f["value"].alias("value"))) for f in findings])
         if findings
         else F.array().cast(T.ArrayType(VIOLATION_TYPE))
     )
@@ -194,16 +195,29 @@ def type_rows(
         if lname in target_types:
             v = v.cast(target_types[lname])
         projected.append(v.alias(lname))
-    return df.select(*projected, violations.alias("_violations"))
+    return df.select(*projected, ok.alias("_ok"), listed.alias("_violations"))
+
+
+def add_findings(typed: DataFrame, checks: list[tuple[str, str, Column, Column]]) -> DataFrame:
+    """Add (column_name, rule, failed, value) checks to a typed frame."""
+    ok = F.col("_ok")
+    extra = []
+    for name, rule, failed, value in checks:
+        ok = ok & ~F.coalesce(failed, F.lit(False))
+        extra.append(F.when(failed, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"),
+                                             value.cast("string").alias("value"))))
+    return typed.withColumns({"_ok": ok, "_violations": F.concat("_violations", F.array(*extra))})
 
 
 def violation_rows(typed: DataFrame, carry: list[str]) -> DataFrame:
-    """One row per violation: the ``carry`` columns, then column_name, rule and value."""
-    return typed.select(*carry, F.explode("_violations").alias("_v")).select(
-        *carry, "_v.column_name", "_v.rule", "_v.value"
-    )
+    """One row per violation: the ``carry`` columns, then column_name, rule and value.
+
+    Only rows that fail a check are exploded.
+    """
+    bad = typed.where(~F.col("_ok")).select(*carry, F.explode("_violations").alias("_v"))
+    return bad.where(F.col("_v").isNotNull()).select(*carry, "_v.column_name", "_v.rule", "_v.value")
 
 
 def valid_rows(typed: DataFrame) -> DataFrame:
-    """Rows without any violation, without the violations column."""
-    return typed.where(F.size("_violations") == 0).drop("_violations")
+    """Rows without any violation, without the check columns."""
+    return typed.where(F.col("_ok")).drop("_ok", "_violations")

@@ -357,16 +357,14 @@ def release_row_diff(spark: SparkSession, base: str) -> DataFrame:
     o = old.select(*KEYS, *[F.col(c).alias(f"_o_{c}") for c in nonkey], F.lit(True).alias("_o"))
     n = new.select(*KEYS, *[F.col(c).alias(f"_n_{c}") for c in nonkey], F.lit(True).alias("_n"))
     j = o.join(n, KEYS, "full_outer")
-    names = F.array_sort(F.filter(
-        F.array(*[F.when(~F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}")), F.lit(c)) for c in nonkey]),
-        lambda x: x.isNotNull()))
+    names = F.concat_ws(",", *[F.when(~F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}")), F.lit(c)) for c in sorted(nonkey)])
     change = (
         F.when(F.col("_o").isNull(), F.lit("added"))
         .when(F.col("_n").isNull(), F.lit("removed"))
-        .when(F.size(names) > 0, F.lit("changed"))
+        .when(names != "", F.lit("changed"))
     )
     return j.withColumn("change", change).where(F.col("change").isNotNull()).select(
-        *KEYS, "change", F.when(F.col("change") == "changed", F.array_join(names, ",")).alias("columns"))
+        *KEYS, "change", F.when(F.col("change") == "changed", names).alias("columns"))
 
 
 def approx_distinct_keys(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:

@@ -9,10 +9,12 @@ reduction to one row per key and the keyed merge, independently of the Spark cod
 _DATE_OK = "({c} IS NULL OR (regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL))"
 _LEN = "({c} IS NULL OR length({e}) <= {n})"
 
-# Rows of journal_extract typed to the stored types, with ``ok`` when no rule fails.
-TYPED_JOURNAL = f"""
+
+def _typed(extra: str = "", where: str = "TRUE") -> str:
+    """Rows of journal_extract typed to the stored types, with ``ok`` when no rule fails."""
+    return f"""
 typed AS (
-  SELECT batch_no,
+  SELECT batch_no,{extra}
          rtrim(rclnt) AS rclnt, rtrim(rbukrs) AS rbukrs, gjahr, belnr, rtrim(docln) AS docln,
          racct, rcntr, ps_posid,
          TRY_CAST(trim(hsl) AS DECIMAL(23,2)) AS hsl,
@@ -30,24 +32,35 @@ typed AS (
                                AND TRY_CAST(trim(hsl) AS DECIMAL(23,2)) IS NOT NULL))
           AND {_DATE_OK.format(c='budat')} AND {_DATE_OK.format(c='cpudt')}) AS ok
   FROM journal_extract
+  WHERE {where}
 )"""
 
+
+TYPED_JOURNAL = _typed()
+
 _K = "rclnt, rbukrs, gjahr, belnr, docln"
 _B = "racct, rcntr, ps_posid, hsl, rhcur, budat, cpudt, usnam, sgtxt"
 
-# One incoming row per key: the latest batch, copies once, ambiguous keys left out.
-INCOMING_JOURNAL = f"""{TYPED_JOURNAL},
+
+def _incoming(typed: str) -> str:
+    """One incoming row per key: the latest batch, copies once, ambiguous keys left out."""
+    return f"""{typed},
 valid AS (SELECT DISTINCT batch_no, {_K}, {_B} FROM typed WHERE ok),
 latest AS (SELECT * FROM valid QUALIFY batch_no = max(batch_no) OVER (PARTITION BY {_K})),
 incoming AS (SELECT {_K}, {_B} FROM latest QUALIFY count(*) OVER (PARTITION BY {_K}) = 1)"""
 
 
-def _merged(source: str, protected: str | None) -> str:
+INCOMING_JOURNAL = _incoming(TYPED_JOURNAL)
+# Delta rows: delta text on or after 2024-07-01 (a valid yyyyMMdd compares as text like a date).
+INCOMING_DELTA_JOURNAL = _incoming(_typed(where="cpudt >= '20240701'"))
+
+
+def _merged(source: str, protected: str | None, incoming: str = INCOMING_JOURNAL) -> str:
     guard = "FALSE" if protected is None else f"coalesce(l_source <> '{protected}', FALSE) = FALSE"
     take = "a IN ('insert', 'update')"
     sides = ", ".join(f"l.{c} AS l_{c}, i.{c} AS i_{c}" for c in _B.split(", "))
     cols = ",\n       ".join(f"CASE WHEN {take} THEN i_{c} ELSE l_{c} END AS {c}" for c in _B.split(", "))
-    return f"""WITH {INCOMING_JOURNAL},
+    return f"""WITH {incoming},
 j AS (
   SELECT {_K}, {sides}, l._source AS l_source, l._imported_at AS l_imported_at,
          l.rclnt IS NOT NULL AS l_here, i.rclnt IS NOT NULL AS i_here
@@ -116,6 +129,79 @@ SELECT rbukrs, gjahr, rhcur,
        count(*) FILTER (WHERE side = 0) AS before_lines, count(*) FILTER (WHERE side = 1) AS after_lines
 FROM u GROUP BY ALL"""
 
+DELTA_LOAD_JOURNAL = f"SELECT * EXCLUDE (_action) FROM ({_merged('primary', None, INCOMING_DELTA_JOURNAL)})"
+SOURCE_MIX_AFTER_DELTA = f"""SELECT _source, rbukrs, count(*) AS lines, CAST(sum(hsl) AS DECIMAL(38,2)) AS total_hsl,
+       max(_imported_at) AS last_import FROM ({DELTA_LOAD_JOURNAL}) GROUP BY ALL"""
+
+_OTHERS = sorted(["batch_no", "extracted_at", "racct", "rcntr", "ps_posid", "hsl", "rhcur", "budat", "cpudt", "usnam", "sgtxt"])
+_NORM = ", ".join(f"{_STRIP.format(c=c)} AS k_{c}" for c in _K.split(", "))
+_LABEL = " || '|' || ".join(f"'{c}=' || k_{c}" for c in _K.split(", "))
+DUPLICATE_COLUMN_DIFF_JOURNAL = f"""WITH n AS (SELECT {_NORM}, * FROM journal_extract),
+g AS (SELECT {_LABEL} AS label, count(*) AS rows,
+             {", ".join(f"(count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*))) AS d_{c}" for c in _OTHERS)}
+      FROM n GROUP BY k_rclnt, k_rbukrs, k_gjahr, k_belnr, k_docln HAVING count(*) > 1)
+SELECT label, rows,
+       coalesce(nullif(concat_ws(',', {", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in _OTHERS)}), ''), 'identical') AS differing,
+       count(*) OVER () AS total_groups, sum(rows) OVER () AS total_rows
+FROM g"""
+
+LATEST_PER_KEY_JOURNAL = f"""SELECT DISTINCT * FROM journal_extract
+QUALIFY batch_no = max(batch_no) OVER (PARTITION BY {_K})"""
+
+WHITESPACE_KEY_COLLISIONS = f"""WITH u AS (
+  SELECT rclnt, rbukrs, CAST(gjahr AS VARCHAR) AS gjahr, belnr, docln FROM journal_extract
+  UNION ALL SELECT rclnt, rbukrs, gjahr, belnr, docln FROM legacy_extract),
+r AS (SELECT {_NORM}, rclnt, rbukrs, gjahr, belnr, docln, count(*) AS n FROM u GROUP BY ALL)
+SELECT {_LABEL} AS label, count(*) AS raw_keys, sum(n) AS rows FROM r
+GROUP BY k_rclnt, k_rbukrs, k_gjahr, k_belnr, k_docln HAVING count(*) > 1"""
+
+LOOKUP_BY_KEY_JOURNAL = f"""WITH w AS (SELECT DISTINCT {_K} FROM journal_live WHERE _source IS NULL)
+SELECT 'incoming' AS side, {_K}, hsl, batch_no FROM journal_extract JOIN w USING ({_K})
+UNION ALL
+SELECT 'stored' AS side, {_K}, CAST(hsl AS VARCHAR) AS hsl, CAST(NULL AS BIGINT) AS batch_no FROM journal_live JOIN w USING ({_K})"""
+
+DELTA_MISS_AUDIT_JOURNAL = f"""WITH d AS (SELECT DISTINCT CAST(extracted_at AS DATE) AS day FROM journal_extract),
+w AS (SELECT day, lag(day) OVER (ORDER BY day) AS wm FROM d),
+r AS (SELECT *, CAST(extracted_at AS DATE) AS arrival_day,
+             CASE WHEN regexp_full_match(cpudt, '[0-9]{{8}}') THEN CAST(try_strptime(cpudt, '%Y%m%d') AS DATE) END AS cp
+      FROM journal_extract)
+SELECT batch_no, {_K}, cpudt, arrival_day, CAST(wm - cp AS INTEGER) AS days_late
+FROM r JOIN w ON r.arrival_day = w.day
+WHERE w.wm IS NOT NULL AND (cp IS NULL OR cp < w.wm)"""
+
+DELTA_VIA_HEADER_JOURNAL = f"""WITH h AS (SELECT rclnt, rbukrs, gjahr, belnr FROM journal_extract GROUP BY ALL HAVING max(cpudt) >= '20240701')
+SELECT batch_no, {_K}, racct, rcntr, ps_posid, hsl, rhcur, budat, usnam, sgtxt
+FROM journal_extract JOIN h USING (rclnt, rbukrs, gjahr, belnr) WHERE cpudt IS NULL"""
+
+_ALL = _B.split(", ") + ["_source", "_imported_at"]
+RELEASE_ROW_DIFF_JOURNAL = f"""WITH n AS ({FULL_LOAD_JOURNAL}),
+j AS (SELECT {_K}, {", ".join(f"o.{c} AS o_{c}, n.{c} AS n_{c}" for c in _ALL)},
+             o.rclnt IS NOT NULL AS o_here, n.rclnt IS NOT NULL AS n_here
+      FROM journal_live o FULL OUTER JOIN n USING ({_K})),
+c AS (SELECT *, concat_ws(',', {", ".join(f"CASE WHEN o_{c} IS DISTINCT FROM n_{c} THEN '{c}' END" for c in sorted(_ALL))}) AS cols FROM j)
+SELECT {_K}, CASE WHEN NOT o_here THEN 'added' WHEN NOT n_here THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN o_here AND n_here THEN cols END AS columns
+FROM c WHERE NOT o_here OR NOT n_here OR cols <> ''"""
+
+
+def _as_text(side: str, c: str) -> str:
+    if c in ("budat", "cpudt"):
+        return f"strftime({side}.{c}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({side}.{c} AS VARCHAR)"
+
+
+CONFLICT_DIFF_JOURNAL = f"""WITH {INCOMING_JOURNAL},
+j AS (SELECT {_K}, l.rclnt IS NOT NULL AS here,
+             [{", ".join(f"{{'column_name': '{c}', 'old_value': {_as_text('l', c)}, 'new_value': {_as_text('i', c)}, 'd': l.{c} IS DISTINCT FROM i.{c}}}" for c in _B.split(", "))}] AS arr
+      FROM incoming i LEFT JOIN journal_live l USING ({_K})),
+x AS (SELECT *, len(list_filter(arr, lambda e: e.d)) AS nd FROM j)
+SELECT {_K}, 'absent' AS outcome, NULL AS column_name, NULL AS old_value, NULL AS new_value FROM x WHERE NOT here
+UNION ALL
+SELECT {_K}, 'identical', NULL, NULL, NULL FROM x WHERE here AND nd = 0
+UNION ALL
+SELECT {_K}, 'changed', e.column_name, e.old_value, e.new_value
+FROM (SELECT {_K}, unnest(list_filter(arr, lambda e: e.d)) AS e FROM x WHERE here AND nd > 0)"""
+
 # Query name -> statement.
 QUERIES: dict[str, str] = {
     "upsert": UPSERT_JOURNAL,
@@ -133,4 +219,14 @@ QUERIES: dict[str, str] = {
     "load_history": LOAD_HISTORY_JOURNAL,
     "stale_tables": STALE_TABLES,
     "value_reconciliation": VALUE_RECONCILIATION_JOURNAL,
+    "delta_load_journal": DELTA_LOAD_JOURNAL,
+    "source_mix_after_delta": SOURCE_MIX_AFTER_DELTA,
+    "duplicate_column_diff": DUPLICATE_COLUMN_DIFF_JOURNAL,
+    "latest_per_key": LATEST_PER_KEY_JOURNAL,
+    "whitespace_key_collisions": WHITESPACE_KEY_COLLISIONS,
+    "lookup_by_key": LOOKUP_BY_KEY_JOURNAL,
+    "delta_miss_audit": DELTA_MISS_AUDIT_JOURNAL,
+    "delta_via_header": DELTA_VIA_HEADER_JOURNAL,
+    "release_row_diff": RELEASE_ROW_DIFF_JOURNAL,
+    "conflict_diff": CONFLICT_DIFF_JOURNAL,
 }

@@ -40,6 +40,7 @@ def merge_by_key(
     keys: list[str],
     protected: str | None = None,
     keep_source: bool = True,
+    strategy: str = "shuffle",
 ) -> DataFrame:
     """Merge ``incoming`` onto ``target`` by ``keys``; target's columns, in order, plus ``_action``.
 
@@ -47,6 +48,9 @@ def merge_by_key(
     plain inequality, so a NULL stored ``_source`` is protected as well.
     ``keep_source``: an update keeps the stored ``_source`` (default); with False the incoming
     label replaces it, which transfers ownership of the row.
+    ``strategy``: ``shuffle`` joins both sides by a full outer join (both shuffled on the key);
+    ``broadcast`` keeps the target in place and broadcasts ``incoming``, which the caller must
+    have checked to be small (see :func:`choose_strategy`).
     """
     nonkey = [c for c in target.columns if c not in keys]
     inc = incoming.select(
@@ -55,7 +59,21 @@ def merge_by_key(
         F.lit(True).alias("_in_here"),
     )
     tgt = target.withColumn("_t_here", F.lit(True))
-    joined = tgt.join(inc, keys, "full_outer")
+    if strategy == "broadcast":
+        # Every target row, with the incoming values of its key: a broadcast hash join.
+        kept = tgt.join(F.broadcast(inc), keys, "left")
+        # Incoming keys the target lacks: the matched keys are found by probing the broadcast
+        # keys with the target's key columns, so the target is scanned, never shuffled.
+        hits = target.select(*keys).join(F.broadcast(incoming.select(*keys)), keys, "left_semi")
+        new = inc.join(F.broadcast(hits), keys, "left_anti")
+        typed_nulls = [F.lit(None).cast(target.schema[c].dataType).alias(c) for c in nonkey]
+        added = new.select(*keys, *typed_nulls, F.lit(None).cast("boolean").alias("_t_here"),
+                           *[c for c in new.columns if c.startswith("_in_")])
+        joined = kept.unionByName(added)
+    elif strategy == "shuffle":
+        joined = tgt.join(inc, keys, "full_outer")
+    else:
+        raise ValueError(f"unknown merge strategy {strategy!r}")
     t_here = F.col("_t_here").isNotNull()
     i_here = F.col("_in_here").isNotNull()
     if protected is None or SOURCE not in target.columns:
@@ -82,9 +100,20 @@ def merge_by_key(
     return joined.select(*out, a)
 
 
-def upsert(target: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+# Session setting: the most incoming rows a merge broadcasts (default below).
+BROADCAST_ROWS_CONF = "tidemark.merge.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 50_000
+
+
+def choose_strategy(incoming_rows: int, spark) -> str:
+    """``broadcast`` when the measured incoming row count is at most the session's limit."""
+    limit = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    return "broadcast" if incoming_rows <= limit else "shuffle"
+
+
+def upsert(target: DataFrame, incoming: DataFrame, keys: list[str], strategy: str = "shuffle") -> DataFrame:
     """Insert new keys and overwrite matched rows, keeping their stored ``_source``."""
-    return merge_by_key(target, incoming, keys)
+    return merge_by_key(target, incoming, keys, strategy=strategy)
 
 
 def guarded_upsert(target: DataFrame, incoming: DataFrame, keys: list[str], protected: str) -> DataFrame:

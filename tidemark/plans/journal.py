@@ -129,7 +129,11 @@ def _run_load(spark: SparkSession, base: str, job: str, typed: DataFrame, raw: D
         f"{run}/violations",
     )
     dups = write_table(keyops.duplicate_keys(raw, KEYS), f"{run}/duplicate_keys")
-    merged = mergeops.upsert(target, incoming, KEYS)
+    # The merged rows are written first; their count decides whether the merge may broadcast
+    # them instead of shuffling the stored table.
+    incoming = write_table(incoming, f"{run}/incoming")
+    strategy = mergeops.choose_strategy(incoming.count(), spark)
+    merged = mergeops.upsert(target, incoming, KEYS, strategy=strategy)
     obs = Observation("merge")
     a = F.col(mergeops.ACTION)
     merged = merged.observe(
@@ -149,9 +153,9 @@ def _run_load(spark: SparkSession, base: str, job: str, typed: DataFrame, raw: D
     write_rows(
         spark,
         [(job, "jrnl_line", fetched, m["inserted"], m["updated"], m["skipped"],
-          "published" if clean else "held", load_time)],
+          "published" if clean else "held", load_time, strategy)],
         "job string, table_name string, rows_fetched long, rows_inserted long, rows_updated long, "
-        "rows_skipped long, status string, load_time string",
+        "rows_skipped long, status string, load_time string, merge_strategy string",
         f"{run}/run_log",
     )
     return out

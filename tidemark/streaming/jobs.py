@@ -39,7 +39,7 @@ def _partials(rows: DataFrame) -> DataFrame:
 
 
 def delta_load_stream(spark: SparkSession, base: str, load_time: str = DEFAULT_LOAD_TIME,
-                      files_per_trigger: int = 4, root: str | None = None, landing: str | None = None) -> DataFrame:
+                      files_per_trigger: int = 8, root: str | None = None, landing: str | None = None) -> DataFrame:
     """The journal load run as a stream over delivery batches; returns the latest release.
 
     Per micro-batch: violations are written under the micro-batch id, valid rows are reduced

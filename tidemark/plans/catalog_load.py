@@ -30,7 +30,7 @@ from tidemark.plans import journal
 from tidemark.session import new_run_dir
 from tidemark.sources import pages as pg
 from tidemark.sources.releases import ReleaseStore
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, write_table
 
 # Provider table -> stored live table.
 LIVE_TABLES = {"JRNL_LINE": "journal_live", "CCMS": "cost_centres", "WBSE": "wbs_elements"}
@@ -43,11 +43,11 @@ LOG_SCHEMA = (
 
 
 def _page_incoming(spark: SparkSession, base: str, table: str, keys: list[str],
-                   declared: list[DeclaredColumn], live: DataFrame) -> tuple[DataFrame, DataFrame]:
+                   declared: list[DeclaredColumn], live: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
     """Typed records of a table's recorded pages, one per key (the later page wins)."""
     pages = read_table(spark, base, "page_bodies").where(F.col("table_name") == table)
     recs = pg.unnest_pages(pages).where(F.col("record").isNotNull())
-    conf = pg.conform_records(recs, [c.name for c in declared])
+    conf = write_table(pg.conform_records(recs, [c.name for c in declared]), f"{run}/conformed/{table.lower()}")
     typed = type_rows(conf, declared, keys, target_schema=live.schema)
     ok = valid_rows(typed).withColumn("_o", F.col("page_id") * F.lit(1 << 20) + F.col("position"))
     cols = [c for c in live.columns if c not in ("_source", "_imported_at") and c in ok.columns]
@@ -90,7 +90,7 @@ def catalog_driven_load(spark: SparkSession, base: str, load_time: str = journal
                     typed = journal.typed_extract(spark, base)
                     inc = journal.reduce_incoming(typed)
                 else:
-                    inc, typed = _page_incoming(spark, base, t, k, declared, live)
+                    inc, typed = _page_incoming(spark, base, t, k, declared, live, run)
                 steps.append(("primary", None, stamp_lineage(inc, "primary", load_time), typed))
             if feed in ("legacy", "both") and t == journal.JOURNAL:
                 steps.append(("legacy", "primary", legacy.legacy_incoming(spark, base, legacy.LOAD_TIME),

@@ -67,8 +67,10 @@ def typed_table_sink(spark: SparkSession, base: str, table: str = "CCMS",
     columns appends. Records with a typing violation go to a violations table instead.
     """
     declared = _latest_columns(spark, base, table)
-    typed = typed_records(spark, base, table)
     run = target or new_run_dir(spark, "typed_table_sink")
+    # Conformed records are written once; typing and both outputs read them back.
+    conf = write_table(conformed_records(spark, base, table), f"{run}/conformed")
+    typed = type_rows(conf, declared, keys=[])
     write_table(violation_rows(typed, ["page_id", "position"]), f"{run}/violations")
     cols = [c.name for c in declared]
     rows = stamp_lineage(valid_rows(typed).select(*cols), "primary", load_time)

@@ -80,25 +80,24 @@ def field_text(value: Column) -> Column:
     )
 
 
-def _key_is(name: str):
-    target = F.lit(name.lower())
-    return lambda e: F.lower(e["key"]) == target
-
-
 def conform_records(records: DataFrame, columns: list[str]) -> DataFrame:
     """Record fields matched to target ``columns`` ignoring case; missing fields are NULL.
 
-    Matching is per record. When two fields match one column ignoring case, the later one in
-    the record's (sorted) field order wins. A record that is not an object gives all NULL.
+    Matching is per record, in one pass over the record's fields: each field overwrites the
+    columns it matches, so when two fields match one column ignoring case the later one in the
+    record's (sorted) field order wins. A record that is not an object gives all NULL.
     """
     fields = F.try_variant_get(F.try_parse_json(F.col("record")), "$", "map<string,variant>")
-    r = records.withColumn("_f", F.map_entries(fields))
-    out = []
-    for c in columns:
-        hits = F.filter(F.col("_f"), _key_is(c))
-        last = F.element_at(hits, -1)
-        out.append(F.when(F.size(hits) > 0, field_text(last["value"])).alias(c))
-    return r.select("page_id", "position", *out)
+    start = F.struct(*[F.lit(None).cast("string").alias(c) for c in columns])
+
+    def step(acc, e):
+        k = F.lower(e["key"])
+        return F.struct(*[F.when(k == F.lit(c.lower()), field_text(e["value"])).otherwise(acc[c]).alias(c)
+                          for c in columns])
+
+    r = records.withColumn("_c", F.aggregate(F.coalesce(F.map_entries(fields), F.array().cast(
+        "array<struct<key:string,value:variant>>")), start, step))
+    return r.select("page_id", "position", *[F.col(f"_c.{c}").alias(c) for c in columns])
 
 
 def page_count_check(pages: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def _log_stream(spark: SparkSession, base: str, table: str, by_expr, key: str, c
     return out.latest(out_schema)
 
 
-def status_changes(spark: SparkSession, base: str, files_per_trigger: int = 1,
+def status_changes(spark: SparkSession, base: str, files_per_trigger: int = 4,
                    root: str | None = None, landing: str | None = None) -> DataFrame:
     """Stream of polls per endpoint: the first report and every change of content."""
     root = root or new_run_dir(spark, "status_changes")
@@ -149,7 +149,7 @@ def status_changes(spark: SparkSession, base: str, files_per_trigger: int = 1,
                        files_per_trigger, root, landing)
 
 
-def new_report_gate(spark: SparkSession, base: str, force: bool = False, files_per_trigger: int = 1,
+def new_report_gate(spark: SparkSession, base: str, force: bool = False, files_per_trigger: int = 4,
                     root: str | None = None, landing: str | None = None) -> DataFrame:
     """Stream of polls deciding per endpoint whether a new extraction is ready to load."""
     root = root or new_run_dir(spark, "new_report_gate")
@@ -159,7 +159,7 @@ def new_report_gate(spark: SparkSession, base: str, force: bool = False, files_p
                        files_per_trigger, root, landing)
 
 
-def feed_health_stream(spark: SparkSession, base: str, files_per_trigger: int = 1,
+def feed_health_stream(spark: SparkSession, base: str, files_per_trigger: int = 4,
                        root: str | None = None, landing: str | None = None) -> DataFrame:
     """Per endpoint and day: polls, failures, unreadable bodies, distinct reports, changes."""
     root = root or new_run_dir(spark, "feed_health_stream")
@@ -169,7 +169,7 @@ def feed_health_stream(spark: SparkSession, base: str, files_per_trigger: int =
                        files_per_trigger, root, landing)
 
 
-def run_log_stream_summary(spark: SparkSession, base: str, files_per_trigger: int = 1,
+def run_log_stream_summary(spark: SparkSession, base: str, files_per_trigger: int = 4,
                            root: str | None = None, landing: str | None = None) -> DataFrame:
     """Import summary per run, kept current as loads finish; each load counts once."""
     root = root or new_run_dir(spark, "run_log_stream_summary")

@@ -230,3 +230,188 @@ QUERIES: dict[str, str] = {
     "release_row_diff": RELEASE_ROW_DIFF_JOURNAL,
     "conflict_diff": CONFLICT_DIFF_JOURNAL,
 }
+
+
+# --- Catalog -------------------------------------------------------------------------------
+
+# Definition entries in order: commas inside one level of parentheses are protected first.
+_ENTRIES = """entries AS (
+  SELECT def_id, table_name, fetched_at, keys_raw, fetch_error,
+         trim(replace(unnest(string_split(regexp_replace(definition, '\\(([^()]*),([^()]*)\\)', '(\\1;\\2)', 'g'), ',')), ';', ',')) AS e,
+         generate_subscripts(string_split(regexp_replace(definition, '\\(([^()]*),([^()]*)\\)', '(\\1;\\2)', 'g'), ','), 1) AS idx
+  FROM table_definitions WHERE definition IS NOT NULL
+),
+parts AS (
+  SELECT def_id, table_name, idx, upper(regexp_extract(e, '^(\\S+)', 1)) AS column_name,
+         upper(regexp_extract(e, '^\\S+\\s+(.*)$', 1)) AS source_type FROM entries
+),
+kept AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY def_id ORDER BY idx) AS INTEGER) AS ordinal FROM parts
+  WHERE source_type <> '' AND column_name NOT IN ('_SOURCE', '_IMPORTED_AT')
+)"""
+
+EXPLODE_DEFINITIONS = f"""WITH {_ENTRIES}
+SELECT def_id, table_name, ordinal, column_name, source_type, CAST(NULL AS VARCHAR) AS error FROM kept
+UNION ALL
+SELECT def_id, table_name, 0, NULL, NULL, 'no columns' FROM table_definitions d
+WHERE definition IS NOT NULL AND NOT EXISTS (SELECT 1 FROM kept k WHERE k.def_id = d.def_id)"""
+
+_TYPE_CASE = """CASE
+  WHEN base = '' THEN 'TEXT'
+  WHEN base IN ('INTEGER', 'INT') AND params <> '' THEN
+       CASE WHEN NOT regexp_full_match(params, '\\(\\s*[0-9]+\\s*\\)') THEN 'INTEGER'
+            WHEN CAST(regexp_extract(params, '([0-9]+)', 1) AS BIGINT) <= 2 THEN 'SMALLINT'
+            WHEN CAST(regexp_extract(params, '([0-9]+)', 1) AS BIGINT) <= 4 THEN 'INTEGER' ELSE 'BIGINT' END
+  WHEN mapped IN ('INTEGER', 'SMALLINT', 'BIGINT', 'TIMESTAMP', 'TEXT', 'DOUBLE PRECISION', 'BYTEA', 'BOOLEAN') THEN mapped
+  ELSE mapped || params END"""
+
+_MAPPED = f"""mapped_types AS (
+  SELECT *, {_TYPE_CASE} AS target_type FROM (
+    SELECT *, CASE base
+        WHEN 'TEXT' THEN 'TEXT' WHEN 'CLOB' THEN 'TEXT' WHEN 'VARCHAR' THEN 'VARCHAR' WHEN 'NVARCHAR' THEN 'VARCHAR'
+        WHEN 'CHAR' THEN 'CHAR' WHEN 'CHARACTER' THEN 'CHAR' WHEN 'NCHAR' THEN 'CHAR' WHEN 'INTEGER' THEN 'INTEGER'
+        WHEN 'TINYINT' THEN 'SMALLINT' WHEN 'SMALLINT' THEN 'SMALLINT' WHEN 'MEDIUMINT' THEN 'INTEGER'
+        WHEN 'BIGINT' THEN 'BIGINT' WHEN 'INT2' THEN 'SMALLINT' WHEN 'INT8' THEN 'BIGINT' WHEN 'NUMERIC' THEN 'NUMERIC'
+        WHEN 'DECIMAL' THEN 'NUMERIC' WHEN 'DEC' THEN 'NUMERIC' WHEN 'BOOLEAN' THEN 'BOOLEAN'
+        WHEN 'REAL' THEN 'DOUBLE PRECISION' WHEN 'DOUBLE' THEN 'DOUBLE PRECISION' WHEN 'FLOAT' THEN 'DOUBLE PRECISION'
+        WHEN 'DATE' THEN 'TIMESTAMP' WHEN 'DATETIME' THEN 'TIMESTAMP' WHEN 'TIMESTAMP' THEN 'TIMESTAMP'
+        WHEN 'BLOB' THEN 'BYTEA' ELSE base END AS mapped
+    FROM (SELECT *, upper(regexp_extract(trim(source_type), '^([A-Za-z0-9_]+)', 1)) AS base,
+                 regexp_extract(trim(source_type), '^[A-Za-z0-9_]+(\\([^)]*\\))', 1) AS params FROM kept)))"""
+
+MAP_TYPES = f"""WITH {_ENTRIES}, {_MAPPED}
+SELECT def_id, table_name, ordinal, column_name, source_type, target_type FROM mapped_types"""
+
+VALIDATE_CATALOG = f"""WITH {_ENTRIES}, {_MAPPED},
+r AS (
+  SELECT *, trim(regexp_extract(target_type, '^([^(]*)', 1)) AS b,
+         regexp_extract(target_type, '^NUMERIC\\s*\\(\\s*([0-9]+)', 1) AS p FROM mapped_types)
+SELECT def_id, table_name, ordinal, column_name, target_type, 'name' AS rule FROM r
+WHERE NOT regexp_full_match(lower(column_name), '[a-zA-Z_][a-zA-Z0-9_]*')
+UNION ALL
+SELECT def_id, table_name, ordinal, column_name, target_type, 'type' FROM r
+WHERE b NOT IN ('TEXT', 'VARCHAR', 'CHAR', 'SMALLINT', 'INTEGER', 'BIGINT', 'NUMERIC', 'DOUBLE PRECISION',
+                'BOOLEAN', 'TIMESTAMP', 'BYTEA', 'UUID', 'JSON', 'JSONB', 'TIME', 'INTERVAL')
+UNION ALL
+SELECT def_id, table_name, ordinal, column_name, target_type, 'precision' FROM r WHERE p <> '' AND CAST(p AS BIGINT) > 38"""
+
+
+def _key_list(text: str) -> str:
+    raw = (f"CASE WHEN {text} IS NULL THEN []::VARCHAR[] "
+           f"WHEN json_valid({text}) AND json_type({text}) = 'ARRAY' THEN json_extract_string({text}, '$[*]') "
+           f"WHEN json_valid({text}) AND json_type({text}, '$.keys') = 'ARRAY' THEN json_extract_string({text}, '$.keys[*]') "
+           f"ELSE string_split({text}, ',') END")
+    return f"list_filter(list_transform({raw}, lambda x: lower(trim(x))), lambda x: x IS NOT NULL AND x <> '')"
+
+
+_LATEST_DEF = """latest_def AS (SELECT * FROM table_definitions QUALIFY row_number() OVER (
+  PARTITION BY table_name ORDER BY fetched_at DESC, def_id DESC) = 1)"""
+
+_RESOLVED = f"""{_LATEST_DEF},
+resolved AS (
+  SELECT r.table_name, {_key_list('r.primary_key')} AS configured, {_key_list('d.keys_raw')} AS provider
+  FROM table_registry r LEFT JOIN latest_def d USING (table_name))"""
+
+RESOLVE_KEYS = f"""WITH {_RESOLVED}
+SELECT table_name, CASE WHEN len(configured) > 0 THEN configured ELSE provider END AS keys,
+       CASE WHEN len(configured) > 0 THEN 'configured' WHEN len(provider) > 0 THEN 'provider' ELSE 'none' END AS origin
+FROM resolved"""
+
+SCHEMA_FINGERPRINT = f"""WITH {_ENTRIES}, {_MAPPED}, {_RESOLVED},
+cols AS (
+  SELECT def_id, table_name,
+         string_agg(column_name || ':' || source_type, ',' ORDER BY ordinal) AS api_cols,
+         string_agg(column_name || ':' || target_type, ',' ORDER BY ordinal) AS local_cols
+  FROM mapped_types GROUP BY def_id, table_name),
+k AS (
+  SELECT c.*, list_sort({_key_list('d.keys_raw')}) AS api_keys,
+         list_sort(coalesce(CASE WHEN len(r.configured) > 0 THEN r.configured ELSE r.provider END, []::VARCHAR[])) AS local_keys
+  FROM cols c JOIN table_definitions d USING (def_id) LEFT JOIN resolved r ON r.table_name = c.table_name)
+SELECT def_id, table_name,
+       sha256('COLUMNS:' || api_cols || '|PRIMARY_KEYS:' || CASE WHEN len(api_keys) = 0 THEN 'NO_PRIMARY_KEY' ELSE array_to_string(api_keys, ',') END) AS hash_api,
+       sha256('COLUMNS:' || local_cols || '|PRIMARY_KEYS:' || CASE WHEN len(local_keys) = 0 THEN 'NO_PRIMARY_KEY' ELSE array_to_string(local_keys, ',') END) AS hash_local
+FROM k"""
+
+# --- Status reports ---------------------------------------------------------------------------
+
+_STATUS_ENTRIES = """status_entries AS (
+  SELECT poll_id, endpoint, polled_at, body,
+         unnest(json_extract(body, '$.status[*]')) AS e,
+         generate_subscripts(json_extract(body, '$.status[*]'), 1) AS pos
+  FROM status_reports
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.status') = 'ARRAY'),
+usable AS (SELECT * FROM status_entries WHERE json_type(e) = 'OBJECT'
+           AND json_extract_string(e, '$.name') IS NOT NULL AND json_extract_string(e, '$.name') <> '')"""
+
+
+def _text(j: str, path: str) -> str:
+    return (f"CASE WHEN json_type({j}, '{path}') IS NULL OR json_type({j}, '{path}') = 'NULL' THEN NULL "
+            f"WHEN json_type({j}, '{path}') = 'VARCHAR' THEN json_extract_string({j}, '{path}') "
+            f"ELSE CAST(json_extract({j}, '{path}') AS VARCHAR) END")
+
+
+FLATTEN_STATUS = f"""WITH {_STATUS_ENTRIES.replace("WHERE http_status = 200 AND ", "WHERE ")}
+SELECT poll_id, endpoint, upper(json_extract_string(e, '$.name')) AS table_name,
+       coalesce(json_extract_string(e, '$.status'), 'UNKNOWN') AS status,
+       coalesce(json_extract_string(e, '$.mode'), 'UNKNOWN') AS mode,
+       coalesce(TRY_CAST(json_extract_string(e, '$.count') AS BIGINT), 0) AS count,
+       coalesce(TRY_CAST(json_extract_string(e, '$.row_size') AS BIGINT), 0) AS row_size,
+       {_text('e', '$.finish')} AS finish,
+       {_text('body', '$.start')} AS report_start, {_text('body', '$.finish')} AS report_finish
+FROM usable
+QUALIFY row_number() OVER (PARTITION BY poll_id, upper(json_extract_string(e, '$.name')) ORDER BY pos DESC) = 1"""
+
+DISCOVER_TABLES = f"""WITH {_STATUS_ENTRIES},
+c AS (SELECT upper(trim(json_extract_string(e, '$.name'))) AS table_name, poll_id, polled_at FROM usable)
+SELECT table_name, min(polled_at) AS first_seen, count(DISTINCT poll_id) AS reports FROM c
+WHERE table_name <> '' AND table_name NOT IN (SELECT table_name FROM table_registry)
+GROUP BY table_name ORDER BY table_name"""
+
+# --- Landing and reports --------------------------------------------------------------------
+
+TEXT_LANDING = """SELECT *, 'legacy' AS _source, TIMESTAMP '2025-01-01 04:00:00' AS _imported_at FROM legacy_extract"""
+APPEND_ROWS = """SELECT *, 'legacy' AS _source, TIMESTAMP '2025-01-01 04:00:00' AS _imported_at FROM legacy_extract
+UNION ALL SELECT *, 'legacy', TIMESTAMP '2025-01-02 04:00:00' FROM legacy_extract"""
+BACKFILL_LINEAGE = """SELECT pspnr, posid, post1, bukrs, erdat, 'primary' AS _source, TIMESTAMP '2025-01-01 00:00:00' AS _imported_at
+FROM wbs_elements"""
+
+_RUN_TOTALS = """SELECT run_id,
+  count(*) FILTER (WHERE coalesce(rows_fetched, 0) <> 0) AS tables,
+  count(*) FILTER (WHERE coalesce(rows_fetched, 0) <> 0 AND status = 'success') AS successful,
+  count(*) FILTER (WHERE coalesce(rows_fetched, 0) = 0) AS skipped_tables,
+  coalesce(sum(rows_fetched), 0) AS fetched, coalesce(sum(rows_inserted), 0) AS inserted,
+  min(started_at) AS started, max(finished_at) AS finished,
+  CAST(floor(epoch_us(max(finished_at)) / 1e6 - epoch_us(min(started_at)) / 1e6) AS BIGINT) AS duration_seconds,
+  sum(batches) AS batches,
+  sum(batch_seconds) FILTER (WHERE batches IS NOT NULL AND batch_seconds IS NOT NULL)
+    / nullif(sum(batches) FILTER (WHERE batches IS NOT NULL AND batch_seconds IS NOT NULL), 0) AS mean_batch_seconds
+FROM load_runs GROUP BY run_id"""
+
+RUN_REPORT = f"""SELECT run_id, tables, successful, skipped_tables, fetched, inserted, started, finished, duration_seconds,
+  CASE WHEN duration_seconds IS NULL THEN NULL
+       WHEN duration_seconds >= 3600 THEN format('{{}}h {{}}m', duration_seconds // 3600, (duration_seconds % 3600) // 60)
+       WHEN duration_seconds >= 60 THEN format('{{}}m {{}}s', duration_seconds // 60, duration_seconds % 60)
+       ELSE format('{{}}s', duration_seconds) END AS duration_text,
+  batches, mean_batch_seconds
+FROM ({_RUN_TOTALS})"""
+
+TABLE_FRESHNESS = """SELECT * FROM (
+  SELECT 'jrnl_line' AS table_name, count(*) AS rows, max(_imported_at) AS last_import FROM journal_live
+  UNION ALL SELECT 'ccms', count(*), max(_imported_at) FROM cost_centres
+  UNION ALL SELECT 'wbse', count(*), max(_imported_at) FROM wbs_elements)
+ORDER BY rows DESC, table_name LIMIT 20"""
+
+QUERIES.update({
+    "explode_definitions": EXPLODE_DEFINITIONS,
+    "map_types": MAP_TYPES,
+    "validate_catalog": VALIDATE_CATALOG,
+    "resolve_keys": RESOLVE_KEYS,
+    "schema_fingerprint": SCHEMA_FINGERPRINT,
+    "flatten_status": FLATTEN_STATUS,
+    "discover_tables": DISCOVER_TABLES,
+    "text_landing": TEXT_LANDING,
+    "append_rows": APPEND_ROWS,
+    "backfill_lineage": BACKFILL_LINEAGE,
+    "table_freshness": TABLE_FRESHNESS,
+    "run_report": RUN_REPORT,
+})

@@ -66,8 +66,10 @@ def run_report(spark: SparkSession, base: str, archive: str | None = None) -> Da
         "duration_text", format_duration(F.col("duration_seconds"))).withColumn(
         "mean_batch_seconds", F.try_divide(F.col("_bs"), F.col("_bn").cast("double")))
     out = archive or new_run_dir(spark, "run_report")
-    g.drop("_bs", "_bn").write.mode("overwrite").json(f"{out}/reports")
-    rep = spark.read.schema(g.drop("_bs", "_bn").schema).json(f"{out}/reports")
+    # Timestamps are archived to the microsecond, so the report reads back exactly.
+    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    g.drop("_bs", "_bn").write.mode("overwrite").option("timestampNTZFormat", fmt).json(f"{out}/reports")
+    rep = spark.read.schema(g.drop("_bs", "_bn").schema).option("timestampNTZFormat", fmt).json(f"{out}/reports")
     return rep.select("run_id", "tables", "successful", "skipped_tables", "fetched", "inserted", "started",
                       "finished", "duration_seconds", "duration_text", "batches", "mean_batch_seconds")
 

@@ -46,3 +46,16 @@ def test_missing_page_is_an_error_row(spark):
     pages = read_pages(spark, f"file://{root}/{{table}}/{{offset}}.json", "T", count=150)
     check = pg.page_count_check(pages).collect()[0]
     assert check.error_pages == 1 and not check.complete
+
+
+def test_ordered_pages_read_until_a_short_page(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/W")
+    rows = [{"pspnr": i} for i in range(12)]
+    for off in range(0, 15, 5):
+        with open(f"{root}/W/{off}.json", "w") as f:
+            f.write(json.dumps(rows[off:off + 5]))
+    pages = read_pages(spark, f"file://{root}/{{table}}/{{offset}}.json", "W", dialect="ordered", page_size=5)
+    assert pages.count() == 3
+    recs = pg.unnest_pages(pages)
+    assert recs.where(F.col("record").isNotNull()).count() == 12

@@ -8,12 +8,14 @@ only fetches.
 
 Options:
 
-* ``url``: request template with ``{table}``, ``{offset}``, ``{limit}`` and ``{since}``
-  (``yyyyMMdd``, empty without a delta), e.g.
+* ``url``: request template with ``{table}``, ``{offset}``, ``{limit}``, ``{order}`` (the
+  ``order_by`` option, default ``ctid``) and ``{since}`` (``yyyyMMdd``, empty without a
+  delta), e.g.
   ``https://api.example/v1/data?nom={table}&f=json&skip={offset}&top={limit}``.
 * ``table``, ``dialect`` (``offset`` or ``ordered``), ``page_size`` (default 99).
-* ``count``: rows the status report announces. Without it, the first page is fetched on the
-  driver and its ``data.count`` used (offset dialect only).
+* ``count``: rows the status report announces. Without it, the offset dialect fetches the
+  first page on the driver and uses its ``data.count``; the ordered dialect reads in one
+  partition, page after page, until a page comes back short.
 * ``pages_per_partition`` (default 1), ``headers`` (JSON object of request headers),
   ``timeout`` seconds (default 60), ``fetch_id`` (default 0).
 
@@ -66,9 +68,11 @@ class PagedApiReader(DataSourceReader):
         self.fetch_id = int(options.get("fetch_id", 0))
         self.since = (options.get("since") or "").replace("-", "")[:8]
         self.count = int(options["count"]) if options.get("count") not in (None, "") else None
+        self.order_by = options.get("order_by", "ctid")
 
     def _url(self, offset: int) -> str:
-        return self.url.format(table=self.table, offset=offset, limit=self.page_size, since=self.since)
+        return self.url.format(table=self.table, offset=offset, limit=self.page_size, since=self.since,
+                               order=self.order_by)
 
     def _announced(self) -> int:
         status, body = _fetch(self._url(0), self.headers, self.timeout)
@@ -78,12 +82,35 @@ class PagedApiReader(DataSourceReader):
         return int(data.get("count") or 0)
 
     def partitions(self):
+        if self.count is None and self.dialect == "ordered":
+            return [_Pages([])]
         count = self.count if self.count is not None else self._announced()
         offsets = list(range(0, max(count, 1), self.page_size))
         pages = list(enumerate(offsets))
         return [_Pages(pages[i:i + self.per_partition]) for i in range(0, len(pages), self.per_partition)]
 
+    def _sequential(self):
+        page_no, offset = 0, 0
+        while True:
+            status, body = _fetch(self._url(offset), self.headers, self.timeout)
+            now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            yield (self.fetch_id, self.fetch_id * 1_000_000 + page_no, self.table, self.dialect, page_no, offset,
+                   self.page_size, status, now, body)
+            rows = None
+            if status == 200 and body is not None:
+                try:
+                    parsed = json.loads(body)
+                    rows = len(parsed) if isinstance(parsed, list) else None
+                except ValueError:
+                    rows = None
+            if rows is None or rows < self.page_size:
+                return
+            page_no, offset = page_no + 1, offset + self.page_size
+
     def read(self, partition: _Pages):
+        if not partition.pages and self.count is None and self.dialect == "ordered":
+            yield from self._sequential()
+            return
         for page_no, offset in partition.pages:
             status, body = _fetch(self._url(offset), self.headers, self.timeout)
             now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

@@ -171,3 +171,18 @@ def test_broadcast_merge_equals_shuffle_merge(spark, data_dir):
         a = mergeops.merge_by_key(live, inc, journal.KEYS, protected=protected, strategy="shuffle")
         b = mergeops.merge_by_key(live, inc, journal.KEYS, protected=protected, strategy="broadcast")
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_require_valid_raises_on_findings(spark):
+    import pytest
+
+    from tidemark.operators.typing import DeclaredColumn, ViolationsFound, require_valid, type_rows, violation_rows
+
+    # The amount texts are made up for the test.
+    df = spark.createDataFrame([("1", "12.50"), ("2", "1.234,56"), (None, "3")], "id string, amount string")
+    typed = type_rows(df, [DeclaredColumn("id", "VARCHAR(3)"), DeclaredColumn("amount", "NUMERIC(23,2)")], ["id"])
+    got = sorted((r.column_name, r.rule) for r in violation_rows(typed, ["id"]).collect())
+    assert got == [("amount", "numeric"), ("id", "null_key")]
+    with pytest.raises(ViolationsFound):
+        require_valid(typed, ["id"])
+    require_valid(typed.where("id = '1'"), ["id"])

@@ -221,3 +221,18 @@ def violation_rows(typed: DataFrame, carry: list[str]) -> DataFrame:
 def valid_rows(typed: DataFrame) -> DataFrame:
     """Rows without any violation, without the check columns."""
     return typed.where(F.col("_ok")).drop("_ok", "_violations")
+
+
+class ViolationsFound(ValueError):
+    """Raised by :func:`require_valid` when delivered values break their declared types."""
+
+
+def require_valid(typed: DataFrame, carry: list[str], shown: int = 5) -> None:
+    """Raise :class:`ViolationsFound` when any typed row fails a check.
+
+    Only the first ``shown`` findings travel to the driver, for the message.
+    """
+    first = violation_rows(typed, carry).limit(shown).collect()
+    if first:
+        listed = "; ".join(f"{r.column_name} {r.rule} {r.value!r}" for r in first)
+        raise ViolationsFound(f"delivered values break their declared types: {listed}")

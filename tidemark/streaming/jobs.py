@@ -40,13 +40,18 @@ def _partials(rows: DataFrame) -> DataFrame:
 
 def delta_load_stream(spark: SparkSession, base: str, load_time: str = DEFAULT_LOAD_TIME,
                       files_per_trigger: int = 8, root: str | None = None, landing: str | None = None) -> DataFrame:
-    """The journal load run as a stream over delivery batches; returns the latest release.
-
-    Per micro-batch: violations are written under the micro-batch id, valid rows are reduced
-    per key into (greatest, least) structs and combined with the previous state, and the
-    release named after the micro-batch is the live table merged with every key whose state
-    names one row. Combining is associative and commutative, so batches may arrive in any
-    order or be split; a later ``batch_no`` always wins.
+    """The journal load run as a stream over delivery batches; returns the final table.
+
+    Two streaming queries read the landed deliveries. One writes the violating values to a
+    file sink, micro-batch by micro-batch, exactly once. The other keeps, in Spark's state
+    store, each key's reduction state: the greatest (batch_no, row) and the least
+    (-batch_no, row) of its valid rows. That state combines associatively, so deliveries may
+    arrive in any order or be split, and a later ``batch_no`` always wins. In update mode
+    each micro-batch hands over only the keys it touched; their merged rows (the live row
+    updated, kept when the key became ambiguous, or a new row) are written as that
+    micro-batch's change set, named after its id, so a replayed micro-batch overwrites its
+    own change set. The table after micro-batch b is the live table with the latest change of
+    every key up to b (:func:`stream_release`).
     """
     root = root or new_run_dir(spark, "delta_load_stream")
     if landing is None:
@@ -55,57 +60,82 @@ def delta_load_stream(spark: SparkSession, base: str, load_time: str = DEFAULT_L
         schema = spark.read.parquet(landing).schema
     declared = declared_columns(spark, base)
     live = read_table(spark, base, "journal_live")
-    state = VersionedTable(spark, f"{root}/state")
-    releases = VersionedTable(spark, f"{root}/releases")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        typed = type_rows(batch.drop("_delivery"), declared, KEYS, target_schema=live.schema)
-        violation_rows(typed, ["batch_no", "belnr", "docln"]).write.mode("overwrite").parquet(
-            f"{root}/violations/micro_batch={batch_id}")
-        part = _partials(valid_rows(typed))
-        prev = state.previous(batch_id, part.schema)
-        both = prev.unionByName(part).groupBy(*KEYS).agg(F.max("_hi").alias("_hi"), F.min("_lo").alias("_lo"))
-        st = state.write(batch_id, both)
-        releases.write(batch_id, merge_state(live, st, load_time))
 
     stream = read_deliveries(spark, landing, schema, files_per_trigger)
-    run_until_done(stream, f"{root}/checkpoint", step)
-    return releases.latest(live.schema)
+    typed = type_rows(stream.drop("_delivery"), declared, KEYS, target_schema=live.schema)
+    violations = (
+        violation_rows(typed, ["batch_no", "belnr", "docln"]).writeStream.format("parquet")
+        .option("path", f"{root}/violations").option("checkpointLocation", f"{root}/checkpoint/violations")
+        .trigger(availableNow=True).start()
+    )
+
+    def step(touched: DataFrame, batch_id: int) -> None:
+        changed_rows(live, touched, load_time).write.mode("overwrite").parquet(
+            f"{root}/changes/micro_batch={batch_id}")
+
+    run_until_done(_partials(valid_rows(typed)), f"{root}/checkpoint/state", step, output_mode="update")
+    violations.awaitTermination()
+    return stream_release(spark, live, f"{root}/changes")
+
 
+def changed_rows(live: DataFrame, touched: DataFrame, load_time: str) -> DataFrame:
+    """Merged rows of the touched keys, with ``_exists`` False where a key has no row.
 
-def merge_state(live: DataFrame, state: DataFrame, load_time: str) -> DataFrame:
-    """The live table merged with every key whose state names exactly one latest row."""
+    A key whose latest batch holds two different rows takes no incoming row: it keeps its
+    live row, or has none when the live table lacks it.
+    """
     same = F.struct(*[F.col(f"_hi.{c}") for c in BUSINESS]).eqNullSafe(F.struct(*[F.col(f"_lo.{c}") for c in BUSINESS]))
-    incoming = state.where(same).select(*KEYS, *[F.col(f"_hi.{c}").alias(c) for c in BUSINESS])
-    return mergeops.upsert(live, stamp_lineage(incoming, "primary", load_time), KEYS).drop(mergeops.ACTION)
+    resolved = touched.where(same).select(*KEYS, *[F.col(f"_hi.{c}").alias(c) for c in BUSINESS])
+    keys = touched.select(*KEYS)
+    live_touched = live.join(keys, KEYS, "left_semi")
+    merged = mergeops.upsert(live_touched, stamp_lineage(resolved, "primary", load_time), KEYS).drop(mergeops.ACTION)
+    out = keys.join(merged.withColumn("_exists", F.lit(True)), KEYS, "left")
+    return out.withColumn("_exists", F.coalesce(F.col("_exists"), F.lit(False))).select(*live.columns, "_exists")
+
+
+def stream_release(spark: SparkSession, live: DataFrame, changes: str, upto: int | None = None) -> DataFrame:
+    """The live table with the latest change set row of every changed key (up to ``upto``)."""
+    try:
+        ch = spark.read.parquet(changes)
+    except Exception:
+        return live
+    if upto is not None:
+        ch = ch.where(F.col("micro_batch") <= upto)
+    rest = [c for c in live.columns if c not in KEYS] + ["_exists"]
+    latest = ch.groupBy(*KEYS).agg(F.max_by(F.struct(*rest), F.col("micro_batch")).alias("_m")).select(
+        *KEYS, *[F.col(f"_m.{c}").alias(c) for c in rest])
+    kept = live.join(latest.select(*KEYS), KEYS, "left_anti")
+    return kept.unionByName(latest.where("_exists").select(*live.columns))
 
 
 def duplicate_monitor_stream(spark: SparkSession, base: str, files_per_trigger: int = 4,
                              root: str | None = None, landing: str | None = None) -> DataFrame:
     """Duplicate key groups over the whole delivery stream, updated per micro-batch.
 
-    State is the row count per (normalised key, batch_no); it is combined by addition, so a
-    delivery batch split over micro-batches still counts as one batch.
+    Spark's state store keeps the row count per (normalised key, batch_no); each micro-batch
+    writes the counts it changed, named after its id. The summary takes the latest count of
+    every pair, so a delivery batch split over micro-batches still counts as one batch.
     """
     root = root or new_run_dir(spark, "duplicate_monitor_stream")
     if landing is None:
         landing, schema = _land(spark, base, "journal_extract", F.col("batch_no"), "_delivery", root)
     else:
         schema = spark.read.parquet(landing).schema
-    state = VersionedTable(spark, f"{root}/state")
-    summary = VersionedTable(spark, f"{root}/summary")
     norm = [f"_k_{k}" for k in KEYS]
-    state_schema = ", ".join([f"{n} string" for n in norm] + ["batch_no bigint", "n bigint"])
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        part = batch.select(*[key_text(k).alias(f"_k_{k}") for k in KEYS], "batch_no").groupBy(*norm, "batch_no").agg(
-            F.count(F.lit(1)).alias("n"))
-        prev = state.previous(batch_id, state_schema)
-        st = state.write(batch_id, prev.unionByName(part).groupBy(*norm, "batch_no").agg(F.sum("n").cast("bigint").alias("n")))
-        summary.write(batch_id, summarise_duplicates(st))
-
-    run_until_done(read_deliveries(spark, landing, schema, files_per_trigger), f"{root}/checkpoint", step)
-    return summary.latest("label string, rows bigint, first_batch bigint, last_batch bigint, same_batch boolean")
+    stream = read_deliveries(spark, landing, schema, files_per_trigger)
+    counts = stream.select(*[key_text(k).alias(f"_k_{k}") for k in KEYS], "batch_no").groupBy(*norm, "batch_no").agg(
+        F.count(F.lit(1)).alias("n"))
+
+    def step(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{root}/pair_counts/micro_batch={batch_id}")
+
+    run_until_done(counts, f"{root}/checkpoint", step, output_mode="update")
+    try:
+        pairs = spark.read.parquet(f"{root}/pair_counts")
+    except Exception:
+        return spark.createDataFrame([], "label string, rows bigint, first_batch bigint, last_batch bigint, same_batch boolean")
+    latest = pairs.groupBy(*norm, "batch_no").agg(F.max_by("n", "micro_batch").alias("n"))
+    return summarise_duplicates(latest)
 
 
 def summarise_duplicates(counts: DataFrame) -> DataFrame:

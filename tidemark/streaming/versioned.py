@@ -79,9 +79,11 @@ def read_deliveries(spark: SparkSession, path: str, schema: T.StructType, files_
     )
 
 
-def run_until_done(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]) -> None:
+def run_until_done(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None],
+                   output_mode: str = "append") -> None:
     """Process everything available now with ``step`` per micro-batch, then stop."""
-    q = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(step).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -186,3 +186,47 @@ def test_require_valid_raises_on_findings(spark):
     with pytest.raises(ViolationsFound):
         require_valid(typed, ["id"])
     require_valid(typed.where("id = '1'"), ["id"])
+
+
+# The status bodies below are made up for the test.
+def test_status_jobs_across_days_match_one_window(spark):
+    from pyspark.sql import Window
+
+    from tidemark.functions.columns import canonical_json
+
+    bodies = ['{"finish": "2024-01-01T10:00:00"}', '{"finish": "2024-01-02T10:00:00"}', '{"finish": "0"}',
+              '{"finish": "2023-12-31T10:00:00"}', 'not json']
+    rows = []
+    pid = 0
+    for day in range(1, 5):
+        for k in range(4):
+            pid += 1
+            rows.append((pid, "e" + str(pid % 2), f"2024-02-0{day} 0{k}:00:00", 200 if pid % 7 else 503,
+                         bodies[(pid * 3 + day) % len(bodies)]))
+    polls = spark.createDataFrame(rows, "poll_id long, endpoint string, polled_at string, http_status int, body string") \
+        .withColumn("polled_at", F.col("polled_at").cast("timestamp_ntz"))
+    r = polls.where(F.col("http_status") == 200).withColumn("content", canonical_json("body")).where("content is not null")
+    w = Window.partitionBy("endpoint").orderBy("polled_at", "poll_id")
+    r = r.withColumn("_p", F.lag("content").over(w))
+    want = sorted(x.poll_id for x in r.where("_p is null or _p <> content").collect())
+    assert sorted(x.poll_id for x in feeds.status_changes_of(polls).collect()) == want
+    gate = {x.poll_id: (x.decision, x.stored_before) for x in feeds.report_gate_of(polls).collect()}
+    stored, seen = {}, {}
+    for pid_, ep, ts, status, body in sorted(rows, key=lambda t: (t[2], t[0])):
+        import json
+        try:
+            fin = json.loads(body).get("finish") if status == 200 else None
+        except ValueError:
+            fin = None
+        before = stored.get(ep)
+        if fin in (None, ""):
+            d = "wait"
+        elif fin.strip().lower() in ("", "null", "none", "undefined", "0", "00000000"):
+            d = "load"
+        elif before is None or fin > before:
+            d = "load"
+            stored[ep] = fin
+        else:
+            d = "wait"
+        seen[pid_] = (d, before)
+    assert gate == seen

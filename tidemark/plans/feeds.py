@@ -201,29 +201,52 @@ def discover_and_register(spark: SparkSession, base: str, load_time: str = DEFAU
 
 
 def status_changes_of(polls: DataFrame) -> DataFrame:
-    """First poll and every poll whose content differs from the endpoint's previous one."""
-    r = st.readable_polls(polls)
-    w = Window.partitionBy("endpoint").orderBy("polled_at", "poll_id")
-    r = r.withColumn("_prev", F.lag("content").over(w))
-    return r.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("content"))).select(
+    """First poll and every poll whose content differs from the endpoint's previous one.
+
+    The previous poll is found within (endpoint, day) windows, so an endpoint with many polls
+    is spread over one task per day; the first poll of a day compares with the last content
+    of the endpoint's latest earlier day, taken from a per-(endpoint, day) aggregate whose
+    window spans days, not polls.
+    """
+    r = st.readable_polls(polls).withColumn("_day", F.to_date("polled_at"))
+    in_day = Window.partitionBy("endpoint", "_day").orderBy("polled_at", "poll_id")
+    r = r.withColumn("_prev", F.lag("content").over(in_day))
+    days = r.groupBy("endpoint", "_day").agg(F.max_by("content", F.struct("polled_at", "poll_id")).alias("_last"))
+    days = days.withColumn("_prev_day", F.lag("_last").over(Window.partitionBy("endpoint").orderBy("_day")))
+    r = r.join(days.select("endpoint", "_day", "_prev_day"), ["endpoint", "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
+    return r.where(prev.isNull() | (prev != F.col("content"))).select(
         "endpoint", "poll_id", "polled_at", F.sha2(F.col("content"), 256).alias("content_hash"))
 
 
 def report_gate_of(polls: DataFrame, force: bool = False) -> DataFrame:
     """Per poll: ``load`` or ``wait``, and the stored finish before the decision.
 
-    The stored value only grows without ``force``: it is the greatest normalised real finish
-    of the endpoint's earlier polls, a running maximum over the endpoint's poll order.
+    Without ``force`` the stored value only grows: it is the greatest normalised real finish of
+    the endpoint's earlier polls. With ``force`` it is the latest one. Both are computed within
+    (endpoint, day) windows and carried across days by a per-(endpoint, day) aggregate, so no
+    task holds all polls of one endpoint.
     """
     v = st.body_variant()
     p = polls.withColumn("_v", v).withColumn("finish", st.member_text(F.col("_v"), "finish"))
     readable = (F.col("http_status") == 200) & F.col("_v").isNotNull()
     present = F.col("finish").isNotNull() & (F.col("finish") != "")
     real = readable & present & ~is_finish_placeholder(F.col("finish"))
-    p = p.withColumn("_real", F.when(real, normalize_timestamp(F.col("finish"))))
-    w = Window.partitionBy("endpoint").orderBy("polled_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
-    stored = F.last("_real", ignorenulls=True).over(w) if force else F.max("_real").over(w)
-    p = p.withColumn("stored_before", stored)
+    p = p.withColumn("_real", F.when(real, normalize_timestamp(F.col("finish")))).withColumn("_day", F.to_date("polled_at"))
+    before = Window.partitionBy("endpoint", "_day").orderBy("polled_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy("endpoint").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    if force:
+        p = p.withColumn("_in_day", F.last("_real", ignorenulls=True).over(before))
+        days = p.groupBy("endpoint", "_day").agg(
+            F.max_by("_real", F.when(F.col("_real").isNotNull(), F.struct("polled_at", "poll_id"))).alias("_d"))
+        days = days.withColumn("_carried", F.last("_d", ignorenulls=True).over(earlier_days))
+        stored = F.coalesce(F.col("_in_day"), F.col("_carried"))
+    else:
+        p = p.withColumn("_in_day", F.max("_real").over(before))
+        days = p.groupBy("endpoint", "_day").agg(F.max("_real").alias("_d"))
+        days = days.withColumn("_carried", F.max("_d").over(earlier_days))
+        stored = F.greatest(F.col("_in_day"), F.col("_carried"))
+    p = p.join(days.select("endpoint", "_day", "_carried"), ["endpoint", "_day"]).withColumn("stored_before", stored)
     decision = (
         F.when(~readable | ~present, F.lit("wait"))
         .when(F.lit(force), F.lit("load"))

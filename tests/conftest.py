@@ -57,3 +57,22 @@ def duck_rows(base: str, sql: str, tables: list[str]):
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
+
+
+_DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "SMALLINT": "smallint", "VARCHAR": "string",
+                  "BOOLEAN": "boolean", "DOUBLE": "double", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
+                  "VARCHAR[]": "array<string>"}
+
+
+def duck_types(base: str, sql: str, tables: list[str]) -> list[str]:
+    """The statement's column types written as Spark type names."""
+    import duckdb
+
+    con = duckdb.connect()
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    out = []
+    for t in con.sql(sql).types:
+        t = str(t)
+        out.append(_DUCK_TO_SPARK.get(t, t.lower().replace(" ", "")))
+    return out

@@ -92,8 +92,8 @@ PURGE_AND_RELOAD_JOURNAL = f"""WITH {INCOMING_JOURNAL}
 SELECT {_K}, {_B}, 'primary' AS _source, TIMESTAMP '2025-01-01 00:00:00' AS _imported_at FROM incoming"""
 
 IMPORT_SUMMARY = """SELECT run_id, count(*) AS tables_processed, count(*) FILTER (WHERE status = 'success') AS tables_successful,
-       coalesce(sum(rows_fetched), 0) AS fetched, coalesce(sum(rows_inserted), 0) AS inserted,
-       coalesce(sum(rows_updated), 0) AS updated, coalesce(sum(rows_skipped), 0) AS skipped
+       CAST(coalesce(sum(rows_fetched), 0) AS BIGINT) AS fetched, CAST(coalesce(sum(rows_inserted), 0) AS BIGINT) AS inserted,
+       CAST(coalesce(sum(rows_updated), 0) AS BIGINT) AS updated, CAST(coalesce(sum(rows_skipped), 0) AS BIGINT) AS skipped
 FROM load_runs GROUP BY run_id"""
 
 _STRIP = "regexp_replace(coalesce(CAST({c} AS VARCHAR), ''), '^\\s+|\\s+$', '', 'g')"
@@ -142,7 +142,7 @@ g AS (SELECT {_LABEL} AS label, count(*) AS rows,
       FROM n GROUP BY k_rclnt, k_rbukrs, k_gjahr, k_belnr, k_docln HAVING count(*) > 1)
 SELECT label, rows,
        coalesce(nullif(concat_ws(',', {", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in _OTHERS)}), ''), 'identical') AS differing,
-       count(*) OVER () AS total_groups, sum(rows) OVER () AS total_rows
+       count(*) OVER () AS total_groups, CAST(sum(rows) OVER () AS BIGINT) AS total_rows
 FROM g"""
 
 LATEST_PER_KEY_JOURNAL = f"""SELECT DISTINCT * FROM journal_extract
@@ -152,7 +152,7 @@ WHITESPACE_KEY_COLLISIONS = f"""WITH u AS (
   SELECT rclnt, rbukrs, CAST(gjahr AS VARCHAR) AS gjahr, belnr, docln FROM journal_extract
   UNION ALL SELECT rclnt, rbukrs, gjahr, belnr, docln FROM legacy_extract),
 r AS (SELECT {_NORM}, rclnt, rbukrs, gjahr, belnr, docln, count(*) AS n FROM u GROUP BY ALL)
-SELECT {_LABEL} AS label, count(*) AS raw_keys, sum(n) AS rows FROM r
+SELECT {_LABEL} AS label, count(*) AS raw_keys, CAST(sum(n) AS BIGINT) AS rows FROM r
 GROUP BY k_rclnt, k_rbukrs, k_gjahr, k_belnr, k_docln HAVING count(*) > 1"""
 
 LOOKUP_BY_KEY_JOURNAL = f"""WITH w AS (SELECT DISTINCT {_K} FROM journal_live WHERE _source IS NULL)
@@ -379,10 +379,10 @@ _RUN_TOTALS = """SELECT run_id,
   count(*) FILTER (WHERE coalesce(rows_fetched, 0) <> 0) AS tables,
   count(*) FILTER (WHERE coalesce(rows_fetched, 0) <> 0 AND status = 'success') AS successful,
   count(*) FILTER (WHERE coalesce(rows_fetched, 0) = 0) AS skipped_tables,
-  coalesce(sum(rows_fetched), 0) AS fetched, coalesce(sum(rows_inserted), 0) AS inserted,
+  CAST(coalesce(sum(rows_fetched), 0) AS BIGINT) AS fetched, CAST(coalesce(sum(rows_inserted), 0) AS BIGINT) AS inserted,
   min(started_at) AS started, max(finished_at) AS finished,
   CAST(floor(epoch_us(max(finished_at)) / 1e6 - epoch_us(min(started_at)) / 1e6) AS BIGINT) AS duration_seconds,
-  sum(batches) AS batches,
+  CAST(sum(batches) AS BIGINT) AS batches,
   sum(batch_seconds) FILTER (WHERE batches IS NOT NULL AND batch_seconds IS NOT NULL)
     / nullif(sum(batches) FILTER (WHERE batches IS NOT NULL AND batch_seconds IS NOT NULL), 0) AS mean_batch_seconds
 FROM load_runs GROUP BY run_id"""

@@ -114,8 +114,7 @@ class ReleaseStore:
             view = public_projection(df)
             view.createOrReplaceTempView(self.view_name(t))
             shown = self.spark.table(self.view_name(t))
-            a = _checksum(shown)
-            b = _checksum(public_projection(self.read(release, t)))
+            a, b = _checksums(shown, public_projection(self.read(release, t)))
             out.append((t, release, a[0], len(shown.columns), a == b))
         return self.spark.createDataFrame(out, schema)
 
@@ -127,7 +126,11 @@ class ReleaseStore:
         return self.publish(pubs[-2])
 
 
-def _checksum(df: DataFrame) -> tuple[int, int]:
-    """(rows, order-independent sum of row hashes), in one pass without a shuffle."""
-    r = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).collect()[0]
-    return int(r[0]), int(r[1] or 0)
+def _checksums(a: DataFrame, b: DataFrame) -> tuple[tuple[int, int], tuple[int, int]]:
+    """(rows, order-independent sum of row hashes) of two frames with the same columns, in one job."""
+    cols = a.columns
+    u = a.select(F.lit(0).alias("_side"), F.xxhash64(*cols).alias("_h")).unionByName(
+        b.select(*cols).select(F.lit(1).alias("_side"), F.xxhash64(*cols).alias("_h")))
+    got = {r[0]: (int(r[1]), int(r[2] or 0)) for r in
+           u.groupBy("_side").agg(F.count(F.lit(1)), F.sum(F.col("_h").cast("decimal(38,0)"))).collect()}
+    return got.get(0, (0, 0)), got.get(1, (0, 0))

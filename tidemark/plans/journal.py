@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import compact_date, decimal_text, key_text, ntz, yyyymmdd_date
+from tidemark.functions.columns import decimal_text, yyyymmdd_date
 from tidemark.operators import catalog, keys as keyops, merge as mergeops
 from tidemark.operators.lineage import backfill_lineage as _backfill
 from tidemark.operators.lineage import public_projection as _public, stamp_lineage as _stamp

@@ -401,7 +401,67 @@ TABLE_FRESHNESS = """SELECT * FROM (
   UNION ALL SELECT 'wbse', count(*), max(_imported_at) FROM wbs_elements)
 ORDER BY rows DESC, table_name LIMIT 20"""
 
+# --- Legacy feed ------------------------------------------------------------------------------
+
+_RLEN = "({c} IS NULL OR length(rtrim({c})) <= {n})"
+# Legacy rows typed like the primary feed, every text right-trimmed, CHAR keys at full length.
+LEGACY_INCOMING = f"""typed_legacy AS (
+  SELECT rtrim(rclnt) AS rclnt, rtrim(rbukrs) AS rbukrs, TRY_CAST(trim(gjahr) AS INTEGER) AS gjahr,
+         rtrim(belnr) AS belnr, rtrim(docln) AS docln, rtrim(racct) AS racct, rtrim(rcntr) AS rcntr,
+         rtrim(ps_posid) AS ps_posid, TRY_CAST(trim(hsl) AS DECIMAL(23,2)) AS hsl, rtrim(rhcur) AS rhcur,
+         CAST(try_strptime(budat, '%Y%m%d') AS TIMESTAMP) AS budat, CAST(try_strptime(cpudt, '%Y%m%d') AS TIMESTAMP) AS cpudt,
+         rtrim(usnam) AS usnam, rtrim(sgtxt) AS sgtxt,
+         (rclnt IS NOT NULL AND rbukrs IS NOT NULL AND gjahr IS NOT NULL AND belnr IS NOT NULL AND docln IS NOT NULL
+          AND length(rtrim(rclnt)) = 3 AND length(rtrim(rbukrs)) = 4 AND length(rtrim(docln)) = 6
+          AND {_RLEN.format(c='belnr', n=10)} AND {_RLEN.format(c='racct', n=10)} AND {_RLEN.format(c='rcntr', n=10)}
+          AND {_RLEN.format(c='ps_posid', n=24)} AND {_RLEN.format(c='rhcur', n=5)} AND {_RLEN.format(c='usnam', n=12)}
+          AND regexp_full_match(trim(gjahr), '[+-]?[0-9]+') AND TRY_CAST(trim(gjahr) AS INTEGER) IS NOT NULL
+          AND (hsl IS NULL OR (regexp_full_match(trim(hsl), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                               AND TRY_CAST(trim(hsl) AS DECIMAL(23,2)) IS NOT NULL))
+          AND {_DATE_OK.format(c='budat')} AND {_DATE_OK.format(c='cpudt')}) AS ok
+  FROM legacy_extract),
+valid_legacy AS (SELECT DISTINCT {_K}, {_B} FROM typed_legacy WHERE ok),
+incoming AS (SELECT * FROM valid_legacy QUALIFY count(*) OVER (PARTITION BY {_K}) = 1)"""
+
+
+def _legacy_staging() -> str:
+    sides = ", ".join(f"l.{c} AS l_{c}, i.{c} AS i_{c}" for c in _B.split(", "))
+    cols = ",\n       ".join(f"CASE WHEN a IN ('insert', 'update') THEN i_{c} ELSE l_{c} END AS {c}" for c in _B.split(", "))
+    return f"""WITH {LEGACY_INCOMING},
+j AS (SELECT {_K}, {sides}, l._source AS l_source, l._imported_at AS l_imported_at,
+             l.rclnt IS NOT NULL AS l_here, i.rclnt IS NOT NULL AS i_here
+      FROM journal_live l FULL OUTER JOIN incoming i USING ({_K})),
+a AS (SELECT *, CASE WHEN NOT l_here THEN 'insert' WHEN NOT i_here THEN 'keep'
+                     WHEN coalesce(l_source <> 'primary', FALSE) = FALSE THEN 'skip' ELSE 'update' END AS a FROM j)
+SELECT {_K},
+       {cols},
+       CASE WHEN a = 'insert' THEN 'legacy' ELSE l_source END AS _source,
+       CASE WHEN a IN ('insert', 'update') THEN TIMESTAMP '2025-01-01 04:00:00' ELSE l_imported_at END AS _imported_at
+FROM a"""
+
+
+LEGACY_IMPORT_JOURNAL = _legacy_staging()
+
+_PROMOTE_COLS = _B.split(", ") + ["_source", "_imported_at"]
+LEGACY_PROMOTE_JOURNAL = f"""WITH staging AS ({LEGACY_IMPORT_JOURNAL}),
+promoted AS (SELECT * FROM staging WHERE _source = 'legacy'),
+j AS (SELECT {_K}, {", ".join(f"l.{c} AS l_{c}, p.{c} AS p_{c}" for c in _PROMOTE_COLS)},
+             l.rclnt IS NOT NULL AS l_here, p.rclnt IS NOT NULL AS p_here
+      FROM journal_live l FULL OUTER JOIN promoted p USING ({_K})),
+a AS (SELECT *, CASE WHEN NOT l_here THEN 'insert' WHEN NOT p_here THEN 'keep'
+                     WHEN coalesce(l__source <> 'primary', FALSE) = FALSE THEN 'skip' ELSE 'update' END AS a FROM j)
+SELECT {_K}, {", ".join(f"CASE WHEN a IN ('insert', 'update') THEN p_{c} ELSE l_{c} END AS {c}" for c in _PROMOTE_COLS)}
+FROM a"""
+
+FAILED_LOAD_RESTORE = f"""WITH staging AS ({LEGACY_IMPORT_JOURNAL})
+SELECT * FROM staging WHERE _source IS DISTINCT FROM 'legacy'
+UNION ALL
+SELECT * FROM journal_live WHERE _source = 'legacy'"""
+
 QUERIES.update({
+    "legacy_import_journal": LEGACY_IMPORT_JOURNAL,
+    "legacy_promote_journal": LEGACY_PROMOTE_JOURNAL,
+    "failed_load_restore": FAILED_LOAD_RESTORE,
     "explode_definitions": EXPLODE_DEFINITIONS,
     "map_types": MAP_TYPES,
     "validate_catalog": VALIDATE_CATALOG,

@@ -458,7 +458,74 @@ SELECT * FROM staging WHERE _source IS DISTINCT FROM 'legacy'
 UNION ALL
 SELECT * FROM journal_live WHERE _source = 'legacy'"""
 
+# --- Setup and drift ------------------------------------------------------------------------------
+
+_DRIFT = f"""{_LATEST_DEF},
+fp AS ({SCHEMA_FINGERPRINT}),
+cnt AS (SELECT def_id, CAST(count(*) AS INTEGER) AS n FROM ({MAP_TYPES}) GROUP BY def_id),
+d AS (
+  SELECT r.table_name, r.feed, r.enabled, r.fingerprint_api AS stored_api, r.fingerprint_local AS stored_local,
+         (l.def_id IS NULL OR l.fetch_error IS NOT NULL OR l.definition IS NULL) AS pending,
+         fp.hash_api, fp.hash_local, coalesce(cnt.n, 0) AS n,
+         (r.fingerprint_api IS NULL OR r.fingerprint_api = '') AND (r.fingerprint_local IS NULL OR r.fingerprint_local = '') AS first_setup
+  FROM table_registry r LEFT JOIN latest_def l USING (table_name)
+  LEFT JOIN fp ON fp.def_id = l.def_id LEFT JOIN cnt ON cnt.def_id = l.def_id),
+e AS (
+  SELECT *, NOT (stored_api IS NOT NULL AND hash_api IS NOT NULL AND stored_api = hash_api) AS api_d,
+            NOT (stored_local IS NOT NULL AND hash_local IS NOT NULL AND stored_local = hash_local) AS loc_d
+  FROM d),
+s AS (
+  SELECT *, CASE WHEN pending THEN 'pending' WHEN hash_api IS NULL THEN 'error'
+                 WHEN first_setup OR (NOT api_d AND NOT loc_d) THEN 'ready' ELSE 'blocked' END AS status
+  FROM e)"""
+
+SCHEMA_DRIFT = f"""WITH {_DRIFT}
+SELECT table_name,
+       CASE WHEN status = 'error' THEN CASE WHEN first_setup THEN 'ready' ELSE 'blocked' END ELSE status END AS status,
+       CASE WHEN status = 'error' AND NOT first_setup THEN 'both'
+            WHEN status = 'blocked' THEN CASE WHEN api_d AND loc_d THEN 'both' WHEN api_d THEN 'source' ELSE 'local' END END AS cause,
+       stored_api, stored_local,
+       CASE WHEN NOT pending THEN hash_api END AS new_api, CASE WHEN NOT pending THEN hash_local END AS new_local
+FROM s"""
+
+_SETUP = f"""{_DRIFT},
+setup AS (
+  SELECT table_name, status,
+         CASE WHEN status = 'blocked' THEN CASE WHEN api_d AND loc_d THEN 'both' WHEN api_d THEN 'source' ELSE 'local' END END AS cause,
+         CASE WHEN NOT pending THEN hash_api END AS hash_api, CASE WHEN NOT pending THEN hash_local END AS hash_local,
+         CASE WHEN pending THEN NULL ELSE n END AS column_count, first_setup
+  FROM s WHERE enabled AND feed IN ('primary', 'both'))"""
+
+SETUP_STATUS = f"""WITH {_SETUP}
+SELECT table_name, status, cause, hash_api, hash_local, column_count FROM setup"""
+
+SETUP_SUMMARY = f"""WITH {_SETUP}
+SELECT count(*) FILTER (WHERE status = 'ready') AS ready, count(*) FILTER (WHERE status = 'blocked') AS blocked,
+       count(*) FILTER (WHERE status = 'ready' AND first_setup) AS created,
+       count(*) FILTER (WHERE status IN ('error', 'pending')) AS errors, count(*) AS total
+FROM setup"""
+
+PATCH_ROWS = f"""WITH {_SETUP},
+ch AS (SELECT table_name, CASE WHEN status = 'error' THEN NULL ELSE status END AS c_status,
+              CASE WHEN first_setup THEN hash_api END AS c_api, CASE WHEN first_setup THEN hash_local END AS c_local,
+              TRUE AS matched FROM setup),
+n AS (SELECT r.*, coalesce(ch.matched, FALSE) AS matched,
+             CASE WHEN ch.matched THEN coalesce(ch.c_status, r.setup_status) ELSE r.setup_status END AS n_status,
+             CASE WHEN ch.matched THEN coalesce(ch.c_api, r.fingerprint_api) ELSE r.fingerprint_api END AS n_api,
+             CASE WHEN ch.matched THEN coalesce(ch.c_local, r.fingerprint_local) ELSE r.fingerprint_local END AS n_local
+      FROM table_registry r LEFT JOIN ch USING (table_name))
+SELECT table_name, feed, enabled, primary_key, delta, n_api AS fingerprint_api, n_local AS fingerprint_local,
+       n_status AS setup_status, ecc_query,
+       CASE WHEN matched AND (n_status IS DISTINCT FROM setup_status OR n_api IS DISTINCT FROM fingerprint_api
+                              OR n_local IS DISTINCT FROM fingerprint_local)
+            THEN TIMESTAMP '2025-01-01 00:00:00' ELSE updated_at END AS updated_at
+FROM n"""
+
 QUERIES.update({
+    "schema_drift": SCHEMA_DRIFT,
+    "setup_tables": SETUP_STATUS,
+    "setup_summary": SETUP_SUMMARY,
+    "patch_rows": PATCH_ROWS,
     "legacy_import_journal": LEGACY_IMPORT_JOURNAL,
     "legacy_promote_journal": LEGACY_PROMOTE_JOURNAL,
     "failed_load_restore": FAILED_LOAD_RESTORE,

@@ -521,7 +521,48 @@ SELECT table_name, feed, enabled, primary_key, delta, n_api AS fingerprint_api,
             THEN TIMESTAMP '2025-01-01 00:00:00' ELSE updated_at END AS updated_at
 FROM n"""
 
+# --- Audits and plans ---------------------------------------------------------------------------
+
+_FLAT = FLATTEN_STATUS.replace("WITH status_entries", "status_entries", 1)
+
+AUDIT_FEEDS = f"""WITH {_FLAT.split(chr(10) + "SELECT poll_id, endpoint, upper", 1)[0]},
+flat AS (SELECT poll_id, endpoint, upper(json_extract_string(e, '$.name')) AS table_name,
+                coalesce(json_extract_string(e, '$.status'), 'UNKNOWN') AS status FROM usable
+         QUALIFY row_number() OVER (PARTITION BY poll_id, upper(json_extract_string(e, '$.name')) ORDER BY pos DESC) = 1),
+reports AS (SELECT poll_id FROM status_reports WHERE http_status = 200 AND json_valid(body)),
+tables AS (SELECT table_name, delta, setup_status FROM table_registry WHERE enabled AND feed IN ('primary', 'both')),
+pairs AS (SELECT r.poll_id, t.* FROM reports r CROSS JOIN tables t),
+j AS (SELECT p.poll_id, p.table_name, 'full' AS mode,
+             CASE WHEN f.table_name IS NULL THEN 'absent' WHEN f.status <> 'OK' THEN 'not_ok'
+                  WHEN p.setup_status IN ('pending', 'blocked') THEN p.setup_status END AS problem
+      FROM pairs p LEFT JOIN flat f ON f.poll_id = p.poll_id AND f.table_name = p.table_name)
+SELECT poll_id, table_name, mode, problem, bool_and(problem IS NULL) OVER (PARTITION BY poll_id) AS run_ok FROM j"""
+
+PAGE_REQUEST_PLAN = f"""WITH {_FLAT.split(chr(10) + "SELECT poll_id, endpoint, upper", 1)[0]},
+latest AS (SELECT poll_id FROM status_reports WHERE http_status = 200 AND json_valid(body)
+           ORDER BY polled_at DESC, poll_id DESC LIMIT 1),
+flat AS (SELECT upper(json_extract_string(e, '$.name')) AS table_name,
+                coalesce(TRY_CAST(json_extract_string(e, '$.count') AS BIGINT), 0) AS count
+         FROM usable WHERE poll_id = (SELECT poll_id FROM latest)
+         QUALIFY row_number() OVER (PARTITION BY upper(json_extract_string(e, '$.name')) ORDER BY pos DESC) = 1),
+req AS (SELECT table_name, count, unnest(range(0, greatest(count, 1), 99)) AS request_offset FROM flat)
+SELECT table_name, CAST(row_number() OVER (PARTITION BY table_name ORDER BY request_offset) - 1 AS INTEGER) AS page_no,
+       CAST(request_offset AS BIGINT) AS request_offset, 99 AS page_size,
+       CAST(greatest(least(99, count - request_offset), 0) AS BIGINT) AS expected_rows
+FROM req"""
+
+RECONCILE_ROW_COUNTS = f"""WITH b AS ({FULL_LOAD_JOURNAL}),
+l AS (SELECT 'jrnl_line' AS table_name, count(*) AS n FROM journal_live UNION ALL SELECT 'ccms', count(*) FROM cost_centres
+      UNION ALL SELECT 'wbse', count(*) FROM wbs_elements),
+r AS (SELECT 'jrnl_line' AS table_name, count(*) AS n FROM b UNION ALL SELECT 'ccms', count(*) FROM cost_centres),
+j AS (SELECT table_name, l.n AS left_rows, r.n AS right_rows,
+             (l.n IS NULL OR r.n IS NULL OR l.n <> r.n) AS differs FROM l FULL OUTER JOIN r USING (table_name))
+SELECT table_name, left_rows, right_rows, differs, bool_and(NOT differs) OVER () AS identical FROM j"""
+
 QUERIES.update({
+    "audit_feeds": AUDIT_FEEDS,
+    "page_request_plan": PAGE_REQUEST_PLAN,
+    "reconcile_row_counts": RECONCILE_ROW_COUNTS,
     "schema_drift": SCHEMA_DRIFT,
     "setup_tables": SETUP_STATUS,
     "setup_summary": SETUP_SUMMARY,

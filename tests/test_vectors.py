@@ -230,3 +230,44 @@ def test_status_jobs_across_days_match_one_window(spark):
             d = "wait"
         seen[pid_] = (d, before)
     assert gate == seen
+
+
+def test_request_plan_and_delta_cut(spark):
+    from tidemark.plans.journal import delta_cut
+    from tidemark.sources.pages import request_plan
+
+    e = spark.createDataFrame([("T", 321), ("E", 0)], "table_name string, count long")
+    plan = {(r.table_name, r.page_no): (r.request_offset, r.expected_rows) for r in request_plan(e, 99).collect()}
+    assert [plan[("T", i)][0] for i in range(4)] == [0, 99, 198, 297] and ("T", 4) not in plan
+    assert plan[("T", 3)][1] == 24 and plan[("E", 0)] == (0, 0)
+    assert delta_cut("2024-01-15T10:30:00") == "20240115" and delta_cut(None) is None
+
+
+def test_reconcile_counts_and_run_totals(spark):
+    from tidemark.plans.runlog import import_summary_of, reconcile_counts
+
+    a = {"t": spark.range(100), "u": spark.range(3)}
+    b = {"t": spark.range(95), "u": spark.range(3)}
+    got = {r.table_name: (r.differs, r.identical) for r in reconcile_counts(a, b).collect()}
+    assert got == {"t": (True, False), "u": (False, False)}
+    runs = spark.createDataFrame([(1, 100, 80, "success"), (1, 200, 150, "error"), (1, None, None, "success")],
+                                 "run_id long, rows_fetched long, rows_inserted long, status string") \
+        .withColumn("rows_updated", F.lit(None).cast("long")).withColumn("rows_skipped", F.lit(None).cast("long"))
+    r = import_summary_of(runs).collect()[0]
+    assert (r.tables_processed, r.tables_successful, r.fetched, r.inserted, r.updated) == (3, 2, 300, 230, 0)
+
+
+# The status body and registry rows below are made up for the test.
+def test_audit_marks_reported_problem(spark, tmp_path):
+    from tidemark.plans import feeds
+
+    body = '{"start": "s", "finish": "f", "status": [{"name": "CSKS", "status": "OK"}, {"name": "prks", "status": "KO"}]}'
+    spark.createDataFrame([(1, "e", 200, body)], "poll_id long, endpoint string, http_status int, body string") \
+        .withColumn("polled_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")) \
+        .write.parquet(str(tmp_path / "status_reports.parquet"))
+    spark.createDataFrame([("CSKS", "primary", True, "DATAB", "ready"), ("PRKS", "both", True, None, None),
+                           ("ABSN", "primary", True, None, "blocked"), ("LEGC", "legacy", True, None, None)],
+                          "table_name string, feed string, enabled boolean, delta string, setup_status string") \
+        .write.parquet(str(tmp_path / "table_registry.parquet"))
+    got = {r.table_name: (r.mode, r.problem, r.run_ok) for r in feeds.audit_feeds(spark, str(tmp_path), watermark="x").collect()}
+    assert got == {"CSKS": ("delta", None, False), "PRKS": ("full", "not_ok", False), "ABSN": ("full", "absent", False)}

@@ -37,22 +37,28 @@ DEFAULT_LEGACY_LOAD_TIME = "2025-01-01 04:00:00"
 DEFAULT_WATERMARK = "2024-07-01T10:30:00"
 
 
-_DECLARED: dict[tuple[str, str], list[DeclaredColumn]] = {}
+_DECLARED: dict[tuple[str, str, str], list[DeclaredColumn]] = {}
+
+
+def clear_declared_cache() -> None:
+    """Forget cached definitions, e.g. after new definitions were fetched."""
+    _DECLARED.clear()
 
 
 def declared_columns(spark: SparkSession, base: str, table: str = JOURNAL) -> list[DeclaredColumn]:
     """Storage types of the table's latest definition that has columns.
 
     This collects one definition's column list (a schema, not data) to the driver, once per
-    input folder and table.
+    session, input folder and table (see :func:`clear_declared_cache`).
     """
-    if (base, table) in _DECLARED:
-        return _DECLARED[(base, table)]
+    key = (spark.sparkContext.applicationId, base, table)
+    if key in _DECLARED:
+        return _DECLARED[key]
     defs = read_table(spark, base, "table_definitions").where(F.col("table_name") == table)
     latest = catalog.latest_per_table(defs, only_with_columns=True)
     rows = catalog.map_types(latest).select("ordinal", "column_name", "target_type").collect()
     out = [DeclaredColumn(r.column_name.lower(), r.target_type) for r in sorted(rows, key=lambda r: r.ordinal)]
-    _DECLARED[(base, table)] = out
+    _DECLARED[key] = out
     return out
 
 
@@ -123,12 +129,16 @@ def _run_load(spark: SparkSession, base: str, job: str, typed: DataFrame, raw: D
     """Write findings, the merged release and the run log; publish when findings are empty."""
     run = run_dir or new_run_dir(spark, job)
     store = ReleaseStore(spark, run)
-    violations = write_table(
+    found = Observation("findings")
+    write_table(
         violation_rows(typed, ["batch_no", "belnr", "docln"]).select(
-            "batch_no", F.lit(None).cast("bigint").alias("row_no"), "belnr", "docln", "column_name", "rule", "value"),
+            "batch_no", F.lit(None).cast("bigint").alias("row_no"), "belnr", "docln", "column_name", "rule", "value")
+        .observe(found, F.count(F.lit(1)).alias("n")),
         f"{run}/violations",
     )
-    dups = write_table(keyops.duplicate_keys(raw, KEYS), f"{run}/duplicate_keys")
+    grouped = Observation("duplicate_groups")
+    write_table(keyops.duplicate_keys(raw, KEYS).observe(grouped, F.count(F.lit(1)).alias("n")),
+                f"{run}/duplicate_keys")
     # The merged rows are written first; their count decides whether the merge may broadcast
     # them instead of shuffling the stored table.
     incoming = write_table(incoming, f"{run}/incoming")
@@ -147,7 +157,7 @@ def _run_load(spark: SparkSession, base: str, job: str, typed: DataFrame, raw: D
     m = obs.get
     fetched = m["inserted"] + m["updated"] + m["skipped"]
     store.set_watermark(release, next_watermark)
-    clean = violations.limit(1).count() == 0 and dups.limit(1).count() == 0
+    clean = found.get["n"] == 0 and grouped.get["n"] == 0
     if clean:
         store.publish(release)
     write_rows(

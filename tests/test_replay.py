@@ -43,3 +43,15 @@ def test_daily_replay_equals_sequential_loads(spark, data_dir):
     got = sorted(tuple(r) for r in journal.daily_replay(spark, base).collect())
     assert [g[:5] for g in got] == [e[:5] for e in expected]
     assert [decimal.Decimal(g[5]) for g in got] == [e[5] for e in expected]
+
+
+def test_journal_as_of_equals_sequential_state(spark, data_dir):
+    base = f"{data_dir}/odd"
+    rows, live = _per_day_incoming(base)
+    cut = sorted({r[0] for r in rows})[len({r[0] for r in rows}) // 2]
+    state = {tuple(r[:5]): r[5] for r in live}
+    for r in rows:
+        if r[0] <= cut:
+            state[tuple(r[1:6])] = r[6]
+    got = {tuple(r[k] for k in journal.KEYS): r.hsl for r in journal.journal_as_of(spark, base, str(cut)).collect()}
+    assert got == state

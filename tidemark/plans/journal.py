@@ -456,6 +456,15 @@ def daily_replay(spark: SparkSession, base: str) -> DataFrame:
     return write_table(out, f"{run}/day_counters")
 
 
+def journal_as_of(spark: SparkSession, base: str, day: str = "2024-06-30") -> DataFrame:
+    """The journal as it stood after the daily loads of every arrival day up to ``day``.
+
+    Each key takes its row from the latest arrival day up to ``day`` that delivered it (stamped
+    at 02:00 of that day), else keeps its live row.
+    """
+    return replay_state(spark, base, replay_changes(spark, base), day)
+
+
 def replay_state(spark: SparkSession, base: str, changes: DataFrame, day: str,
                  load_time_of_day: str = "02:00:00") -> DataFrame:
     """The journal after replaying every day up to ``day`` from a replay change log."""

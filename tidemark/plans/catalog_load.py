@@ -94,7 +94,7 @@ def catalog_driven_load(spark: SparkSession, base: str, load_time: str = journal
                 steps.append(("primary", None, stamp_lineage(inc, "primary", load_time), typed))
             if feed in ("legacy", "both") and t == journal.JOURNAL:
                 steps.append(("legacy", "primary", legacy.legacy_incoming(spark, base, legacy.LOAD_TIME),
-                              legacy._typed_legacy(spark, base)))
+                              legacy.typed_legacy(spark, base)))
             current = live
             for source, protected, inc, typed in steps:
                 obs = Observation(f"{t}_{source}")

@@ -115,7 +115,7 @@ def merged_journal(spark: SparkSession, base: str, load_time: str = DEFAULT_LOAD
     return merged if with_action else merged.drop(mergeops.ACTION)
 
 
-def _latest_report_start(spark: SparkSession, base: str) -> str | None:
+def latest_report_start(spark: SparkSession, base: str) -> str | None:
     """``start`` of the latest readable status report: the next load's watermark."""
     rep = read_table(spark, base, "status_reports").where(F.col("http_status") == 200)
     start = F.try_variant_get(F.try_parse_json("body"), "$.start", "string")
@@ -178,7 +178,7 @@ def full_load_journal(spark: SparkSession, base: str, load_time: str = DEFAULT_L
     incoming = _stamp(reduce_incoming(typed), "primary", load_time)
     live = read_table(spark, base, "journal_live")
     return _run_load(spark, base, "full_load_journal", typed, raw, incoming, live,
-                     _latest_report_start(spark, base), load_time)
+                     latest_report_start(spark, base), load_time)
 
 
 def delta_load_journal(spark: SparkSession, base: str, watermark: str | None = DEFAULT_WATERMARK,
@@ -192,7 +192,7 @@ def delta_load_journal(spark: SparkSession, base: str, watermark: str | None = D
     incoming = _stamp(reduce_incoming(typed), "primary", load_time)
     live = read_table(spark, base, "journal_live")
     return _run_load(spark, base, "delta_load_journal", typed, raw, incoming, live,
-                     _latest_report_start(spark, base), load_time)
+                     latest_report_start(spark, base), load_time)
 
 
 def purge_and_reload(spark: SparkSession, base: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:

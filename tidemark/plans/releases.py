@@ -118,7 +118,7 @@ def _release_r(spark: SparkSession, base: str, store: ReleaseStore) -> None:
     store.write("R", "jrnl_line", J.merged_journal(spark, base))
     store.write("R", "ccms", src["ccms"])
     store.write("R", "wbse", src["wbse"])
-    store.set_watermark("R", J._latest_report_start(spark, base))
+    store.set_watermark("R", J.latest_report_start(spark, base))
 
 
 def publish_release(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ checked, but views move one at a time. Readers that need a consistent set name a
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ class ReleaseStore:
     def view_name(self, table: str) -> str:
         return f"public_{table}"
 
-    def publish(self, release: str, audit: callable | None = None) -> DataFrame:
+    def publish(self, release: str, audit: Callable[[str, str, DataFrame], None] | None = None) -> DataFrame:
         """Point every public view at ``release``; one row per view with a verification.
 
         ``audit(release, table, df)`` may raise to refuse publication; it runs on every table

@@ -6,13 +6,13 @@ import decimal
 
 import duckdb
 
-from tidemark.plans import journal, reference_sql
+from tidemark.plans import journal, duckdb_sql
 
 _K = "rclnt, rbukrs, gjahr, belnr, docln"
 
 
 def _per_day_incoming(base: str):
-    typed = reference_sql._typed(extra=" CAST(extracted_at AS DATE) AS day,")
+    typed = duckdb_sql.typed_journal_sql(extra=" CAST(extracted_at AS DATE) AS day,")
     sql = f"""WITH {typed},
 valid AS (SELECT DISTINCT day, batch_no, {_K}, hsl, racct, rcntr, ps_posid, rhcur, budat, cpudt, usnam, sgtxt FROM typed WHERE ok),
 latest AS (SELECT * FROM valid QUALIFY batch_no = max(batch_no) OVER (PARTITION BY day, {_K})),

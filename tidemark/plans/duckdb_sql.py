@@ -10,7 +10,7 @@ _DATE_OK = "({c} IS NULL OR (regexp_full_match({c}, '[0-9]{{8}}') AND try_strpti
 _LEN = "({c} IS NULL OR length({e}) <= {n})"
 
 
-def _typed(extra: str = "", where: str = "TRUE") -> str:
+def typed_journal_sql(extra: str = "", where: str = "TRUE") -> str:
     """Rows of journal_extract typed to the stored types, with ``ok`` when no rule fails."""
     return f"""
 typed AS (
@@ -36,7 +36,7 @@ typed AS (
 )"""
 
 
-TYPED_JOURNAL = _typed()
+TYPED_JOURNAL = typed_journal_sql()
 
 _K = "rclnt, rbukrs, gjahr, belnr, docln"
 _B = "racct, rcntr, ps_posid, hsl, rhcur, budat, cpudt, usnam, sgtxt"
@@ -52,7 +52,7 @@ incoming AS (SELECT {_K}, {_B} FROM latest QUALIFY count(*) OVER (PARTITION BY {
 
 INCOMING_JOURNAL = _incoming(TYPED_JOURNAL)
 # Delta rows: delta text on or after 2024-07-01 (a valid yyyyMMdd compares as text like a date).
-INCOMING_DELTA_JOURNAL = _incoming(_typed(where="cpudt >= '20240701'"))
+INCOMING_DELTA_JOURNAL = _incoming(typed_journal_sql(where="cpudt >= '20240701'"))
 
 
 def _merged(source: str, protected: str | None, incoming: str = INCOMING_JOURNAL) -> str:

@@ -559,7 +559,33 @@ j AS (SELECT table_name, l.n AS left_rows, r.n AS right_rows,
              (l.n IS NULL OR r.n IS NULL OR l.n <> r.n) AS differs FROM l FULL OUTER JOIN r USING (table_name))
 SELECT table_name, left_rows, right_rows, differs, bool_and(NOT differs) OVER () AS identical FROM j"""
 
+# --- Releases ---------------------------------------------------------------------------------
+
+COPY_RELEASE = """SELECT 'jrnl_line' AS table_name, 'created' AS status, count(*) AS rows FROM journal_live
+UNION ALL SELECT 'ccms', 'synced', count(*) FROM cost_centres
+UNION ALL SELECT 'wbse', 'created', count(*) FROM wbs_elements
+UNION ALL SELECT 'pcms', 'skipped', CAST(NULL AS BIGINT)"""
+
+SYNC_SUMMARY = f"""SELECT count(*) FILTER (WHERE status = 'synced') AS synced, count(*) FILTER (WHERE status = 'created') AS created,
+       count(*) FILTER (WHERE status = 'failed') AS failed, count(*) FILTER (WHERE status = 'skipped') AS skipped,
+       CAST(coalesce(sum(rows) FILTER (WHERE status IN ('synced', 'created')), 0) AS BIGINT) AS rows_copied,
+       CASE WHEN count(*) FILTER (WHERE status = 'failed') = 0 THEN 'success'
+            WHEN count(*) FILTER (WHERE status IN ('synced', 'created')) > 0 THEN 'partial' ELSE 'error' END AS outcome
+FROM ({COPY_RELEASE})"""
+
+PUBLISH_RELEASE = f"""SELECT 'ccms' AS table_name, 'R' AS release, count(*) AS rows, 9 AS columns, TRUE AS verified FROM cost_centres
+UNION ALL SELECT 'jrnl_line', 'R', count(*), 14, TRUE FROM ({FULL_LOAD_JOURNAL})
+UNION ALL SELECT 'wbse', 'R', count(*), 5, TRUE FROM wbs_elements"""
+
+ROLLBACK_RELEASE = """SELECT 'ccms' AS table_name, 'P' AS release, count(*) AS rows, 9 AS columns, TRUE AS verified FROM cost_centres
+UNION ALL SELECT 'jrnl_line', 'P', count(*), 14, TRUE FROM journal_live
+UNION ALL SELECT 'wbse', 'P', count(*), 5, TRUE FROM wbs_elements"""
+
 QUERIES.update({
+    "copy_release": COPY_RELEASE,
+    "sync_summary": SYNC_SUMMARY,
+    "publish_release": PUBLISH_RELEASE,
+    "rollback_release": ROLLBACK_RELEASE,
     "audit_feeds": AUDIT_FEEDS,
     "page_request_plan": PAGE_REQUEST_PLAN,
     "reconcile_row_counts": RECONCILE_ROW_COUNTS,

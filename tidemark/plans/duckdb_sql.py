@@ -581,7 +581,27 @@ ROLLBACK_RELEASE = """SELECT 'ccms' AS table_name, 'P' AS release, count(*) AS r
 UNION ALL SELECT 'jrnl_line', 'P', count(*), 14, TRUE FROM journal_live
 UNION ALL SELECT 'wbse', 'P', count(*), 5, TRUE FROM wbs_elements"""
 
+_ISO = "(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?"
+NORMALIZE_FINISH_TIMES = f"""WITH f AS (
+  SELECT poll_id, {_text('body', '$.finish')} AS finish_raw FROM status_reports
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.finish') IS NOT NULL),
+p AS (
+  SELECT *, trim(finish_raw) AS t,
+         TRY_CAST(regexp_extract(trim(finish_raw), '^{_ISO}$', 1) || ' ' || regexp_extract(trim(finish_raw), '^{_ISO}$', 2) AS TIMESTAMP) AS local,
+         regexp_extract(trim(finish_raw), '^{_ISO}$', 4) AS off
+  FROM f)
+SELECT poll_id, finish_raw,
+  CASE WHEN finish_raw IS NULL THEN NULL
+       WHEN regexp_full_match(t, '{_ISO}') AND local IS NOT NULL THEN strftime(
+         local - to_minutes(CASE WHEN off IN ('', 'Z') THEN 0
+                                 ELSE (CASE WHEN off[1] = '-' THEN -1 ELSE 1 END)
+                                      * (CAST(off[2:3] AS INTEGER) * 60 + CAST(off[5:6] AS INTEGER)) END),
+         '%Y-%m-%dT%H:%M:%S')
+       ELSE t END AS finish_norm
+FROM p"""
+
 QUERIES.update({
+    "normalize_finish_times": NORMALIZE_FINISH_TIMES,
     "copy_release": COPY_RELEASE,
     "sync_summary": SYNC_SUMMARY,
     "publish_release": PUBLISH_RELEASE,

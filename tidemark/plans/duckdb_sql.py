@@ -600,7 +600,46 @@ SELECT poll_id, finish_raw,
        ELSE t END AS finish_norm
 FROM p"""
 
+# --- Violations and page checks ---------------------------------------------------------------
+
+def _rule(col: str, rule: str, failed: str, value: str) -> str:
+    return (f"SELECT batch_no, CAST(NULL AS BIGINT) AS row_no, belnr, docln, '{col}' AS column_name, '{rule}' AS rule, "
+            f"{value} AS value FROM journal_extract WHERE {failed}")
+
+
+_LENGTHS = [("rclnt", 3, True), ("rbukrs", 4, True), ("belnr", 10, False), ("docln", 6, True), ("racct", 10, False),
+            ("rcntr", 10, False), ("ps_posid", 24, False), ("rhcur", 5, True), ("usnam", 12, False)]
+ENFORCE_TYPES_JOURNAL = "\nUNION ALL\n".join(
+    [_rule(c, "null_key", f"{c} IS NULL", "CAST(NULL AS VARCHAR)") for c in _K.split(", ")]
+    + [_rule(c, "length", f"{c} IS NOT NULL AND length({'rtrim(' + c + ')' if char else c}) > {n}", c)
+       for c, n, char in _LENGTHS]
+    + [_rule("hsl", "numeric", "hsl IS NOT NULL AND NOT (regexp_full_match(trim(hsl), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+             "AND TRY_CAST(trim(hsl) AS DECIMAL(23,2)) IS NOT NULL)", "hsl")]
+    + [_rule(c, "date", f"NOT {_DATE_OK.format(c=c)}", c) for c in ("budat", "cpudt")]
+)
+
+PAGE_COUNT_CHECK = """WITH p AS (
+  SELECT *, json_valid(body) AS is_json FROM page_bodies),
+r AS (
+  SELECT fetch_id, table_name, page_no, dialect,
+         CASE WHEN http_status <> 200 OR body IS NULL OR NOT is_json THEN NULL
+              WHEN dialect = 'ordered' THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END
+              WHEN json_type(body, '$.data') <> 'OBJECT' OR json_type(body, '$.data') IS NULL THEN NULL
+              WHEN json_type(body, '$.data.row') = 'ARRAY' THEN json_array_length(body, '$.data.row')
+              WHEN json_type(body, '$.data.row') IS NULL OR json_type(body, '$.data.row') = 'NULL' THEN 0
+              ELSE 1 END AS records,
+         CASE WHEN dialect = 'offset' AND is_json THEN TRY_CAST(json_extract_string(body, '$.data.count') AS BIGINT) END AS announced
+  FROM p)
+SELECT fetch_id, first(table_name) AS table_name, count(*) AS pages, CAST(coalesce(sum(records), 0) AS BIGINT) AS rows_received,
+       max(announced) AS announced, count(*) FILTER (WHERE records IS NULL) AS error_pages,
+       (count(*) FILTER (WHERE records IS NULL) = 0 AND min(page_no) = 0 AND max(page_no) = count(*) - 1
+        AND count(DISTINCT page_no) = count(*)
+        AND (max(announced) IS NULL OR max(announced) = coalesce(sum(records), 0))) AS complete
+FROM r GROUP BY fetch_id"""
+
 QUERIES.update({
+    "enforce_types_journal": ENFORCE_TYPES_JOURNAL,
+    "page_count_check": PAGE_COUNT_CHECK,
     "normalize_finish_times": NORMALIZE_FINISH_TIMES,
     "copy_release": COPY_RELEASE,
     "sync_summary": SYNC_SUMMARY,

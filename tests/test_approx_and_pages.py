@@ -69,3 +69,22 @@ def test_unnest_pages_matches_python_parse(spark, data_dir):
     got = feeds.unnest_pages(spark, base).collect()
     assert {r.page_id for r in got if r.error is not None} == want_errors
     assert Counter(r.page_id for r in got if r.error is None) == +want_records
+
+
+def test_conform_columns_matches_python(spark, data_dir):
+    base = f"{data_dir}/odd"
+    cols = ["mandt", "kokrs", "kostl", "datbi", "datab", "bukrs", "prctr", "ktext", "verak"]
+    recs = feeds.unnest_pages(spark, base).where("table_name = 'CCMS' and record is not null").collect()
+    want = {}
+    for r in recs:
+        obj = json.loads(r.record)
+        row = {}
+        if isinstance(obj, dict):
+            for k in sorted(obj):
+                if k.lower() in cols:
+                    v = obj[k]
+                    row[k.lower()] = None if v is None else (v if isinstance(v, str) else json.dumps(v))
+        want[(r.page_id, r.position)] = tuple(row.get(c) for c in cols)
+    got = {(r.page_id, r.position): tuple(r[c] for c in cols) for r in feeds.conform_columns(spark, base).collect()}
+    assert got.keys() == want.keys()
+    assert got == want

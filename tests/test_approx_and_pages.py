@@ -88,3 +88,17 @@ def test_conform_columns_matches_python(spark, data_dir):
     got = {(r.page_id, r.position): tuple(r[c] for c in cols) for r in feeds.conform_columns(spark, base).collect()}
     assert got.keys() == want.keys()
     assert got == want
+
+
+def test_unnested_records_keep_every_digit(spark, data_dir):
+    import decimal
+
+    base = f"{data_dir}/odd"
+    pages = {p.page_id: p for p in spark.read.parquet(f"{base}/page_bodies.parquet").collect()}
+    exact = {"parse_float": decimal.Decimal, "parse_int": decimal.Decimal}
+    for r in feeds.unnest_pages(spark, base).where("record is not null").collect():
+        p = pages[r.page_id]
+        body = json.loads(p.body, **exact)
+        rows = body if p.dialect == "ordered" else body["data"]["row"]
+        original = rows[r.position] if isinstance(rows, list) else rows
+        assert json.loads(r.record, **exact) == original

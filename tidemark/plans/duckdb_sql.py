@@ -367,6 +367,13 @@ SELECT table_name, min(polled_at) AS first_seen, count(DISTINCT poll_id) AS repo
 WHERE table_name <> '' AND table_name NOT IN (SELECT table_name FROM table_registry)
 GROUP BY table_name ORDER BY table_name"""
 
+DISCOVER_AND_REGISTER = f"""WITH {_STATUS_ENTRIES},
+c AS (SELECT DISTINCT upper(trim(json_extract_string(e, '$.name'))) AS table_name FROM usable)
+SELECT * FROM table_registry
+UNION ALL
+SELECT table_name, 'primary', FALSE, NULL, NULL, NULL, NULL, 'pending', NULL, TIMESTAMP '2025-01-01 00:00:00'
+FROM c WHERE table_name <> '' AND table_name NOT IN (SELECT table_name FROM table_registry)"""
+
 # --- Landing and reports --------------------------------------------------------------------
 
 TEXT_LANDING = """SELECT *, 'legacy' AS _source, TIMESTAMP '2025-01-01 04:00:00' AS _imported_at FROM legacy_extract"""
@@ -638,6 +645,7 @@ SELECT fetch_id, first(table_name) AS table_name, count(*) AS pages, CAST(coales
 FROM r GROUP BY fetch_id"""
 
 QUERIES.update({
+    "discover_and_register": DISCOVER_AND_REGISTER,
     "enforce_types_journal": ENFORCE_TYPES_JOURNAL,
     "page_count_check": PAGE_COUNT_CHECK,
     "normalize_finish_times": NORMALIZE_FINISH_TIMES,

@@ -102,3 +102,32 @@ def test_unnested_records_keep_every_digit(spark, data_dir):
         rows = body if p.dialect == "ordered" else body["data"]["row"]
         original = rows[r.position] if isinstance(rows, list) else rows
         assert json.loads(r.record, **exact) == original
+
+
+def test_typed_table_sink_matches_python_typing(spark, data_dir):
+    import datetime as dt
+
+    base = f"{data_dir}/odd"
+    # CCMS columns and storage types of its latest definition: (name, CHAR?, length or None, date?).
+    spec = [("mandt", True, 3, False), ("kokrs", True, 4, False), ("kostl", False, 10, False), ("datbi", False, None, True),
+            ("datab", False, None, True), ("bukrs", True, 4, False), ("prctr", False, 10, False),
+            ("ktext", False, 40, False), ("verak", False, 20, False)]
+    want = []
+    for r in feeds.conform_columns(spark, base).collect():
+        row, ok = [], True
+        for c, is_char, n, is_date in spec:
+            v = r[c]
+            if v is not None and is_date:
+                try:
+                    v = dt.datetime.strptime(v, "%Y%m%d") if len(v) == 8 and v.isdigit() else None
+                except ValueError:
+                    v = None
+                ok = ok and v is not None
+            elif v is not None:
+                v = v.rstrip(" ") if is_char else v
+                ok = ok and (n is None or len(v) <= n)
+            row.append(v)
+        if ok:
+            want.append(tuple(row))
+    got = [tuple(r[c] for c, *_ in spec) for r in feeds.typed_table_sink(spark, base).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)

@@ -131,3 +131,36 @@ def test_typed_table_sink_matches_python_typing(spark, data_dir):
             want.append(tuple(row))
     got = [tuple(r[c] for c, *_ in spec) for r in feeds.typed_table_sink(spark, base).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_feed_health_matches_python(spark, data_dir):
+    base = f"{data_dir}/odd"
+    polls = sorted(spark.read.parquet(f"{base}/status_reports.parquet").collect(), key=lambda p: (p.polled_at, p.poll_id))
+
+    def content(p):
+        if p.http_status != 200 or p.body is None:
+            return None
+        try:
+            return json.dumps(json.loads(p.body), sort_keys=True, separators=(",", ":"))
+        except ValueError:
+            return None
+
+    last, stats = {}, {}
+    for p in polls:
+        key = (p.endpoint, p.polled_at.date())
+        s = stats.setdefault(key, {"polls": 0, "failed": 0, "unreadable": 0, "distinct": set(), "changes": 0})
+        s["polls"] += 1
+        c = content(p)
+        if p.http_status != 200:
+            s["failed"] += 1
+        elif c is None:
+            s["unreadable"] += 1
+        else:
+            s["distinct"].add(c)
+            if last.get(p.endpoint) != c:
+                s["changes"] += 1
+            last[p.endpoint] = c
+    want = {k: (v["polls"], v["failed"], v["unreadable"], len(v["distinct"]), v["changes"]) for k, v in stats.items()}
+    got = {(r.endpoint, r.day): (r.polls, r.failed, r.unreadable, r.distinct_reports, r.changes)
+           for r in feeds.feed_health_of(spark.read.parquet(f"{base}/status_reports.parquet")).collect()}
+    assert got == want

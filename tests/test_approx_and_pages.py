@@ -164,3 +164,53 @@ def test_feed_health_matches_python(spark, data_dir):
     got = {(r.endpoint, r.day): (r.polls, r.failed, r.unreadable, r.distinct_reports, r.changes)
            for r in feeds.feed_health_of(spark.read.parquet(f"{base}/status_reports.parquet")).collect()}
     assert got == want
+
+
+def _norm_finish(text):
+    import datetime as dt
+    import re
+
+    s = text.strip()
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", s)
+    if not m:
+        return s
+    try:
+        local = dt.datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}")
+    except ValueError:
+        return s
+    off = m.group(4) or ""
+    minutes = 0 if off in ("", "Z") else (-1 if off[0] == "-" else 1) * (int(off[1:3]) * 60 + int(off[4:6]))
+    return (local - dt.timedelta(minutes=minutes)).strftime("%Y-%m-%dT%H:%M:%S")
+
+
+def test_status_changes_and_gate_match_python(spark, data_dir):
+    base = f"{data_dir}/sf0.1"
+    df = spark.read.parquet(f"{base}/status_reports.parquet")
+    polls = sorted(df.collect(), key=lambda p: (p.polled_at, p.poll_id))
+    last, changes, stored, gate = {}, set(), {}, {}
+    for p in polls:
+        try:
+            body = json.loads(p.body) if p.body is not None else None
+            readable = p.http_status == 200 and p.body is not None
+        except ValueError:
+            body, readable = None, False
+        if readable:
+            c = json.dumps(body, sort_keys=True, separators=(",", ":"))
+            if last.get(p.endpoint) != c:
+                changes.add(p.poll_id)
+            last[p.endpoint] = c
+        fin = body.get("finish") if readable and isinstance(body, dict) else None
+        fin = None if fin is None else (fin if isinstance(fin, str) else json.dumps(fin))
+        before = stored.get(p.endpoint)
+        if not readable or fin is None or fin == "":
+            d = "wait"
+        elif fin.strip().lower() in ("", "null", "none", "undefined", "0", "00000000"):
+            d = "load"
+        else:
+            n = _norm_finish(fin)
+            d = "load" if before is None or n > before else "wait"
+            if d == "load":
+                stored[p.endpoint] = n
+        gate[p.poll_id] = (d, before)
+    assert {r.poll_id for r in feeds.status_changes_of(df).collect()} == changes
+    assert {r.poll_id: (r.decision, r.stored_before) for r in feeds.report_gate_of(df).collect()} == gate

@@ -10,6 +10,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.sources import pages as pg
@@ -38,14 +39,14 @@ def test_offset_pages_round_trip(spark):
     assert read_pages(spark, f"file://{root}/{{table}}/{{offset}}.json", "T").count() == 3
 
 
-def test_missing_page_is_an_error_row(spark):
+def test_missing_page_fails_the_read(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.makedirs(f"{root}/T")
     with open(f"{root}/T/0.json", "w") as f:
         f.write(json.dumps({"data": {"row": [{"ID": 1}], "count": 150, "top": 99}}))
     pages = read_pages(spark, f"file://{root}/{{table}}/{{offset}}.json", "T", count=150)
-    check = pg.page_count_check(pages).collect()[0]
-    assert check.error_pages == 1 and not check.complete
+    with pytest.raises(Exception, match="could not be read"):
+        pages.collect()
 
 
 def test_ordered_pages_read_until_a_short_page(spark):

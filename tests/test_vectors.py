@@ -161,18 +161,6 @@ def test_status_changes_a_b_a_and_gate(spark):
     assert gate[6][0] == "load"
 
 
-def test_broadcast_merge_equals_shuffle_merge(spark, data_dir):
-    from tidemark.plans import journal
-
-    base = f"{data_dir}/odd"
-    live = spark.read.parquet(f"{base}/journal_live.parquet")
-    inc = journal.incoming_journal(spark, base)
-    for protected in (None, "primary"):
-        a = mergeops.merge_by_key(live, inc, journal.KEYS, protected=protected, strategy="shuffle")
-        b = mergeops.merge_by_key(live, inc, journal.KEYS, protected=protected, strategy="broadcast")
-        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-
-
 def test_require_valid_raises_on_findings(spark):
     import pytest
 

@@ -68,6 +68,11 @@ def yyyymmdd_timestamp(c: str | Column) -> Column:
     return yyyymmdd_date(c).cast("timestamp_ntz")
 
 
+def stripped(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+
+
 def normalize_timestamp(c: str | Column) -> Column:
     """A report time as UTC seconds ``yyyy-MM-ddTHH:mm:ss``.
 
@@ -75,7 +80,7 @@ def normalize_timestamp(c: str | Column) -> Column:
     (``Z``, ``+hh:mm`` or ``-hh:mm``) is applied and removed. Text that is not such a
     timestamp comes back trimmed; NULL stays NULL.
     """
-    s = F.trim(col_of(c))
+    s = stripped(c)
     day = F.regexp_extract(s, _ISO_TS, 1)
     clock = F.regexp_extract(s, _ISO_TS, 2)
     offset = F.regexp_extract(s, _ISO_TS, 4)
@@ -96,7 +101,7 @@ def normalize_timestamp(c: str | Column) -> Column:
 
 def is_finish_placeholder(c: str | Column) -> Column:
     """True for finish texts that stand for "no time": blank, null, none, undefined, 0."""
-    return F.lower(F.trim(col_of(c))).isin(FINISH_PLACEHOLDERS)
+    return F.lower(stripped(c)).isin(FINISH_PLACEHOLDERS)
 
 
 def parse_flag(c: str | Column) -> Column:

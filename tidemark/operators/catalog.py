@@ -47,8 +47,8 @@ TYPE_MAP = {
     "BLOB": "BYTEA",
 }
 
-# Storage types that never carry parameters.
-TYPES_WITHOUT_PARAMS = ["INTEGER", "SMALLINT", "BIGINT", "TIMESTAMP", "TEXT", "DOUBLE PRECISION", "BYTEA", "BOOLEAN"]
+# Storage types that keep their parameters.
+TYPES_WITH_PARAMS = ["VARCHAR", "CHAR", "NUMERIC"]
 
 # Storage types a table may be created with.
 STORAGE_WHITELIST = [
@@ -63,15 +63,13 @@ _BASE = r"^([A-Za-z0-9_]+)"
 _PARAMS = r"^[A-Za-z0-9_]+(\([^)]*\))"
 _WS_EDGE = r"^\s+|\s+$"
 
-ENTRY_FIELDS = "ordinal int, column_name string, source_type string"
-
 
 def storage_type(source_type: Column) -> Column:
     """Storage type of an upper-case source type, as the fingerprints expect.
 
     The base is the leading word; parameters are a ``(...)`` directly after it. ``INTEGER(n)``
-    and ``INT(n)`` size by ``n``; bases outside the map pass through unchanged; parameters
-    are dropped for integer, timestamp, text, double, binary and boolean targets. An empty or
+    and ``INT(n)`` size by ``n``; bases outside the map pass through unchanged; only
+    VARCHAR, CHAR and NUMERIC keep parameters. An empty or
     unreadable type is TEXT.
     """
     t = F.trim(source_type)
@@ -89,8 +87,8 @@ def storage_type(source_type: Column) -> Column:
     return (
         F.when(base == "", F.lit("TEXT"))
         .when(base.isin("INTEGER", "INT") & (params != ""), sized)
-        .when(mapped.isin(TYPES_WITHOUT_PARAMS), mapped)
-        .otherwise(F.concat(mapped, params))
+        .when(mapped.isin(TYPES_WITH_PARAMS), F.concat(mapped, params))
+        .otherwise(mapped)
     )
 
 

@@ -23,10 +23,6 @@ def key_label(keys: list[str], prefix: str = "_k_") -> Column:
     return F.concat_ws("|", *[F.concat(F.lit(f"{k}="), F.col(f"{prefix}{k}")) for k in keys])
 
 
-def with_normalised_keys(df: DataFrame, keys: list[str], prefix: str = "_k_") -> DataFrame:
-    return df.withColumns({f"{prefix}{k}": key_text(k) for k in keys})
-
-
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key groups with more than one row: ``label`` and ``rows``.
 

@@ -46,10 +46,10 @@ def _page_incoming(spark: SparkSession, base: str, table: str, keys: list[str],
                    declared: list[DeclaredColumn], live: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
     """Typed records of a table's recorded pages, one per key (the later page wins)."""
     pages = read_table(spark, base, "page_bodies").where(F.col("table_name") == table)
-    recs = pg.unnest_pages(pages).where(F.col("record").isNotNull())
+    recs = pg.delivered_records(pages).where("error is null")
     conf = write_table(pg.conform_records(recs, [c.name for c in declared]), f"{run}/conformed/{table.lower()}")
     typed = type_rows(conf, declared, keys, target_schema=live.schema)
-    ok = valid_rows(typed).withColumn("_o", F.col("page_id") * F.lit(1 << 20) + F.col("position"))
+    ok = valid_rows(typed).withColumn("_o", F.struct("page_id", "position"))
     cols = [c for c in live.columns if c not in ("_source", "_imported_at") and c in ok.columns]
     one = keyops.reduce_per_key(ok.select("_o", *cols), keys, "_o", compare=[c for c in cols if c not in keys])
     return one.select(*cols), typed
@@ -95,7 +95,7 @@ def catalog_driven_load(spark: SparkSession, base: str, load_time: str = journal
             if feed in ("legacy", "both") and t == journal.JOURNAL:
                 steps.append(("legacy", "primary", legacy.legacy_incoming(spark, base, legacy.LOAD_TIME),
                               legacy.typed_legacy(spark, base)))
-            current = live
+            current, total = live, [0, 0, 0, 0]
             for source, protected, inc, typed in steps:
                 obs = Observation(f"{t}_{source}")
                 a = F.col(mergeops.ACTION)
@@ -105,11 +105,11 @@ def catalog_driven_load(spark: SparkSession, base: str, load_time: str = journal
                 current = store.write(f"{t.lower()}_{source}", "table", merged.drop(mergeops.ACTION))
                 m = obs.get
                 bad = violation_rows(typed, k[:1] or typed.columns[:1]).count()
-                log.append((run_id, t, source, "full", "success", m["i"] + m["u"] + m["s"], m["i"], m["u"], m["s"],
-                            bad, None, now))
+                total = [x + y for x, y in zip(total, (m["i"], m["u"], m["s"], bad))]
+            log.append((run_id, t, feed, "full", "success", sum(total[:3]), *total, None, now))
             store.write("live", t.lower(), current)
         except Exception as e:
-            log.append((run_id, t, feed, "full", "error", None, None, None, None, None, str(e).splitlines()[0][:300], now))
+            log.append((run_id, t, feed, "full", "error", None, None, None, None, None, str(e), now))
     out = spark.createDataFrame(log, LOG_SCHEMA)
     out.write.mode("overwrite").parquet(f"{run}/run_log")
     return spark.read.parquet(f"{run}/run_log")

@@ -43,7 +43,7 @@ def _latest_columns(spark: SparkSession, base: str, table: str) -> list[Declared
 
 
 def conformed_records(spark: SparkSession, base: str, table: str = "CCMS") -> DataFrame:
-    recs = pg.unnest_pages(_pages(spark, base)).where((F.col("table_name") == table) & F.col("record").isNotNull())
+    recs = pg.delivered_records(_pages(spark, base).where(F.col("table_name") == table)).where("error is null")
     cols = [c.name for c in _latest_columns(spark, base, table)]
     return pg.conform_records(recs, cols)
 
@@ -53,12 +53,6 @@ def conform_columns(spark: SparkSession, base: str, table: str = "CCMS") -> Data
     return conformed_records(spark, base, table)
 
 
-def typed_records(spark: SparkSession, base: str, table: str = "CCMS") -> DataFrame:
-    declared = _latest_columns(spark, base, table)
-    conf = conformed_records(spark, base, table)
-    return type_rows(conf, declared, keys=[])
-
-
 def typed_table_sink(spark: SparkSession, base: str, table: str = "CCMS",
                      load_time: str = DEFAULT_LOAD_TIME, target: str | None = None) -> DataFrame:
     """Cost-centre pages written to a typed stored table with lineage; returns the table.
@@ -96,25 +90,29 @@ def page_request_plan(spark: SparkSession, base: str, page_size: int = 99) -> Da
 
 
 def _scan(spark: SparkSession, base: str, table: str, dialect: str, since: str | None) -> DataFrame:
-    """Records of a table's latest read in ``dialect``, typed to its definition.
+    """All records of a table's latest complete read in ``dialect``, typed to its definition.
 
-    With ``since``, only records whose delta column (from the registry) is on or after that
-    day are kept. Whether the read is complete is reported by :func:`page_count_check`.
+    ``complete`` is false where no read is complete and the latest one stands in for it;
+    ``violations`` tells which values of a record didn't fit their types (they are NULL). With
+    ``since``, only records whose delta column (from the registry) is on or after that day are
+    kept, and those whose delta value can't be read.
     """
     p = _pages(spark, base).where((F.col("table_name") == table) & (F.col("dialect") == dialect))
-    latest = p.agg(F.max("fetch_id").alias("fetch_id"))
-    p = p.join(latest, "fetch_id", "left_semi")
-    recs = pg.unnest_pages(p).where(F.col("record").isNotNull())
+    reads = pg.page_count_check(p).agg(F.max(F.struct("complete", "fetch_id")).alias("best"))
+    best = reads.select("best.*")  # one row
+    recs = pg.delivered_records(p.join(best, "fetch_id")).where("error is null")
     declared = _latest_columns(spark, base, table)
-    conf = pg.conform_records(recs, [c.name for c in declared])
-    typed = valid_rows(type_rows(conf, declared, keys=[]))
+    place = ("fetch_id", "page_id", "position")
+    typed = type_rows(pg.conform_records(recs, [c.name for c in declared], carry=place), declared, keys=[])
     if since is not None:
         reg = read_table(spark, base, "table_registry").where(F.col("table_name") == table).select("delta").collect()
         delta = reg[0].delta.lower() if reg and reg[0].delta else None
         if delta and delta in typed.columns:
             day = F.to_date(F.lit(since.replace("-", "")[:8]), "yyyyMMdd")
-            typed = typed.where(F.to_date(delta) >= day)
-    return typed
+            unreadable = F.coalesce(F.exists("_violations", lambda v: v["column_name"] == delta), F.lit(False))
+            typed = typed.where((F.to_date(delta) >= day) | unreadable)
+    return typed.join(F.broadcast(best), "fetch_id").select(
+        "page_id", "position", *[c.name for c in declared], "complete", F.col("_violations").alias("violations"))
 
 
 def paged_scan_offset(spark: SparkSession, base: str, table: str = "CCMS", since: str | None = None) -> DataFrame:

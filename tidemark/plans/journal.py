@@ -37,29 +37,15 @@ DEFAULT_LEGACY_LOAD_TIME = "2025-01-01 04:00:00"
 DEFAULT_WATERMARK = "2024-07-01T10:30:00"
 
 
-_DECLARED: dict[tuple[str, str, str], list[DeclaredColumn]] = {}
-
-
-def clear_declared_cache() -> None:
-    """Forget cached definitions, e.g. after new definitions were fetched."""
-    _DECLARED.clear()
-
-
 def declared_columns(spark: SparkSession, base: str, table: str = JOURNAL) -> list[DeclaredColumn]:
     """Storage types of the table's latest definition that has columns.
 
-    This collects one definition's column list (a schema, not data) to the driver, once per
-    session, input folder and table (see :func:`clear_declared_cache`).
+    This collects one definition's column list (a schema, not data) to the driver.
     """
-    key = (spark.sparkContext.applicationId, base, table)
-    if key in _DECLARED:
-        return _DECLARED[key]
     defs = read_table(spark, base, "table_definitions").where(F.col("table_name") == table)
     latest = catalog.latest_per_table(defs, only_with_columns=True)
     rows = catalog.map_types(latest).select("ordinal", "column_name", "target_type").collect()
-    out = [DeclaredColumn(r.column_name.lower(), r.target_type) for r in sorted(rows, key=lambda r: r.ordinal)]
-    _DECLARED[key] = out
-    return out
+    return [DeclaredColumn(r.column_name.lower(), r.target_type) for r in sorted(rows, key=lambda r: r.ordinal)]
 
 
 def typed_extract(spark: SparkSession, base: str, extract: DataFrame | None = None) -> DataFrame:
@@ -125,10 +111,14 @@ def latest_report_start(spark: SparkSession, base: str) -> str | None:
 
 def _run_load(spark: SparkSession, base: str, job: str, typed: DataFrame, raw: DataFrame,
               incoming: DataFrame, target: DataFrame, next_watermark: str | None,
-              load_time: str, run_dir: str | None = None) -> DataFrame:
-    """Write findings, the merged release and the run log; publish when findings are empty."""
-    run = run_dir or new_run_dir(spark, job)
-    store = ReleaseStore(spark, run)
+              load_time: str, store: ReleaseStore | None = None) -> DataFrame:
+    """Write findings, the merged release and the run log; publish when findings are empty.
+
+    A lasting ``store`` gets a release of its own for each load.
+    """
+    run = new_run_dir(spark, job)
+    release = "journal" if store is None else f"journal-{run.rpartition('-')[2]}"
+    store = store or ReleaseStore(spark, run)
     found = Observation("findings")
     write_table(
         violation_rows(typed, ["batch_no", "belnr", "docln"]).select(
@@ -139,11 +129,7 @@ def _run_load(spark: SparkSession, base: str, job: str, typed: DataFrame, raw: D
     grouped = Observation("duplicate_groups")
     write_table(keyops.duplicate_keys(raw, KEYS).observe(grouped, F.count(F.lit(1)).alias("n")),
                 f"{run}/duplicate_keys")
-    # The merged rows are written first; their count decides whether the merge may broadcast
-    # them instead of shuffling the stored table.
-    incoming = write_table(incoming, f"{run}/incoming")
-    strategy = mergeops.choose_strategy(incoming.count(), spark)
-    merged = mergeops.upsert(target, incoming, KEYS, strategy=strategy)
+    merged = mergeops.upsert(target, incoming, KEYS)
     obs = Observation("merge")
     a = F.col(mergeops.ACTION)
     merged = merged.observe(
@@ -152,7 +138,6 @@ def _run_load(spark: SparkSession, base: str, job: str, typed: DataFrame, raw: D
         F.count_if(a == "update").alias("updated"),
         F.count_if(a == "skip").alias("skipped"),
     )
-    release = "journal"
     out = store.write(release, "jrnl_line", merged.drop(mergeops.ACTION))
     m = obs.get
     fetched = m["inserted"] + m["updated"] + m["skipped"]
@@ -163,9 +148,9 @@ def _run_load(spark: SparkSession, base: str, job: str, typed: DataFrame, raw: D
     write_rows(
         spark,
         [(job, "jrnl_line", fetched, m["inserted"], m["updated"], m["skipped"],
-          "published" if clean else "held", load_time, strategy)],
+          "published" if clean else "held", load_time)],
         "job string, table_name string, rows_fetched long, rows_inserted long, rows_updated long, "
-        "rows_skipped long, status string, load_time string, merge_strategy string",
+        "rows_skipped long, status string, load_time string",
         f"{run}/run_log",
     )
     return out
@@ -183,16 +168,38 @@ def full_load_journal(spark: SparkSession, base: str, load_time: str = DEFAULT_L
 
 def delta_load_journal(spark: SparkSession, base: str, watermark: str | None = DEFAULT_WATERMARK,
                        load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Incremental primary load: only rows delivered for the watermark day or later take part."""
-    raw = delta_extract(spark, base, watermark)
-    typed = typed_extract(spark, base, raw)
+    """Incremental primary load: only rows delivered for the watermark day or later take part.
+
+    Rows whose date can't be read take no part either, but are written as violations.
+    """
+    return _delta_load(spark, base, "delta_load_journal", watermark, read_table(spark, base, "journal_live"), load_time)
+
+
+def continue_journal(spark: SparkSession, base: str, store: ReleaseStore,
+                     load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The next load of a lasting store: from its published release and the watermark stored with it.
+
+    A store without a published release starts from ``journal_live`` with a full load. A load with
+    findings is held back, so the next one starts from the same place.
+    """
+    published = store.current_release()
+    target = read_table(spark, base, "journal_live") if published is None else store.read(published, "jrnl_line")
+    return _delta_load(spark, base, "continue_journal", store.current_watermark(), target, load_time, store)
+
+
+def _delta_load(spark: SparkSession, base: str, job: str, watermark: str | None, target: DataFrame,
+                load_time: str, store: ReleaseStore | None = None) -> DataFrame:
+    raw = read_table(spark, base, "journal_extract")
+    part, typed = raw, typed_extract(spark, base, raw)
+    incoming = typed
     if watermark is not None:
-        cut_day = F.to_date(F.lit(delta_cut(watermark)), "yyyyMMdd")
-        typed = typed.where(F.to_date("cpudt") >= cut_day)
-    incoming = _stamp(reduce_incoming(typed), "primary", load_time)
-    live = read_table(spark, base, "journal_live")
-    return _run_load(spark, base, "delta_load_journal", typed, raw, incoming, live,
-                     latest_report_start(spark, base), load_time)
+        cut = F.to_date(F.lit(delta_cut(watermark)), "yyyyMMdd")
+        day = yyyymmdd_date("cpudt")
+        part = raw.where(day >= cut)
+        typed = typed_extract(spark, base, raw.where((day >= cut) | (F.col("cpudt").isNotNull() & day.isNull())))
+        incoming = typed.where(F.to_date("cpudt") >= cut)
+    incoming = _stamp(reduce_incoming(incoming), "primary", load_time)
+    return _run_load(spark, base, job, typed, part, incoming, target, latest_report_start(spark, base), load_time, store)
 
 
 def purge_and_reload(spark: SparkSession, base: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -205,9 +212,7 @@ def purge_and_reload(spark: SparkSession, base: str, load_time: str = DEFAULT_LO
     incoming = _stamp(reduce_incoming(typed), "primary", load_time)
     live = read_table(spark, base, "journal_live")
     empty = live.limit(0)
-    run = new_run_dir(spark, "purge_and_reload")
-    out = _run_load(spark, base, "purge_and_reload", typed, raw, incoming, empty, None, load_time, run)
-    return out
+    return _run_load(spark, base, "purge_and_reload", typed, raw, incoming, empty, None, load_time)
 
 
 def upsert(spark: SparkSession, base: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -418,16 +423,16 @@ def daily_replay(spark: SparkSession, base: str) -> DataFrame:
     Instead of one merge per day, each key's kept rows are ordered by day: a key's first day
     inserts it unless the live table holds it, every later day updates it, and each row moves
     the table's amount by its value minus the value it replaces. The window runs per key over
-    at most one row per arrival day. The releases are written as one change log sorted by day
-    within its files, with each day's watermark; the state after day d is the live table merged with the
+    at most one row per arrival day. Each day's release is a change set
+    of its own per day, with each day's watermark; the state after day d is the live table merged with the
     latest change per key up to d (see :func:`replay_state`).
     """
     changes = replay_changes(spark, base)
     live = read_table(spark, base, "journal_live")
     run = new_run_dir(spark, "daily_replay")
-    changes.sortWithinPartitions("day").write.mode("overwrite").parquet(f"{run}/changes")
+    changes.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{run}/changes")
     changes = spark.read.parquet(f"{run}/changes")
-    days = changes.select("day").distinct()
+    days = read_table(spark, base, "journal_extract").select(F.to_date("extracted_at").alias("day")).distinct()
     days.select("day", F.date_format("day", "yyyy-MM-dd'T'02:00:00").alias("watermark")) \
         .write.mode("overwrite").parquet(f"{run}/watermarks")
     stored = live.select(*KEYS, F.col("hsl").alias("_live_hsl"), F.lit(True).alias("_in_live"))
@@ -442,6 +447,9 @@ def daily_replay(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("_first") & F.col("_in_live").isNull()).alias("inserted"),
         F.sum("_delta").alias("_delta"),
     )
+    # a day whose rows all fail has a release too, without changes
+    per_day = days.join(per_day, "day", "left").na.fill(0, ["fetched", "inserted"]).withColumn(
+        "_delta", F.coalesce(F.col("_delta"), zero))
     base_counts = live.agg(F.count(F.lit(1)).alias("n"), F.sum("hsl").alias("amt")).collect()[0]
     n0 = int(base_counts["n"])
     a0 = base_counts["amt"] or 0

@@ -43,14 +43,14 @@ def copy_tables(store: ReleaseStore, source: dict[str, DataFrame], target: str,
     log = []
     for t in tables:
         if t not in source:
-            log.append((t, "skipped", None))
+            log.append((t, "skipped", None, None))
             continue
         try:
             out = store.write(target, t, source[t])
-            log.append((t, "synced" if t in have else "created", out.count()))
-        except Exception:
-            log.append((t, "failed", None))
-    return store.spark.createDataFrame(log, "table_name string, status string, rows bigint")
+            log.append((t, "synced" if t in have else "created", out.count(), None))
+        except Exception as e:
+            log.append((t, "failed", None, str(e)))
+    return store.spark.createDataFrame(log, "table_name string, status string, rows bigint, error string")
 
 
 def copy_release(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +60,7 @@ def copy_release(spark: SparkSession, base: str) -> DataFrame:
     store.write("target", "ccms", source["ccms"].limit(10))
     log = copy_tables(store, source, "target", ["jrnl_line", "ccms", "wbse", "pcms"])
     log.write.mode("overwrite").parquet(f"{store.root}/copy_log")
-    return spark.read.parquet(f"{store.root}/copy_log")
+    return spark.read.parquet(f"{store.root}/copy_log").drop("error")
 
 
 def sync_summary_of(log: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def refresh_reporting_views(spark: SparkSession, store: ReleaseStore, release: s
             spark.sql(text.strip().rstrip(";"))
             out.append((f, "ok", None))
         except Exception as e:
-            out.append((f, "failed", str(e).splitlines()[0][:500]))
+            out.append((f, "failed", str(e)))
     return spark.createDataFrame(out, "file_name string, status string, error string")
 
 

@@ -21,13 +21,14 @@ Options:
 
 Parallel offset paging is only correct while the source holds still: read after the
 provider's report says the extraction finished, and compare the rows received with the count
-(:func:`tidemark.sources.pages.page_count_check`). A failed task fetches its pages again.
+(:func:`tidemark.sources.pages.page_count_check`). A page that can't be read fails its task, which fetches its pages again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
+import time
 import urllib.error
 import urllib.request
 
@@ -39,20 +40,27 @@ SCHEMA = (
 )
 
 
-def _fetch(url: str, headers: dict, timeout: float) -> tuple[int, str | None]:
+def _fetch(url: str, headers: dict, timeout: float, tries: int = 3, wait: float = 1.0) -> tuple[int, str]:
+    """A page's status and body. A page that fails ``tries`` times fails the task, which Spark
+    runs again; a read never goes on without one of its pages."""
     req = urllib.request.Request(url, headers=headers)
-    try:
-        with urllib.request.urlopen(req, timeout=timeout) as r:
-            status = getattr(r, "status", None) or 200
-            return int(status), r.read().decode("utf-8")
-    except urllib.error.HTTPError as e:
-        return int(e.code), e.read().decode("utf-8", errors="replace") if e.fp else None
-    except urllib.error.URLError:
-        return 599, None
+    for left in reversed(range(tries)):
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as r:
+                return int(getattr(r, "status", None) or 200), r.read().decode("utf-8")
+        except (urllib.error.URLError, TimeoutError, ConnectionError) as e:
+            if not left:
+                raise RuntimeError(f"page {url} could not be read: {e}") from e
+            time.sleep(wait)
+    raise AssertionError("unreachable")
+
+
+#: Tasks of one read at most; a table with more pages gives each task more of them.
+MOST_PARTITIONS = 10_000
 
 
 class _Pages(InputPartition):
-    def __init__(self, pages: list[tuple[int, int]]):
+    def __init__(self, pages: range):
         self.pages = pages
 
 
@@ -76,34 +84,30 @@ class PagedApiReader(DataSourceReader):
 
     def _announced(self) -> int:
         status, body = _fetch(self._url(0), self.headers, self.timeout)
-        if status != 200 or body is None:
+        if status != 200:
             raise RuntimeError(f"first page of {self.table} answered {status}")
         data = json.loads(body).get("data") or {}
         return int(data.get("count") or 0)
 
     def partitions(self):
         if self.count is None and self.dialect == "ordered":
-            return [_Pages([])]
+            return [_Pages(range(0))]
         count = self.count if self.count is not None else self._announced()
-        offsets = list(range(0, max(count, 1), self.page_size))
-        pages = list(enumerate(offsets))
-        return [_Pages(pages[i:i + self.per_partition]) for i in range(0, len(pages), self.per_partition)]
+        pages = max(1, -(-count // self.page_size))
+        each = max(self.per_partition, -(-pages // MOST_PARTITIONS))
+        return [_Pages(range(first, min(first + each, pages))) for first in range(0, pages, each)]
 
     def _sequential(self):
         page_no, offset = 0, 0
         while True:
             status, body = _fetch(self._url(offset), self.headers, self.timeout)
             now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            yield (self.fetch_id, self.fetch_id * 1_000_000 + page_no, self.table, self.dialect, page_no, offset,
+            yield (self.fetch_id, (self.fetch_id << 32) + page_no, self.table, self.dialect, page_no, offset,
                    self.page_size, status, now, body)
-            rows = None
-            if status == 200 and body is not None:
-                try:
-                    parsed = json.loads(body)
-                    rows = len(parsed) if isinstance(parsed, list) else None
-                except ValueError:
-                    rows = None
-            if rows is None or rows < self.page_size:
+            rows = json.loads(body)
+            if not isinstance(rows, list):
+                raise RuntimeError(f"page {page_no} of {self.table} is not a JSON array")
+            if len(rows) < self.page_size:
                 return
             page_no, offset = page_no + 1, offset + self.page_size
 
@@ -111,10 +115,11 @@ class PagedApiReader(DataSourceReader):
         if not partition.pages and self.count is None and self.dialect == "ordered":
             yield from self._sequential()
             return
-        for page_no, offset in partition.pages:
+        for page_no in partition.pages:
+            offset = page_no * self.page_size
             status, body = _fetch(self._url(offset), self.headers, self.timeout)
             now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            yield (self.fetch_id, self.fetch_id * 1_000_000 + page_no, self.table, self.dialect, page_no, offset,
+            yield (self.fetch_id, (self.fetch_id << 32) + page_no, self.table, self.dialect, page_no, offset,
                    self.page_size, status, now, body)
 
 

@@ -2,53 +2,72 @@
 
 The provider serves a table as pages. In the ``offset`` dialect a body is
 ``{"data": {"row": [...], "count": N, "top": 99}}``, where ``row`` may be a list, a single
-object or absent; in the ``ordered`` dialect a body is a bare JSON array. Bodies are parsed
-as VARIANT, so numbers keep every digit and object keys come out sorted.
+object or absent; in the ``ordered`` dialect a body is a bare JSON array. A page body is parsed
+once, in Arrow batches, so that numbers stay the text they were delivered as.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RECORD_COLUMNS = ["page_id", "fetch_id", "table_name", "position", "record", "error"]
+from tidemark.sources.json_text import field_text, parsed, written
+
+_PAGE = "struct<records:array<string>,announced:long,error:string>"
+_PAGE_ARROW = pa.struct([("records", pa.list_(pa.string())), ("announced", pa.int64()), ("error", pa.string())])
+
+
+def read_page(status: int | None, dialect: str | None, body: str | None) -> tuple[list | None, int | None, str | None]:
+    """A page's records, the number of rows it announces, and why it can't be used."""
+    if status != 200:
+        return None, None, f"http status {status}"
+    if body is None:
+        return None, None, "empty body"
+    is_json, value = parsed(body)
+    if not is_json:
+        return None, None, "body is not JSON"
+    if dialect == "ordered":
+        return (value, None, None) if isinstance(value, list) else (None, None, "body is not a JSON array")
+    data = value.get("data") if isinstance(value, dict) else None
+    if not isinstance(data, dict):
+        return None, None, "body has no data object"
+    rows, count = data.get("row"), str(data.get("count"))
+    announced = int(count) if count.lstrip("-").isdigit() and len(count) < 19 else None
+    return ([] if rows is None else rows if isinstance(rows, list) else [rows]), announced, None
+
+
+def _read_pages(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for batch in batches:
+        rows = []
+        for status, dialect, body in zip(*(c.to_pylist() for c in batch)):
+            records, announced, error = read_page(status, dialect, body)
+            rows.append({"records": None if records is None else [written(r) for r in records],
+                         "announced": announced, "error": error})
+        yield pa.array(rows, _PAGE_ARROW)
 
 
-def _page_records(v: Column, dialect: Column) -> Column:
-    """The page's records as array<variant>; NULL when the body is an error."""
-    rows_list = F.try_variant_get(v, "$.data.row", "array<variant>")
-    row_one = F.try_variant_get(v, "$.data.row", "variant")
-    data_obj = F.try_variant_get(v, "$.data", "map<string,variant>")
-    offset = (
-        F.when(data_obj.isNull(), F.lit(None))
-        .when(rows_list.isNotNull(), rows_list)
-        .when(row_one.isNull() | F.is_variant_null(row_one), F.array().cast("array<variant>"))
-        .otherwise(F.array(row_one))
-    )
-    ordered = F.try_variant_get(v, "$", "array<variant>")
-    return F.when(dialect == "ordered", ordered).otherwise(offset)
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with ``_records`` (array of JSON texts, NULL for error pages), ``_announced`` and ``_error``."""
+    page = F.arrow_udf(_read_pages, _PAGE)("http_status", "dialect", "body")
+    return (pages.withColumn("_page", page).withColumns(
+        {"_records": F.col("_page.records"), "_announced": F.col("_page.announced"), "_error": F.col("_page.error")})
+        .drop("_page", "body"))
 
 
-def _page_error(http_status: Column, body: Column, v: Column, dialect: Column) -> Column:
-    return (
-        F.when(http_status != 200, F.concat(F.lit("http status "), http_status.cast("string")))
-        .when(body.isNull(), F.lit("empty body"))
-        .when(v.isNull(), F.lit("body is not JSON"))
-        .when(dialect == "ordered", F.lit("body is not a JSON array"))
-        .otherwise(F.lit("body has no data object"))
-    )
+def delivered_records(pages: DataFrame) -> DataFrame:
+    """One row per delivered record, with its fields as delivered, plus one row per unusable page."""
+    p = parsed_pages(pages)
+    return p.select("page_id", "fetch_id", "table_name", F.posexplode_outer("_records").alias("position", "record"),
+                    F.col("_error").alias("error"), F.col("_records").isNull().alias("_unusable")).where(
+        F.col("position").isNotNull() | F.col("_unusable")).drop("_unusable")
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``_records`` (array<variant>, NULL for error pages) and ``_error``."""
-    v = F.try_parse_json(F.col("body"))
-    p = pages.withColumn("_v", v)
-    recs = F.when(F.col("http_status") == 200, _page_records(F.col("_v"), F.col("dialect")))
-    p = p.withColumn("_records", recs)
-    return p.withColumn(
-        "_error",
-        F.when(F.col("_records").isNull(), _page_error(F.col("http_status"), F.col("body"), F.col("_v"), F.col("dialect"))),
-    )
+def _sort_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for records in batches:
+        yield pa.array([None if r is None else written(parsed(r)[1], sort=True) for r in records.to_pylist()], pa.string())
 
 
 def unnest_pages(pages: DataFrame) -> DataFrame:
@@ -57,58 +76,40 @@ def unnest_pages(pages: DataFrame) -> DataFrame:
     ``position`` is the record's 0-based place in its page (arrival order); ``record`` is the
     record as JSON with keys sorted and numbers kept digit for digit.
     """
-    p = parsed_pages(pages)
-    ok = p.where(F.col("_records").isNotNull()).select(
-        "page_id", "fetch_id", "table_name", F.posexplode("_records").alias("position", "_rec")
-    ).select(
-        "page_id", "fetch_id", "table_name", F.col("position").cast("int").alias("position"),
-        F.to_json(F.col("_rec")).alias("record"), F.lit(None).cast("string").alias("error"),
-    )
-    bad = p.where(F.col("_records").isNull()).select(
-        "page_id", "fetch_id", "table_name", F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("record"), F.col("_error").alias("error"),
-    )
-    return ok.unionByName(bad)
+    return delivered_records(pages).select("page_id", "fetch_id", "table_name", "position",
+                                           F.arrow_udf(_sort_fields, "string")("record").alias("record"), "error")
 
 
-def field_text(value: Column) -> Column:
-    """A JSON field value as text: strings as themselves, other values as JSON, null as NULL."""
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
-
-
-def conform_records(records: DataFrame, columns: list[str]) -> DataFrame:
+def conform_records(records: DataFrame, columns: list[str], carry: tuple[str, ...] = ("page_id", "position")) -> DataFrame:
     """Record fields matched to target ``columns`` ignoring case; missing fields are NULL.
 
-    Matching is per record, in one pass over the record's fields: each field overwrites the
-    columns it matches, so when two fields match one column ignoring case the later one in the
-    record's (sorted) field order wins. A record that is not an object gives all NULL.
+    Matching is per record: its field names are lower-cased once, and each column is looked up
+    once. Of two fields that match one column the one delivered later counts. A record that is
+    not an object gives all NULL. ``carry`` names the columns that go along.
     """
-    fields = F.try_variant_get(F.try_parse_json(F.col("record")), "$", "map<string,variant>")
-    start = F.struct(*[F.lit(None).cast("string").alias(c) for c in columns])
+    wanted = [c.lower() for c in columns]
 
-    def step(acc, e):
-        k = F.lower(e["key"])
-        return F.struct(*[F.when(k == F.lit(c.lower()), field_text(e["value"])).otherwise(acc[c]).alias(c)
-                          for c in columns])
+    def conform(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            rows = []
+            for text in texts.to_pylist():
+                value = parsed(text)[1]
+                fields = {k.lower(): v for k, v in value.items()} if isinstance(value, dict) else {}
+                rows.append([field_text(fields.get(c)) for c in wanted])
+            yield pa.array(rows, pa.list_(pa.string()))
 
-    r = records.withColumn("_c", F.aggregate(F.coalesce(F.map_entries(fields), F.array().cast(
-        "array<struct<key:string,value:variant>>")), start, step))
-    return r.select("page_id", "position", *[F.col(f"_c.{c}").alias(c) for c in columns])
+    matched = records.select(*carry, F.arrow_udf(conform, "array<string>")("record").alias("_values"))
+    return matched.select(*carry, *[F.col("_values")[i].alias(c) for i, c in enumerate(columns)])
 
 
 def page_count_check(pages: DataFrame) -> DataFrame:
     """Per fetch: pages, records received, announced count, error pages and completeness."""
     p = parsed_pages(pages)
-    announced = F.when(F.col("dialect") == "offset", F.try_variant_get(F.col("_v"), "$.data.count", "bigint"))
     g = p.groupBy("fetch_id").agg(
         F.first("table_name").alias("table_name"),
         F.count(F.lit(1)).alias("pages"),
         F.coalesce(F.sum(F.size("_records")), F.lit(0)).cast("bigint").alias("rows_received"),
-        F.max(announced).alias("announced"),
+        F.max("_announced").alias("announced"),
         F.count_if(F.col("_records").isNull()).alias("error_pages"),
         F.min("page_no").alias("_min"), F.max("page_no").alias("_max"),
         F.countDistinct("page_no").alias("_distinct"),
@@ -124,13 +125,20 @@ def page_count_check(pages: DataFrame) -> DataFrame:
                     complete.alias("complete"))
 
 
-def request_plan(entries: DataFrame, page_size: int = 99) -> DataFrame:
-    """Offset requests 0, top, 2*top, ... below each table's count (one request when 0)."""
-    offsets = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("count") - 1, F.lit(0)).cast("bigint"),
-                         F.lit(page_size).cast("bigint"))
-    e = entries.select("table_name", "count", F.posexplode(offsets).alias("page_no", "request_offset"))
+def request_plan(entries: DataFrame, page_size: int = 99, pages_together: int = 10_000) -> DataFrame:
+    """Offset requests 0, top, 2*top, ... below each table's count (one request when 0).
+
+    Tables are first cut into runs of ``pages_together`` pages, then into pages, so no row ever
+    holds all offsets of a large table.
+    """
+    last = F.floor(F.greatest(F.col("count") - 1, F.lit(0)) / page_size).cast("bigint")
+    runs = entries.select("table_name", "count", last.alias("_last"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(pages_together).cast("bigint"))).alias("_first"))
+    until = F.least(F.col("_last"), F.col("_first") + F.lit(pages_together - 1))
+    e = runs.select("table_name", "count", F.explode(F.sequence("_first", until)).alias("page_no"))
+    offset = (F.col("page_no") * page_size).cast("bigint")
     return e.select(
-        "table_name", F.col("page_no").cast("int").alias("page_no"), "request_offset",
+        "table_name", F.col("page_no").cast("int").alias("page_no"), offset.alias("request_offset"),
         F.lit(page_size).cast("int").alias("page_size"),
-        F.greatest(F.least(F.lit(page_size).cast("bigint"), F.col("count") - F.col("request_offset")), F.lit(0)).cast("bigint").alias("expected_rows"),
+        F.greatest(F.least(F.lit(page_size).cast("bigint"), F.col("count") - offset), F.lit(0)).cast("bigint").alias("expected_rows"),
     )

@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.lineage import public_projection
+from tidemark.sources.tables import read_if_written
 
-_CATALOG_SCHEMA = "release string, table_name string, written_at timestamp_ntz"
+_CATALOG_SCHEMA = ("release string, table_name string, written_at timestamp_ntz, rows long, "
+                   "digest decimal(38,0)")
 _WATERMARK_SCHEMA = "release string, watermark string, written_at timestamp_ntz"
 _PUBLICATION_SCHEMA = "seq long, release string, table_name string, published_at timestamp_ntz"
 
@@ -40,19 +43,22 @@ class ReleaseStore:
         return f"{self.root}/releases/{release}/{table}"
 
     def _control(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        written = read_if_written(self.spark, f"{self.root}/{name}", schema)
+        return self.spark.createDataFrame([], schema) if written is None else written
 
     def _append(self, name: str, rows: list[tuple], schema: str) -> None:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
 
     def write(self, release: str, table: str, df: DataFrame) -> DataFrame:
-        """Write (or replace) one table of a release and return it as read back."""
-        p = self.path(release, table)
-        df.write.mode("overwrite").parquet(p)
-        self._append("_catalog", [(release, table, _now())], _CATALOG_SCHEMA)
+        """Write (or replace) one table of a release and return it as read back.
+
+        The number and digest of the rows are observed on their way to the files, so a later
+        reader can tell whether it sees what was written.
+        """
+        p, seen = self.path(release, table), Observation(f"written {release} {table}")
+        df.observe(seen, *_digest(public_projection(df))).write.mode("overwrite").parquet(p)
+        got = seen.get
+        self._append("_catalog", [(release, table, _now(), got["rows"], got["digest"] or Decimal(0))], _CATALOG_SCHEMA)
         return self.spark.read.parquet(p)
 
     def read(self, release: str, table: str) -> DataFrame:
@@ -63,6 +69,12 @@ class ReleaseStore:
         rows = self._control("_catalog", _CATALOG_SCHEMA).where(F.col("release") == release).select("table_name").distinct().collect()
         return sorted(r.table_name for r in rows)
 
+    def as_written(self, release: str) -> dict[str, tuple[int, int]]:
+        """Rows and digest of each table of ``release`` as last written."""
+        rows = (self._control("_catalog", _CATALOG_SCHEMA).where(F.col("release") == release).groupBy("table_name")
+                .agg(F.max_by(F.struct("rows", "digest"), "written_at").alias("last")).collect())
+        return {r.table_name: (int(r.last.rows), int(r.last.digest)) for r in rows}
+
     def set_watermark(self, release: str, watermark: str | None) -> None:
         """Store the watermark the next load of this release starts from (None: next load is full)."""
         self._append("_watermarks", [(release, watermark, _now())], _WATERMARK_SCHEMA)
@@ -85,9 +97,22 @@ class ReleaseStore:
         rows = self.publications().groupBy("seq").agg(F.first("release").alias("release")).orderBy("seq").collect()
         return [r.release for r in rows]
 
-    def current_watermark(self) -> str | None:
+    def current_release(self) -> str | None:
+        """The release that is published now, whichever session published it."""
         pubs = self.published_releases()
-        return self.watermark(pubs[-1]) if pubs else None
+        return pubs[-1] if pubs else None
+
+    def current_watermark(self) -> str | None:
+        """The watermark stored with the published release."""
+        current = self.current_release()
+        return None if current is None else self.watermark(current)
+
+    def open_views(self) -> str | None:
+        """Point this session's public views at the published release; returns its name."""
+        current = self.current_release()
+        for t in self.tables(current) if current else []:
+            public_projection(self.read(current, t)).createOrReplaceTempView(self.view_name(t))
+        return current
 
     def view_name(self, table: str) -> str:
         return f"public_{table}"
@@ -107,31 +132,28 @@ class ReleaseStore:
         if audit is not None:
             for t, df in frames.items():
                 audit(release, t, df)
+        out, written = [], self.as_written(release)
+        for t, df in frames.items():
+            public_projection(df).createOrReplaceTempView(self.view_name(t))
+            shown = self.spark.table(self.view_name(t))
+            got = shown.agg(*_digest(shown)).first()
+            out.append((t, release, got["rows"], len(shown.columns), (got["rows"], int(got["digest"] or 0)) == written[t]))
+        # recorded last: a publication that breaks off leaves the history as it was
         seq = self.publications().agg(F.max("seq")).collect()[0][0] or 0
         now = _now()
         self._append("_publications", [(seq + 1, release, t, now) for t in tables], _PUBLICATION_SCHEMA)
-        out = []
-        for t, df in frames.items():
-            view = public_projection(df)
-            view.createOrReplaceTempView(self.view_name(t))
-            shown = self.spark.table(self.view_name(t))
-            a, b = _checksums(shown, public_projection(self.read(release, t)))
-            out.append((t, release, a[0], len(shown.columns), a == b))
         return self.spark.createDataFrame(out, schema)
 
     def rollback(self) -> DataFrame:
-        """Publish the release published before the current one; fails when there is none."""
+        """Publish the last release published before the current one; fails when there is none."""
         pubs = self.published_releases()
-        if len(pubs) < 2:
+        earlier = [r for r in pubs if r != pubs[-1]]
+        if not earlier:
             raise RuntimeError("no previous release to roll back to")
-        return self.publish(pubs[-2])
+        return self.publish(earlier[-1])
 
 
-def _checksums(a: DataFrame, b: DataFrame) -> tuple[tuple[int, int], tuple[int, int]]:
-    """(rows, order-independent sum of row hashes) of two frames with the same columns, in one job."""
-    cols = a.columns
-    u = a.select(F.lit(0).alias("_side"), F.xxhash64(*cols).alias("_h")).unionByName(
-        b.select(*cols).select(F.lit(1).alias("_side"), F.xxhash64(*cols).alias("_h")))
-    got = {r[0]: (int(r[1]), int(r[2] or 0)) for r in
-           u.groupBy("_side").agg(F.count(F.lit(1)), F.sum(F.col("_h").cast("decimal(38,0)"))).collect()}
-    return got.get(0, (0, 0)), got.get(1, (0, 0))
+def _digest(df: DataFrame) -> tuple[Column, Column]:
+    """The number of rows and an order-independent sum of their hashes."""
+    return (F.count(F.lit(1)).alias("rows"),
+            F.sum(F.xxhash64(*df.columns).cast("decimal(28,0)")).cast("decimal(38,0)").alias("digest"))

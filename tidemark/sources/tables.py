@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+LIBRARY_ROOT = str(Path(__file__).parents[2])
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under the folder ``base``."""
+    """The Parquet table ``name`` under the folder ``base``.
+
+    The Python of the session's tasks is told where this library lies, unless it was told before.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", LIBRARY_ROOT)
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was ever written there.
+
+    Only a missing path counts as nothing written; any other failure to read is raised.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table as read back.
 

@@ -20,7 +20,7 @@ from tidemark.operators.typing import type_rows, valid_rows, violation_rows
 from tidemark.plans import feeds, runlog
 from tidemark.plans.journal import BUSINESS, DEFAULT_LOAD_TIME, KEYS, declared_columns
 from tidemark.session import new_run_dir
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_if_written, read_table
 from tidemark.streaming.versioned import VersionedTable, land_deliveries, read_deliveries, run_until_done
 
 
@@ -95,9 +95,8 @@ def changed_rows(live: DataFrame, touched: DataFrame, load_time: str) -> DataFra
 
 def stream_release(spark: SparkSession, live: DataFrame, changes: str, upto: int | None = None) -> DataFrame:
     """The live table with the latest change set row of every changed key (up to ``upto``)."""
-    try:
-        ch = spark.read.parquet(changes)
-    except Exception:
+    ch = read_if_written(spark, changes)
+    if ch is None:
         return live
     if upto is not None:
         ch = ch.where(F.col("micro_batch") <= upto)
@@ -130,9 +129,8 @@ def duplicate_monitor_stream(spark: SparkSession, base: str, files_per_trigger:
         changed.write.mode("overwrite").parquet(f"{root}/pair_counts/micro_batch={batch_id}")
 
     run_until_done(counts, f"{root}/checkpoint", step, output_mode="update")
-    try:
-        pairs = spark.read.parquet(f"{root}/pair_counts")
-    except Exception:
+    pairs = read_if_written(spark, f"{root}/pair_counts")
+    if pairs is None:
         return spark.createDataFrame([], "label string, rows bigint, first_batch bigint, last_batch bigint, same_batch boolean")
     latest = pairs.groupBy(*norm, "batch_no").agg(F.max_by("n", "micro_batch").alias("n"))
     return summarise_duplicates(latest)

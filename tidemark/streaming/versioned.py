@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.tables import read_if_written
+
 
 class VersionedTable:
     """Versions of one table under ``root``: ``root/v=<batch_id>`` plus a commit list."""
@@ -27,10 +29,8 @@ class VersionedTable:
         return f"{self.root}/v={batch_id}"
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("batch_id long").parquet(f"{self.root}/_commits")
-        except Exception:
-            return self.spark.createDataFrame([], "batch_id long")
+        written = read_if_written(self.spark, f"{self.root}/_commits", "batch_id long")
+        return self.spark.createDataFrame([], "batch_id long") if written is None else written
 
     def latest_id(self, before: int | None = None) -> int | None:
         c = self._commits()

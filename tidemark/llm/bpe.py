@@ -26,7 +26,7 @@ from tidemark.llm.texts import blocks_of_texts, broadcast_file
 from tidemark.llm.vocabulary import Vocabulary
 
 #: Words whose ids a worker remembers; beyond that it forgets all of them and starts again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 def walk_trie(vocabulary: Vocabulary, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:

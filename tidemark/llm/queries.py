@@ -6,8 +6,6 @@ document, page or query.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +27,13 @@ TOKEN_LIMIT = 512
 REPEATED_BYTES = 200
 
 
+#: Rows that go to a task's Python at a time. Texts are long, so this keeps a task's memory small.
+BATCH_ROWS = 1_000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table, for tasks whose Python finds this library where the session did."""
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+    """An input table, in a session that hands texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return read_table(spark, folder, name)
 
 

@@ -22,7 +22,7 @@ from tidemark.llm.texts import blocks_of_texts, broadcast_file
 from tidemark.llm.vocabulary import Vocabulary
 
 #: Words whose prefix counts a worker remembers; beyond that it starts again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 class PrefixCounter:

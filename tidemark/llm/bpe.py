@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import blocks_of_texts, broadcast_file
+from tidemark.llm.texts import WORD_BLOCK_BYTES, blocks_of_texts, broadcast_file
 from tidemark.llm.vocabulary import Vocabulary
 
 #: Words whose ids a worker remembers; beyond that it forgets all of them and starts again.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
 
 
 def walk_trie(vocabulary: Vocabulary, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
@@ -114,7 +114,7 @@ def coded_digests(spark: SparkSession, text: Column | str, tokenizer_path: str)
         encoder = TrieEncoder(source.value)
         for texts in batches:
             rows = []
-            for block in blocks_of_texts(texts):
+            for block in blocks_of_texts(texts, WORD_BLOCK_BYTES):
                 for ids in encoder.encode(block):
                     decoded = encoder.decode(ids)
                     rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
@@ -134,7 +134,7 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> C
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TrieEncoder(source.value)
         for texts in batches:
-            rows = [ids.tolist() for block in blocks_of_texts(texts) for ids in encoder.encode(block)]
+            rows = [ids.tolist() for block in blocks_of_texts(texts, WORD_BLOCK_BYTES) for ids in encoder.encode(block)]
             yield pa.array(rows, pa.list_(pa.int32()))
 
     return F.arrow_udf(encode, "array<int>")(text)

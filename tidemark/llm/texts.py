@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 #: Bytes of text that an operator works on at a time inside a task.
 BLOCK_BYTES = 4_000_000
+#: The same for operators that hold every word as an object of its own.
+WORD_BLOCK_BYTES = 500_000
 
 
 def blocks_of_texts(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[list[str | None]]:

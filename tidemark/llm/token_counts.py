@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import blocks_of_texts, broadcast_file
+from tidemark.llm.texts import WORD_BLOCK_BYTES, blocks_of_texts, broadcast_file
 from tidemark.llm.vocabulary import Vocabulary
 
 #: Words whose prefix counts a worker remembers; beyond that it starts again.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
 
 
 class PrefixCounter:
@@ -138,7 +138,7 @@ def token_budget(spark: SparkSession, text: Column | str, tokenizer_path: str, l
         counter = PrefixCounter(source.value)
         for texts in batches:
             totals, cuts = [], []
-            for block in blocks_of_texts(texts):
+            for block in blocks_of_texts(texts, WORD_BLOCK_BYTES):
                 for total, words in counter.totals_of(block):
                     totals.append(total)
                     cuts.append(counter.longest_within(words, limit) if total > limit else None)

@@ -63,6 +63,8 @@ def word_pattern(kind: str, last: int) -> re.Pattern:
 
 #: Tokens are looked up by their last bytes, which say what lengths to try.
 ENDING = 4
+#: Pairs of tokens whose stability is remembered; beyond that it is found anew.
+REMEMBERED_PAIRS = 200_000
 SHORT = (3, 2, 1)
 
 
@@ -143,6 +145,8 @@ class Vocabulary:
                     rank = self.ranks.get((a, b), NEVER)
                     if rank < a_until and rank <= b_until and rank != NEVER:
                         known = False
+            if len(self._stable) >= REMEMBERED_PAIRS:
+                self._stable.clear()
             self._stable[left, right] = known
         return known
 

@@ -107,7 +107,7 @@ def test_scans_take_the_latest_complete_read_and_keep_marked_records(spark, data
     rows = [page(1, 0, [good, bad], 2), page(2, 0, [good], 5)]
     frame = spark.createDataFrame([{f.name: r.get(f.name) for f in pages.schema} for r in rows], pages.schema)
     found = feeds.paged_scan_offset(spark, tables("page_bodies", frame)).orderBy("position").collect()
-    assert [(r.page_id, r.complete, [v["column_name"] for v in r.violations or []]) for r in found] == [(10, True, []), (10, True, ["datbi"])]
+    assert [(r.page_id, r.complete, [v["column_name"] for v in r.violations]) for r in found] == [(10, True, []), (10, True, ["datbi"])]
     found = feeds.paged_scan_offset(spark, tables("page_bodies", frame.where("fetch_id = 2"))).collect()
     assert [(r.page_id, r.complete) for r in found] == [(20, False)]
 

@@ -112,7 +112,7 @@ def _scan(spark: SparkSession, base: str, table: str, dialect: str, since: str |
             unreadable = F.coalesce(F.exists("_violations", lambda v: v["column_name"] == delta), F.lit(False))
             typed = typed.where((F.to_date(delta) >= day) | unreadable)
     return typed.join(F.broadcast(best), "fetch_id").select(
-        "page_id", "position", *[c.name for c in declared], "complete", F.col("_violations").alias("violations"))
+        "page_id", "position", *[c.name for c in declared], "complete", F.array_compact("_violations").alias("violations"))
 
 
 def paged_scan_offset(spark: SparkSession, base: str, table: str = "CCMS", since: str | None = None) -> DataFrame:

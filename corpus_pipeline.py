@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import token_ids
-from tidemark.llm.decontaminate import find_benchmark_hits, without_spans
+from tidemark.llm.decontaminate import find_benchmark_hits
 from tidemark.llm.queries import table
-from tidemark.llm.secret_scan import redacted, secrets_in
+from tidemark.llm.secret_scan import redacted
 from tidemark.llm.simhash import one_per_group
 from tidemark.llm.texts import tokenizer_file
 from tidemark.llm.toxicity import fit_toxicity, toxicity
@@ -31,24 +31,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return one_per_group(docs, shingle=3, radius=2)
 
 
-def _with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
-    """``docs`` with a new text, and its length, where it changed."""
-    new = docs.withColumn("_new", F.when(changed, text).otherwise(F.col("text")))
-    length = F.when(changed, F.length("_new").cast("long")).otherwise(F.col("n_chars"))
-    return new.withColumns({"text": F.col("_new"), "n_chars": length})
+def _with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with a new text, and its length where it changed."""
+    length = F.when(F.col("_new").eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length("_new").cast("long"))
+    return docs.withColumn("_new", text).withColumns({"n_chars": length, "text": F.col("_new")})
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that they share with the benchmark."""
     found = find_benchmark_hits(docs, table(spark, sf_dir, "benchmark"), hits="_hits")
-    spans = F.col("_hits.spans")
-    return _with_text(found, without_spans("text", spans), F.size(spans) > 0).select(*docs.columns)
+    return _with_text(found, F.coalesce("_hits.left", "text")).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their secrets, plain or encoded, replaced by the kind of secret."""
-    found = docs.withColumn("_spans", secrets_in("text")["spans"])
-    return _with_text(found, redacted("text", F.col("_spans")), F.size("_spans") > 0).select(*docs.columns)
+    return _with_text(docs, redacted("text")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -134,7 +135,9 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> C
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TrieEncoder(source.value)
         for texts in batches:
-            rows = [ids.tolist() for block in blocks_of_texts(texts, WORD_BLOCK_BYTES) for ids in encoder.encode(block)]
-            yield pa.array(rows, pa.list_(pa.int32()))
+            rows = [np.frombuffer(ids, np.int32) for block in blocks_of_texts(texts, WORD_BLOCK_BYTES)
+                    for ids in encoder.encode(block)]
+            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 
     return F.arrow_udf(encode, "array<int>")(text)

@@ -200,10 +200,10 @@ def hits_in(texts: list[str | None], phrases: Phrases) -> list[tuple[int, list[t
     return [(n, merged(s), sorted(i)) for n, s, i in zip(lengths, spans, items)]
 
 
-HITS = "struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>>"
+HITS = "struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>,left:string>"
 _HITS_ARROW = pa.struct([("n_words", pa.int64()),
                          ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                         ("items", pa.list_(pa.string()))])
+                         ("items", pa.list_(pa.string())), ("left", pa.string())])
 
 
 def _search(part: Broadcast, text: Column, earlier: Column) -> Column:
@@ -213,12 +213,13 @@ def _search(part: Broadcast, text: Column, earlier: Column) -> Column:
         for texts, before in batches:
             hits = [h for block in blocks_of_texts(texts) for h in hits_in(block, part.value)]
             rows = []
-            for (n, spans, items), old in zip(hits, before):
+            for text, (n, spans, items), old in zip(texts, hits, before):
                 if old.is_valid:
                     old = old.as_py()
                     spans = merged(spans + [(s["start"], s["end"]) for s in old["spans"]])
                     items = sorted({*items, *old["items"]})
-                rows.append({"n_words": n, "spans": [{"start": a, "end": b} for a, b in spans], "items": items})
+                rows.append({"n_words": n, "spans": [{"start": a, "end": b} for a, b in spans], "items": items,
+                             "left": without_spans(text.as_py(), spans) if spans else None})
             yield pa.array(rows, _HITS_ARROW)
 
     return F.arrow_udf(search, HITS)(text, earlier)
@@ -240,7 +241,8 @@ def _parts(benchmark: DataFrame, item: str, text: str, window: int) -> Iterator[
 def find_benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id",
                         item_text: str = "text", window: int = 10, hits: str = "benchmark_hits") -> DataFrame:
     """``docs`` with a struct column ``hits``: the number of words, the spans of words (end
-    exclusive) that lie inside a phrase of ``window`` benchmark words, and the items concerned.
+    exclusive) that lie inside a phrase of ``window`` benchmark words, the items concerned, and what
+    is left of the text without those spans (null where there are none).
 
     An item of fewer words is one phrase.
     """
@@ -254,24 +256,13 @@ def find_benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, text: str = "t
     return docs
 
 
-def without_spans(text: Column | str, spans: Column | str) -> Column:
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the given spans of words; what follows a removed span starts a new line."""
-
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
-            yield pa.array([_cut(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], pa.string())
-
-    return F.arrow_udf(cut, "string")(text, spans)
-
-
-def _cut(text: str | None, spans: list[dict[str, int]] | None) -> str | None:
-    if not text or not spans:
-        return text
     raw = text.encode("utf-8", "surrogatepass")
     inside = np.frombuffer(raw.translate(_WORD_BYTES), np.uint8) != 32
     starts, ends = np.flatnonzero(np.diff(np.concatenate(([0], inside, [0])))).reshape(-1, 2).T
     out, at = [], 0
-    for span in spans:
-        out.append(raw[at:starts[span["start"]]])
-        at = ends[span["end"] - 1]
+    for first, end in spans:
+        out.append(raw[at:starts[first]])
+        at = ends[end - 1]
     return b"\n".join([*out, raw[at:]]).decode("utf-8", "surrogatepass")

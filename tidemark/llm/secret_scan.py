@@ -194,22 +194,24 @@ def secrets_in(text: Column | str) -> Column:
     return F.arrow_udf(search, SECRETS)(text)
 
 
-def redacted(text: Column | str, spans: Column | str) -> Column:
-    """The text with each secret replaced by ``[kind]``; overlapping ones by the first one's kind."""
+def redacted(text: Column | str) -> Column:
+    """The text with each secret, plain or encoded, replaced by ``[kind]``; of overlapping ones the
+    first one's kind."""
 
-    def redact(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
-            yield pa.array([_redact(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], pa.string())
+    def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([_redact(t.as_py()) for t in texts], pa.string())
 
-    return F.arrow_udf(redact, "string")(text, spans)
+    return F.arrow_udf(redact, "string")(text)
 
 
-def _redact(text: str | None, spans: list[dict] | None) -> str | None:
-    if not text or not spans:
+def _redact(text: str | None) -> str | None:
+    spans = find_secrets(text)[1]
+    if not spans:
         return text
     out, at = [], 0
-    for span in spans:
-        if span["start"] >= at:
-            out += [text[at:span["start"]], f"[{span['kind']}]"]
-        at = max(at, span["end"])
+    for start, end, kind in spans:
+        if start >= at:
+            out += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
     return "".join([*out, text[at:]])

@@ -48,8 +48,8 @@ def buckets_of(text: str | None) -> np.ndarray:
 class ToxicityModel:
     toxic: np.ndarray  # log-probability of each bucket's words in toxic texts
     ordinary: np.ndarray
-    slope: float = 1.0
-    middle: float = 0.0
+    slope: float = 150.0  # of the score's curve; used as they are where too few labels can set them
+    middle: float = 0.03  # the comparison at which a text is as likely toxic as not
 
     def compare(self, text: str | None) -> float:
         """The toxic model's log-likelihood per word less the ordinary model's."""
@@ -126,7 +126,7 @@ def _scaled(model: ToxicityModel, compared: pa.Table) -> ToxicityModel:
         gradient = np.array([((y - p) * z).sum() - 1e-2 * a, (y - p).sum()])
         curve = np.array([[(w * z * z).sum() + 1e-2, (w * z).sum()], [(w * z).sum(), w.sum() + 1e-9]])
         a, b = np.array([a, b]) + np.clip(np.linalg.solve(curve, gradient), -2, 2)
-    if a > 0:
+    if a > 0 > b:  # a text without telling words must not count as toxic
         model.slope, model.middle = float(a / unit), float(-b * unit / a)
     return model
 

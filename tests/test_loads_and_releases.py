@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_finish_placeholder, normalize_timestamp
 from tidemark.operators.catalog import storage_type
-from tidemark.plans import feeds, journal, ledger, releases
+from tidemark.plans import catalog_load, feeds, journal, ledger, releases
 from tidemark.session import new_run_dir
 from tidemark.sources import paged_api
 from tidemark.sources.json_text import parsed, written
@@ -125,6 +125,13 @@ def test_numbers_stay_the_text_they_were():
     assert parsed("{oops") == (False, None) and parsed(None) == (False, None)
 
 
+def test_catalog_load_logs_one_row_per_table(spark, data_dir):
+    log = catalog_load.catalog_driven_load(spark, f"{data_dir}/sf0.001").collect()
+    assert len({r.table_name for r in log}) == len(log)
+    assert [r.error_message for r in log if r.status == "error"] == []
+    assert "success" in {r.status for r in log}
+
+
 def test_white_space_and_parameters(spark):
     row = spark.createDataFrame([("\t soon\n", "\n null\t", "RAW(16)", "DECIMAL(10,2)")], "a string, b string, c string, d string")
     got = row.select(normalize_timestamp("a"), is_finish_placeholder("b"), storage_type(F.col("c")), storage_type(F.col("d"))).first()

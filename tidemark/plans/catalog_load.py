@@ -49,7 +49,9 @@ def _page_incoming(spark: SparkSession, base: str, table: str, keys: list[str],
     recs = pg.delivered_records(pages).where("error is null")
     conf = write_table(pg.conform_records(recs, [c.name for c in declared]), f"{run}/conformed/{table.lower()}")
     typed = type_rows(conf, declared, keys, target_schema=live.schema)
-    ok = valid_rows(typed).withColumn("_o", F.struct("page_id", "position"))
+    # page and place as one number: a place has ten digits at most
+    order = F.col("page_id").cast("decimal(19,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("position")
+    ok = valid_rows(typed).withColumn("_o", order)
     cols = [c for c in live.columns if c not in ("_source", "_imported_at") and c in ok.columns]
     one = keyops.reduce_per_key(ok.select("_o", *cols), keys, "_o", compare=[c for c in cols if c not in keys])
     return one.select(*cols), typed

@@ -12,6 +12,7 @@ built per block of bounded size and the ids of known words are remembered.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import unicodedata
@@ -103,6 +104,12 @@ class TrieEncoder:
         return b"".join(map(raw.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> TrieEncoder:
+    """The encoder of this process: the next task in the same worker takes it over, with the words it knows."""
+    return TrieEncoder(tokenizer_json)
+
+
 CODED = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -112,7 +119,7 @@ def coded_digests(spark: SparkSession, text: Column | str, tokenizer_path: str)
     source = broadcast_file(tokenizer_path, spark)
 
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TrieEncoder(source.value)
+        encoder = worker_encoder(source.value)
         for texts in batches:
             rows = []
             for block in blocks_of_texts(texts, WORD_BLOCK_BYTES):
@@ -133,7 +140,7 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> C
     source = broadcast_file(tokenizer_path, spark)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TrieEncoder(source.value)
+        encoder = worker_encoder(source.value)
         for texts in batches:
             rows = [np.frombuffer(ids, np.int32) for block in blocks_of_texts(texts, WORD_BLOCK_BYTES)
                     for ids in encoder.encode(block)]

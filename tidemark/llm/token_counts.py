@@ -10,6 +10,7 @@ inside a text is one token; texts of any length are counted whole.
 
 from __future__ import annotations
 
+import functools
 from array import array
 from collections.abc import Iterator
 from itertools import accumulate
@@ -126,6 +127,12 @@ class PrefixCounter:
         return sum(map(len, words[:first])) + max(i for i, c in enumerate(counts) if before[first] + c <= limit)
 
 
+@functools.lru_cache(maxsize=1)
+def worker_counter(tokenizer_json: str) -> PrefixCounter:
+    """The counter of this process: the next task in the same worker takes it over, with the words it knows."""
+    return PrefixCounter(tokenizer_json)
+
+
 COUNTED = "n_tokens long, cut_at long"
 
 
@@ -135,7 +142,7 @@ def token_budget(spark: SparkSession, text: Column | str, tokenizer_path: str, l
     source = broadcast_file(tokenizer_path, spark)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(source.value)
+        counter = worker_counter(source.value)
         for texts in batches:
             totals, cuts = [], []
             for block in blocks_of_texts(texts, WORD_BLOCK_BYTES):
@@ -153,7 +160,7 @@ def prefix_token_counts(spark: SparkSession, text: Column | str, tokenizer_path:
     source = broadcast_file(tokenizer_path, spark)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(source.value)
+        counter = worker_counter(source.value)
         for texts in batches:
             yield pa.array([counter.prefix_counts(t.as_py() or "").tolist() for t in texts], pa.list_(pa.int32()))
 

@@ -117,23 +117,24 @@ class Vocabulary:
             self.parts.setdefault(whole, (rank, a, b))
         assert cut == 0 or self.final
         self._stable: dict[tuple[int, int], bool] = {}
+        self._edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
 
     def words(self, text: str) -> list[str]:
         """The words that are encoded each for itself."""
         last = 0x7F if text.isascii() else sys.maxunicode if BEYOND_16_BITS.search(text) else 0xFFFF
         return word_pattern(self.kind, last).findall(text)
 
-    @functools.cache
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The parts that ``token`` had at its start (side 1) or end (side 2) while it was built,
         each with the rank of the merge that absorbed it."""
-        out, absorbed = [], NEVER
-        while True:
-            out.append((token, absorbed))
-            if token not in self.parts:
-                return out
-            absorbed, *halves = self.parts[token]
-            token = halves[side - 1]
+        known = self._edges.get((token, side))
+        if known is None:
+            known = self._edges[token, side] = [(token, NEVER)]
+            while token in self.parts:
+                absorbed, *halves = self.parts[token]
+                token = halves[side - 1]
+                known.append((token, absorbed))
+        return known
 
     def stable(self, left: int, right: int) -> bool:
         """Whether the two tokens stay apart when their joined text is encoded."""

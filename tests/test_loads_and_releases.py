@@ -17,7 +17,7 @@ from tidemark.session import new_run_dir
 from tidemark.sources import paged_api
 from tidemark.sources.json_text import parsed, written
 from tidemark.sources.releases import ReleaseStore
-from tidemark.streaming.versioned import VersionedTable
+from tidemark.sources.tables import read_if_written, write_table
 
 
 @pytest.fixture
@@ -87,13 +87,13 @@ def test_rollback_needs_another_release_and_views_are_verified(spark):
 
 
 def test_damaged_state_is_an_error_and_not_an_empty_table(spark, tmp_path):
-    state = VersionedTable(spark, str(tmp_path / "state"))
-    assert state.latest_id() is None
-    state.write(1, spark.range(1))
-    for part in (tmp_path / "state" / "_commits").glob("part-*"):
+    state = str(tmp_path / "log")
+    assert read_if_written(spark, state, "id long") is None
+    write_table(spark.range(1), f"{state}/micro_batch=0")
+    for part in (tmp_path / "log" / "micro_batch=0").glob("part-*"):
         part.write_bytes(b"not a table")
     with pytest.raises(Exception, match="(?i)parquet|footer|magic"):
-        state.latest_id()
+        read_if_written(spark, state, "id long").collect()
 
 
 def test_scans_take_the_latest_complete_read_and_keep_marked_records(spark, data_dir, tables):

@@ -1,13 +1,15 @@
 """Stream jobs over delivery batches, status polls and the run log.
 
 Each job lands its input table as delivery files (or takes an existing landing folder),
-reads it as a file stream and processes it micro-batch by micro-batch with versioned state
-(see :mod:`tidemark.streaming.versioned`). The final result equals the batch computation on
+reads it as a file stream and writes, per micro-batch, only what that changed (see
+:mod:`tidemark.streaming.deliveries`). The final result equals the batch computation on
 the same input, whatever the micro-batch sizes, arrival order or restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +22,8 @@ from tidemark.operators.typing import type_rows, valid_rows, violation_rows
 from tidemark.plans import feeds, runlog
 from tidemark.plans.journal import BUSINESS, DEFAULT_LOAD_TIME, KEYS, declared_columns
 from tidemark.session import new_run_dir
-from tidemark.sources.tables import read_if_written, read_table
-from tidemark.streaming.versioned import VersionedTable, land_deliveries, read_deliveries, run_until_done
+from tidemark.sources.tables import read_if_written, read_table, write_table
+from tidemark.streaming.deliveries import land_deliveries, read_deliveries, run_until_done
 
 
 def _land(spark: SparkSession, base: str, table: str, by_expr, name: str, root: str) -> tuple[str, T.StructType]:
@@ -70,6 +72,8 @@ def delta_load_stream(spark: SparkSession, base: str, load_time: str = DEFAULT_L
     )
 
     def step(touched: DataFrame, batch_id: int) -> None:
+        # stored, since the merge reads it several times and each time would update the state anew
+        touched = write_table(touched, f"{root}/touched/micro_batch={batch_id}")
         changed_rows(live, touched, load_time).write.mode("overwrite").parquet(
             f"{root}/changes/micro_batch={batch_id}")
 
@@ -147,61 +151,78 @@ def summarise_duplicates(counts: DataFrame) -> DataFrame:
     return g.where(F.col("rows") > 1).select(key_label(KEYS).alias("label"), "rows", "first_batch", "last_batch", "same_batch")
 
 
-def _log_stream(spark: SparkSession, base: str, table: str, by_expr, key: str, compute,
-                out_schema: str, files_per_trigger: int, root: str, landing: str | None) -> DataFrame:
-    """Stream ``table``; state is the log of rows seen (once per ``key``); output recomputed."""
+def _keep_log(spark: SparkSession, base: str, table: str, month_of: str, key: str, files_per_trigger: int, root: str,
+              landing: str | None, then: Callable[[DataFrame, DataFrame, int], None] | None = None) -> DataFrame:
+    """Stream ``table`` into a log to which each micro-batch adds its own rows; the log, each ``key`` once.
+
+    A micro-batch's rows lie in a part named after its id, so a replay overwrites its own part.
+    ``then`` gets the part, the log up to it, and the id.
+    """
     if landing is None:
-        landing, schema = _land(spark, base, table, by_expr, "_delivery", root)
+        landing, schema = _land(spark, base, table, F.date_format(month_of, "yyyy-MM"), "_delivery", root)
     else:
         schema = spark.read.parquet(landing).schema
-    log = VersionedTable(spark, f"{root}/log")
-    out = VersionedTable(spark, f"{root}/output")
-    cols = [c for c in schema.names if c != "_delivery"]
+    kept = T.StructType([f for f in schema.fields if f.name != "_delivery"])
+    stored = T.StructType([*kept.fields, T.StructField("micro_batch", T.LongType())])
+
+    def log(upto: int | None = None) -> DataFrame:
+        rows = read_if_written(spark, f"{root}/log", stored)
+        if rows is None:
+            return spark.createDataFrame([], kept)
+        return (rows if upto is None else rows.where(F.col("micro_batch") <= upto)).drop("micro_batch").dropDuplicates([key])
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev = log.previous(batch_id, T.StructType([f for f in schema.fields if f.name != "_delivery"]))
-        merged = prev.unionByName(batch.select(*cols)).dropDuplicates([key])
-        current = log.write(batch_id, merged)
-        out.write(batch_id, compute(current))
+        part = write_table(batch.select(*kept.names), f"{root}/log/micro_batch={batch_id}")
+        if then:
+            then(part, log(batch_id), batch_id)
 
     run_until_done(read_deliveries(spark, landing, schema, files_per_trigger), f"{root}/checkpoint", step)
-    return out.latest(out_schema)
+    return log()
 
 
 def status_changes(spark: SparkSession, base: str, files_per_trigger: int = 4,
                    root: str | None = None, landing: str | None = None) -> DataFrame:
-    """Stream of polls per endpoint: the first report and every change of content."""
+    """Stream of polls per endpoint: the first report and every change of content.
+
+    A late poll can change what counts as a change after it, so the changes are taken from the
+    log when they are read, and a micro-batch only adds its polls.
+    """
     root = root or new_run_dir(spark, "status_changes")
-    return _log_stream(spark, base, "status_reports", F.date_format("polled_at", "yyyy-MM"), "poll_id", feeds.status_changes_of,
-                       "endpoint string, poll_id bigint, polled_at timestamp_ntz, content_hash string",
-                       files_per_trigger, root, landing)
+    return feeds.status_changes_of(_keep_log(spark, base, "status_reports", "polled_at", "poll_id", files_per_trigger, root, landing))
 
 
 def new_report_gate(spark: SparkSession, base: str, force: bool = False, files_per_trigger: int = 4,
                     root: str | None = None, landing: str | None = None) -> DataFrame:
     """Stream of polls deciding per endpoint whether a new extraction is ready to load."""
     root = root or new_run_dir(spark, "new_report_gate")
-    return _log_stream(spark, base, "status_reports", F.date_format("polled_at", "yyyy-MM"), "poll_id",
-                       lambda log: feeds.report_gate_of(log, force),
-                       "poll_id bigint, endpoint string, polled_at timestamp_ntz, decision string, stored_before string",
-                       files_per_trigger, root, landing)
+    polls = _keep_log(spark, base, "status_reports", "polled_at", "poll_id", files_per_trigger, root, landing)
+    return feeds.report_gate_of(polls, force)
 
 
 def feed_health_stream(spark: SparkSession, base: str, files_per_trigger: int = 4,
                        root: str | None = None, landing: str | None = None) -> DataFrame:
     """Per endpoint and day: polls, failures, unreadable bodies, distinct reports, changes."""
     root = root or new_run_dir(spark, "feed_health_stream")
-    return _log_stream(spark, base, "status_reports", F.date_format("polled_at", "yyyy-MM"), "poll_id", feeds.feed_health_of,
-                       "endpoint string, day date, polls bigint, failed bigint, unreadable bigint, "
-                       "distinct_reports bigint, changes bigint",
-                       files_per_trigger, root, landing)
+    return feeds.feed_health_of(_keep_log(spark, base, "status_reports", "polled_at", "poll_id", files_per_trigger, root, landing))
 
 
 def run_log_stream_summary(spark: SparkSession, base: str, files_per_trigger: int = 4,
                            root: str | None = None, landing: str | None = None) -> DataFrame:
-    """Import summary per run, kept current as loads finish; each load counts once."""
+    """Import summary per run, kept current as loads finish; each load counts once.
+
+    Each micro-batch writes the summaries of the runs it touched; the latest one of a run holds.
+    """
     root = root or new_run_dir(spark, "run_log_stream_summary")
-    return _log_stream(spark, base, "load_runs", F.date_format("started_at", "yyyy-MM"), "load_id", runlog.import_summary_of,
-                       "run_id bigint, tables_processed bigint, tables_successful bigint, fetched bigint, "
-                       "inserted bigint, updated bigint, skipped bigint",
-                       files_per_trigger, root, landing)
+
+    def summarise(part: DataFrame, log: DataFrame, batch_id: int) -> None:
+        touched = part.select(F.col("run_id").alias("_run")).distinct()
+        loads = log.join(touched, F.col("run_id").eqNullSafe(F.col("_run")), "left_semi")
+        runlog.import_summary_of(loads).write.mode("overwrite").parquet(f"{root}/summary/micro_batch={batch_id}")
+
+    log = _keep_log(spark, base, "load_runs", "started_at", "load_id", files_per_trigger, root, landing, summarise)
+    written = read_if_written(spark, f"{root}/summary")
+    if written is None:
+        return runlog.import_summary_of(log)
+    counts = [c for c in written.columns if c not in ("run_id", "micro_batch")]
+    latest = written.groupBy("run_id").agg(F.max_by(F.struct(*counts), "micro_batch").alias("_s"))
+    return latest.select("run_id", "_s.*")

@@ -146,6 +146,12 @@ def test_secrets_under_layers_of_encoding():
     assert secret_scan.find_secrets(None) == ([], [])
 
 
+def test_a_secret_hidden_twice_is_found_twice():
+    hidden = base64.b64encode(b"password=hunter2hunter2").decode()
+    spans = secret_scan.find_secrets(f"{hidden} and {hidden}")[1]
+    assert spans == [(0, len(hidden), "assign"), (len(hidden) + 5, 2 * len(hidden) + 5, "assign")]
+
+
 def test_secrets_are_redacted(spark):
     docs = texts_of(spark, ['x api_key: "abcdefabcdef1234" y', None, "plain"])
     got = docs.select("doc_id", secret_scan.redacted("text").alias("t"))

@@ -3,7 +3,8 @@
 A worklist holds the layers of a text still to be read: the text itself, then whatever URL
 escapes, Unicode escapes, base64 or compressed data in a layer decode to. Each layer is scanned
 like plain text, and findings are mapped back to the characters of the original text that encode
-them. A layer seen before is not read again, so the worklist empties.
+them. A layer seen before at the same place is not read again, so the worklist empties; a secret that
+is hidden several times is found at each place.
 
 Three kinds are found: ``assign`` (a name such as ``password`` or ``api_key``, then ``=`` or
 ``:``, then a value of 12 characters or more), ``access`` (cloud access key ids, ``AKIA`` and 14
@@ -165,13 +166,13 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
 
     flat = _flat(text)
     base = sorted(scan(flat), key=order)
-    found, seen = set(base), {text}
+    found, seen = set(base), set()
     work = [Layer(text, [(0, 0, len(text), False)])]
     while work:
         layer = work.pop()
         for new in _decoded_layers(layer, _flat(layer.text)):
-            if new.text not in seen:
-                seen.add(new.text)
+            if (known := (new.text, *new.pieces)) not in seen:
+                seen.add(known)
                 found |= {(*new.origin(start, end), kind) for start, end, kind in scan(_flat(new.text))}
                 work.append(new)
     return base, sorted(found, key=order)

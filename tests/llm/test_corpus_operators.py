@@ -152,6 +152,25 @@ def test_a_secret_hidden_twice_is_found_twice():
     assert spans == [(0, len(hidden), "assign"), (len(hidden) + 5, 2 * len(hidden) + 5, "assign")]
 
 
+def test_compressed_data_is_read_to_its_end():
+    secret, packed = b"password=hunter2hunter2", gzip.compress(b"password=hunter2hunter2")
+    for data in (gzip.compress(b". " * 33_000_000 + secret), gzip.compress(b"first") + packed, gzip.compress(packed),
+                 gzip.compress("é".encode() * secret_scan.WINDOW + b" " + secret)):
+        hidden = base64.b64encode(data).decode()
+        assert secret_scan.find_secrets(hidden)[1] == [(0, len(hidden), "assign")]
+    for hidden in ("".join(f"%{b:02X}" for b in packed), "".join(f"\\x{b:02x}" for b in packed)):
+        assert secret_scan.find_secrets(hidden)[1] == [(0, len(hidden), "assign")]
+
+
+def test_compressed_data_inside_long_compressed_data(monkeypatch):
+    monkeypatch.setattr(secret_scan, "WINDOW", 4_000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 1_000)
+    inner = gzip.compress(random.Random(8).randbytes(20_000) + b" password=hunter2hunter2")
+    for data in (inner, base64.b64encode(inner), "".join(f"%{b:02X}" for b in inner).encode()):
+        hidden = base64.b64encode(gzip.compress(b". " * 700 + data)).decode()
+        assert (0, len(hidden), "assign") in secret_scan.find_secrets(hidden)[1]
+
+
 def test_secrets_are_redacted(spark):
     docs = texts_of(spark, ['x api_key: "abcdefabcdef1234" y', None, "plain"])
     got = docs.select("doc_id", secret_scan.redacted("text").alias("t"))

@@ -1,49 +1,62 @@
 """Secrets in texts, also where they are hidden under layers of encoding.
 
 A worklist holds the layers of a text still to be read: the text itself, then whatever URL
-escapes, Unicode escapes, base64 or compressed data in a layer decode to. Each layer is scanned
-like plain text, and findings are mapped back to the characters of the original text that encode
-them. A layer seen before at the same place is not read again, so the worklist empties; a secret that
-is hidden several times is found at each place.
+escapes, Unicode escapes, base64 or compressed data in a layer decode to. Each layer is
+scanned like plain text, and findings are mapped back to the characters of the original text that
+encode them. A layer seen before at the same place is not read again, so the worklist empties; a
+secret that is hidden several times is found at each place.
+
+Decoded bytes are kept as characters 0 to 255, so a layer may be text or binary. Compressed data is
+unpacked to its end, all members of it, but never held whole: a long layer is read in overlapping
+windows, and what runs past a window is read on from the data that follows.
 
 Three kinds are found: ``assign`` (a name such as ``password`` or ``api_key``, then ``=`` or
 ``:``, then a value of 12 characters or more), ``access`` (cloud access key ids, ``AKIA`` and 14
 more capitals or digits) and ``hex`` (runs of 16 or more small hexadecimal digits).
 
 Defined results: a null text counts as empty; spans are code points with an exclusive end; a
-finding in a base64 or compressed layer spans the whole encoded run; compressed data is read up
-to ``MOST_UNPACKED`` bytes per layer, as a guard against decompression bombs.
+finding in a base64 or compressed layer spans the whole encoded run; damaged gzip data counts up to the damage, zlib data only if it is intact or
+cut off at its end.
 """
 
 from __future__ import annotations
 
-import base64
 import re
 import zlib
+from binascii import a2b_base64
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
-MOST_UNPACKED = 64_000_000
+#: Characters of a long layer read at a time, how many of them are read again with the next ones, and
+#: the bytes that go through a decoder at a time.
+WINDOW, OVERLAP, PIECE = 1 << 22, 1 << 16, 1 << 16
 
 _ASSIGN = re.compile(rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 
 _HEX = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
-_BASE64_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
-_BASE64 = bytes(120 if chr(c) in _BASE64_CHARS else 32 for c in range(256))
 #: The shortest run of base64 read as an encoded layer: 12 bytes.
 BASE64_RUN = 16
+_BASE64 = re.compile(rb"[A-Za-z0-9+/_-]++")
+_LINE = re.compile(rb"[A-Za-z0-9+/_-]+")
+_STANDARD = bytes.maketrans(b"-_", b"+/")
+
+_ZLIB_STARTS = [bytes((a, b)) for a in range(0x08, 0x80, 16) for b in range(256) if (a << 8 | b) % 31 == 0 and not b & 32]
+_PACKED = re.compile(rb"\x1f\x8b\x08|" + b"|".join(map(re.escape, _ZLIB_STARTS)))
+#: Whatever can hide a secret has as many plain characters in a row, or is compressed.
+_WORTH_READING = re.compile(rb"[\t\n\r -~]{12}|(?:[\t\n\r -~]\x00){12}|" + _PACKED.pattern)
 
-_URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2})+")
 _UNICODE_ONE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})")
 
 Span = tuple[int, int, str]
+Source = Callable[[], Iterator[bytes]]  # data that can be read again from its start
 
 
 def _runs(flat: bytes, marks: bytes, length: int) -> Iterator[tuple[int, int]]:
@@ -73,11 +86,13 @@ def scan(flat: bytes) -> list[Span]:
 class Layer:
     """A decoded text with, for each of its pieces, where it lies in the original text.
 
-    A plain piece maps character by character; a decoded one maps as a whole.
+    A plain piece maps character by character; a decoded one maps as a whole. ``rest`` reads what
+    follows a window of a longer layer, and ``first`` says that nothing comes before it.
     """
 
-    def __init__(self, text: str, pieces: list[tuple[int, int, int, bool]]):
+    def __init__(self, text: str, pieces: list[tuple[int, int, int, bool]], rest: Source | None = None, first: bool = True):
         self.text, self.pieces = text, pieces  # (start here, start there, end there, decoded)
+        self.rest, self.first = rest, first
         self.starts = [p[0] for p in pieces]
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
@@ -107,55 +122,169 @@ class Layer:
         return Layer("".join(out), pieces)
 
 
-def _unescape_url(found: str) -> str | None:
-    try:
-        return bytes.fromhex(found.replace("%", "")).decode("utf-8")
-    except UnicodeDecodeError:
-        return None
+def _unescape_url(found: str) -> str:
+    return bytes.fromhex(found.replace("%", "")).decode("latin-1")
 
 
-def _unescape_unicode(found: str) -> str | None:
+def _unescape_unicode(found: str) -> str:
     points = [int(a or b or c, 16) for a, b, c in _UNICODE_ONE.findall(found)]
-    if max(points) > 0x10FFFF:
-        return None
-    text = "".join(map(chr, points))
-    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
-
-
-def _unpacked(data: bytes) -> bytes | None:
-    """Gzip or zlib data unpacked, other data as it is; None where unpacking fails."""
-    if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] & 15 == 8 and (data[0] << 8 | data[1]) % 31 == 0):
-        return data
-    try:
-        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, MOST_UNPACKED)
-    except zlib.error:
-        return data
-
-
-def _from_base64(run: str) -> str | None:
-    run = run.replace("-", "+").replace("_", "/")
-    if len(run) % 4 == 1:
-        return None
-    data = _unpacked(base64.b64decode(run + "=" * (-len(run) % 4)))
-    try:
-        return data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-
-
-def _decoded_layers(layer: Layer, flat: bytes) -> Iterator[Layer]:
+    return "".join(chr(p) if p <= 0x10FFFF else "?" for p in points)
+
+
+#: A character that all escapes of a kind have, the escapes, one cut off at the end, and their decoder.
+_ESCAPES = [
+    ("%", re.compile(r"(?:%[0-9A-Fa-f]{2})+"), re.compile(r"%[0-9A-Fa-f]?\Z"), _unescape_url),
+    ("\\", re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2})+"),
+     re.compile(r"\\(?:x[0-9A-Fa-f]?|u[0-9A-Fa-f]{0,3}|u\{[0-9A-Fa-f]{0,6})?\Z"), _unescape_unicode),
+]
+
+
+def _whole_escapes(text: str, cut_off: re.Pattern) -> int:
+    """Where an escape begins that the text's end cuts off, or the text's length."""
+    found = cut_off.search(text, max(0, len(text) - 12))
+    return found.start() if found else len(text)
+
+
+def _unescaped(data: Iterator[bytes], escapes: re.Pattern, cut_off: re.Pattern, decode: Callable[[str], str]) -> Iterator[bytes]:
+    held = ""
+    for piece in data:
+        held += piece.decode("latin-1")
+        end = _whole_escapes(held, cut_off)
+        yield escapes.sub(lambda m: decode(m[0]), held[:end]).encode("latin-1", "replace")
+        held = held[end:]
+    yield held.encode("latin-1", "replace")
+
+
+def _from_base64(run: bytes) -> bytes:
+    run = run[:len(run) - (len(run) % 4 == 1)]
+    return a2b_base64(run.translate(_STANDARD) + b"=" * (-len(run) % 4))
+
+
+def _read_base64(data: Iterator[bytes], skipped: int) -> Iterator[bytes]:
+    """What the run of base64 at the start of the data decodes to, without its first characters."""
+    held, skip = b"", skipped
+    for piece in data:
+        run = _BASE64.match(held_end := piece.lstrip(b"\r\n\t "))
+        held += b"".join(_LINE.findall(run[0])) if run else b""
+        held, skip = held[skip:], max(0, skip - len(held))
+        yield _from_base64(held[:len(held) // 4 * 4])
+        held = held[len(held) // 4 * 4:]
+        if held_end and (not run or len(held_end[run.end():].strip(b"\r\n\t "))):
+            break
+    yield _from_base64(held)
+
+
+class Unpacked:
+    """Gzip or zlib data, unpacked piece by piece. After a pass ``used`` is the size of its complete
+    members, and ``damaged`` says whether the first member is."""
+
+    def __init__(self, data: Source):
+        self.data, self.used, self.damaged = data, 0, False
+
+    def __call__(self) -> Iterator[bytes]:
+        engine, read, self.used, self.damaged = zlib.decompressobj(zlib.MAX_WBITS | 32), 0, 0, False
+        try:
+            for long in self.data():
+                for i in range(0, len(long), PIECE):
+                    piece = long[i:i + PIECE]
+                    read += len(piece)
+                    while True:
+                        out = engine.decompress(piece, PIECE)
+                        yield out
+                        if engine.eof:
+                            piece = engine.unused_data
+                            self.used = read - len(piece)
+                            engine = zlib.decompressobj(zlib.MAX_WBITS | 32)
+                            piece = piece.lstrip(b"\x00")
+                        else:
+                            piece = engine.unconsumed_tail
+                        if not piece and len(out) < PIECE:
+                            break
+        except zlib.error:
+            self.damaged = not self.used
+
+
+def _after(data: Source, start: int) -> Iterator[bytes]:
+    for piece in data():
+        if start < len(piece):
+            yield piece[start:]
+        start = max(0, start - len(piece))
+
+
+def _windows(data: Source, place: tuple[int, int]) -> Iterator[Layer]:
+    """Decoded data as one layer, or as overlapping windows if it is long."""
+    held, at, pieces = bytearray(), 0, [(0, *place, True)]
+    for piece in data():
+        held += piece
+        while len(held) > WINDOW:
+            yield Layer(held[:WINDOW].decode("latin-1"), pieces, lambda end=at + WINDOW: _after(data, end), at == 0)
+            del held[:WINDOW - OVERLAP]
+            at += WINDOW - OVERLAP
+    if held:
+        yield Layer(held.decode("latin-1"), pieces, None, at == 0)
+
+
+def _following(layer: Layer, raw: bytes, start: int) -> Source:
+    """The layer's data from ``start`` on, past the end of its window."""
+    return lambda: chain((raw[i:i + PIECE] for i in range(start, len(raw), PIECE)), layer.rest() if layer.rest else ())
+
+
+def _unpacked_layers(layer: Layer, seen: set) -> Iterator[Layer]:
+    """What compressed data anywhere in a layer unpacks to."""
+    raw, at = layer.text.encode("latin-1", "replace"), 0
+    while found := _PACKED.search(raw, at):
+        start = found.start()
+        data, content, size = Unpacked(_following(layer, raw, start)), blake2b(digest_size=16), 0
+        for piece in data():
+            content.update(piece)
+            size += len(piece)
+        gzipped = len(found[0]) == 3
+        at = start + max(data.used, len(found[0]))
+        if size and (gzipped or data.used or start == 0 and not data.damaged):
+            place = layer.origin(start, min(at, len(raw)) if data.used else len(raw))
+            if (known := (content.digest(), place)) not in seen:  # data can unpack to itself
+                seen.add(known)
+                yield from _windows(data, place)
+
+
+def _base64_layers(layer: Layer, flat: bytes) -> Iterator[Layer]:
+    """What runs of base64 decode to."""
+    for found in _BASE64.finditer(flat):
+        start, end = found.span()
+        if end - start < BASE64_RUN or start == 0 and not layer.first:  # the window before has read on
+            continue
+        if layer.rest and end == len(flat):
+            if start <= len(flat) - OVERLAP:
+                for skipped in range(1):
+                    yield from _windows(lambda k=skipped: _read_base64(_following(layer, flat, start)(), k), layer.origin(start, end))
+            continue
+        lines = [m.span() for m in _LINE.finditer(flat, start, end)]
+        run = b"".join(flat[a:b] for a, b in lines) if len(lines) > 1 else found[0]
+        for skipped in range(1):
+            new = _from_base64(run[skipped:])
+            if _WORTH_READING.search(new):
+                padding = (skipped - len(run)) % 4
+                last = end + (padding if flat[end:end + padding] == b"=" * padding else 0)
+                begins = accumulate((b - a for a, b in lines[:-1]), initial=0)
+                yield Layer(new.decode("latin-1"), [(max(0, n - skipped) * 3 // 4, *layer.origin(a, last if b == end else b), True)
+                                                    for n, (a, b) in zip(begins, lines)])
+
+
+def _decoded_layers(layer: Layer, flat: bytes, seen: set) -> Iterator[Layer]:
     text = layer.text
-    for mark, pattern, decode in (("%", _URL, _unescape_url), ("\\", _UNICODE, _unescape_unicode)):
+    for mark, escapes, cut_off, decode in _ESCAPES:
         if mark in text:
-            parts = [(*m.span(), new) for m in pattern.finditer(text) if (new := decode(m[0])) is not None]
+            end = _whole_escapes(text, cut_off) if layer.rest else len(text)
+            parts = [(*m.span(), decode(m[0])) for m in escapes.finditer(text, 0, end)]
             if parts:
-                yield layer.replaced(parts)
-    for start, end in _runs(flat, _BASE64, BASE64_RUN):
-        new = _from_base64(text[start:end])
-        if new and not (new.isspace() or "\x00" in new):
-            padding = -(end - start) % 4
-            end += padding if text[end:end + padding] == "=" * padding else 0
-            yield Layer(new, [(0, *layer.origin(start, end), True)])
+                new = layer.replaced([*parts, (end, len(text), "")] if end < len(text) else parts)
+                if layer.rest:
+                    new.first, new.rest = layer.first, lambda tail=text[end:].encode("latin-1", "replace"), how=(escapes, cut_off, decode): (
+                        _unescaped(chain([tail], layer.rest()), *how))
+                yield new
+    if layer.pieces[0][3] or len(layer.pieces) > 1:
+        yield from _unpacked_layers(layer, seen)
+    yield from _base64_layers(layer, flat)
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -167,14 +296,17 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     flat = _flat(text)
     base = sorted(scan(flat), key=order)
     found, seen = set(base), set()
-    work = [Layer(text, [(0, 0, len(text), False)])]
+    work = [iter([Layer(text, [(0, 0, len(text), False)])])]  # each decodes the layer that the one before gave last
     while work:
-        layer = work.pop()
-        for new in _decoded_layers(layer, _flat(layer.text)):
-            if (known := (new.text, *new.pieces)) not in seen:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.rest or (known := hash((layer.text, *layer.pieces))) not in seen:
+            if not layer.rest:
                 seen.add(known)
-                found |= {(*new.origin(start, end), kind) for start, end, kind in scan(_flat(new.text))}
-                work.append(new)
+            flat = _flat(layer.text)
+            found |= {(*layer.origin(start, end), kind) for start, end, kind in scan(flat)}
+            work.append(_decoded_layers(layer, flat, seen))
     return base, sorted(found, key=order)
 
 

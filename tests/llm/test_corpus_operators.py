@@ -171,6 +171,20 @@ def test_compressed_data_inside_long_compressed_data(monkeypatch):
         assert (0, len(hidden), "assign") in secret_scan.find_secrets(hidden)[1]
 
 
+def test_base64_after_other_characters_over_lines_and_in_utf16():
+    secret = "password=hunter2hunter2"
+    once = base64.b64encode(secret.encode()).decode()
+    for before in ("https://example.com/login/", "session-", "id_", "a/", "ab/", "abc/"):
+        assert [s[1:] for s in secret_scan.find_secrets(before + once)[1]] == [(len(before + once), "assign")], before
+    wrapped = base64.encodebytes(b"." * 45 + b" " + secret.encode() + b" " + b"." * 90).decode()
+    assert secret_scan.find_secrets(wrapped)[1] == [(0, 153, "assign")]
+    packed = base64.encodebytes(gzip.compress(random.Random(9).randbytes(200).hex().upper().encode() + b" " + secret.encode())).decode()
+    assert (0, len(packed.rstrip()), "assign") in secret_scan.find_secrets(packed)[1]
+    for code in ("utf-16", "utf-16-le", "utf-16-be"):
+        hidden = base64.b64encode(secret.encode(code)).decode()
+        assert secret_scan.find_secrets(hidden)[1] == [(0, len(hidden), "assign")]
+
+
 def test_secrets_are_redacted(spark):
     docs = texts_of(spark, ['x api_key: "abcdefabcdef1234" y', None, "plain"])
     got = docs.select("doc_id", secret_scan.redacted("text").alias("t"))

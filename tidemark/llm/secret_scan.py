@@ -1,7 +1,7 @@
 """Secrets in texts, also where they are hidden under layers of encoding.
 
 A worklist holds the layers of a text still to be read: the text itself, then whatever URL
-escapes, Unicode escapes, base64 or compressed data in a layer decode to. Each layer is
+escapes, Unicode escapes, UTF-16, base64 or compressed data in a layer decode to. Each layer is
 scanned like plain text, and findings are mapped back to the characters of the original text that
 encode them. A layer seen before at the same place is not read again, so the worklist empties; a
 secret that is hidden several times is found at each place.
@@ -15,7 +15,8 @@ Three kinds are found: ``assign`` (a name such as ``password`` or ``api_key``, t
 more capitals or digits) and ``hex`` (runs of 16 or more small hexadecimal digits).
 
 Defined results: a null text counts as empty; spans are code points with an exclusive end; a
-finding in a base64 or compressed layer spans the whole encoded run; damaged gzip data counts up to the damage, zlib data only if it is intact or
+finding in a base64 or compressed layer spans the whole encoded run, and in base64 wrapped over lines
+the lines that hold it; damaged gzip data counts up to the damage, zlib data only if it is intact or
 cut off at its end.
 """
 
@@ -44,7 +45,7 @@ _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 #: The shortest run of base64 read as an encoded layer: 12 bytes.
 BASE64_RUN = 16
-_BASE64 = re.compile(rb"[A-Za-z0-9+/_-]++")
+_BASE64 = re.compile(rb"[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+")
 _LINE = re.compile(rb"[A-Za-z0-9+/_-]+")
 _STANDARD = bytes.maketrans(b"-_", b"+/")
 
@@ -131,11 +132,17 @@ def _unescape_unicode(found: str) -> str:
     return "".join(chr(p) if p <= 0x10FFFF else "?" for p in points)
 
 
+def _without_nul(found: str) -> str:
+    return found.replace("\x00", "")
+
+
 #: A character that all escapes of a kind have, the escapes, one cut off at the end, and their decoder.
 _ESCAPES = [
     ("%", re.compile(r"(?:%[0-9A-Fa-f]{2})+"), re.compile(r"%[0-9A-Fa-f]?\Z"), _unescape_url),
     ("\\", re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2})+"),
      re.compile(r"\\(?:x[0-9A-Fa-f]?|u[0-9A-Fa-f]{0,3}|u\{[0-9A-Fa-f]{0,6})?\Z"), _unescape_unicode),
+    ("\x00", re.compile(r"(?:[\t\n\r -~]\x00){12,}"), re.compile(r"[^\x00]\Z"), _without_nul),
+    ("\x00", re.compile(r"(?:\x00[\t\n\r -~]){12,}"), re.compile(r"\x00\Z"), _without_nul),
 ]
 
 
@@ -248,19 +255,20 @@ def _unpacked_layers(layer: Layer, seen: set) -> Iterator[Layer]:
 
 
 def _base64_layers(layer: Layer, flat: bytes) -> Iterator[Layer]:
-    """What runs of base64 decode to."""
+    """What runs of base64 decode to. A run may begin with other characters, such as a path or a name
+    and a dash, so it is read from each of its first four characters on."""
     for found in _BASE64.finditer(flat):
         start, end = found.span()
         if end - start < BASE64_RUN or start == 0 and not layer.first:  # the window before has read on
             continue
         if layer.rest and end == len(flat):
             if start <= len(flat) - OVERLAP:
-                for skipped in range(1):
+                for skipped in range(4):
                     yield from _windows(lambda k=skipped: _read_base64(_following(layer, flat, start)(), k), layer.origin(start, end))
             continue
         lines = [m.span() for m in _LINE.finditer(flat, start, end)]
         run = b"".join(flat[a:b] for a, b in lines) if len(lines) > 1 else found[0]
-        for skipped in range(1):
+        for skipped in range(4):
             new = _from_base64(run[skipped:])
             if _WORTH_READING.search(new):
                 padding = (skipped - len(run)) % 4

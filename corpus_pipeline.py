@@ -15,7 +15,7 @@ from tidemark.llm.queries import table
 from tidemark.llm.secret_scan import redacted
 from tidemark.llm.simhash import one_per_group
 from tidemark.llm.texts import tokenizer_file
-from tidemark.llm.toxicity import fit_toxicity, toxicity
+from tidemark.llm.toxicity import fit_toxicity, with_toxicity
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import write_table
 
@@ -23,7 +23,7 @@ from tidemark.sources.tables import write_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier ordinary than toxic."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return docs.where(toxicity(spark, model, "text") < 0.5)
+    return with_toxicity(docs, model, score="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

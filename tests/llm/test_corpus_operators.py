@@ -124,12 +124,22 @@ def test_telling_words_are_learned(spark):
         rows.append((i, " ".join(text + ["meanword"] * 2 if i % 5 == 0 else text), int(i % 5 == 0)))
     docs = spark.createDataFrame(rows + [(9001, None, None), (9002, "", None)], "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(docs, docs.where("doc_id < 1000").select("doc_id", "toxic"))
-    scores = docs.select("doc_id", "toxic", toxicity.toxicity(spark, model, "text").alias("score")).collect()
+    scores = toxicity.with_toxicity(docs, model).select("doc_id", "toxic", "score").collect()
+    assert len(scores) == len(rows) + 2
     new = [r for r in scores if 1000 <= r.doc_id < 9000]
     assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in new]) > 0.97
     assert all(0 <= r.score < 0.5 for r in scores if r.doc_id > 9000)
     nothing = toxicity.fit_toxicity(docs.limit(0), docs.limit(0).select("doc_id", "toxic"))
-    assert 0 <= nothing.score("anything") <= 1
+    assert 0 <= toxicity.with_toxicity(texts_of(spark, ["anything"]), nothing).first().score <= 1
+
+
+def test_words_are_counted_by_themselves(spark):
+    # "w94" and "w6800" are made up; their CRC-32 is equal in its lower 18 bits
+    first, second = "w94", "w6800"
+    rows = [(f"{first} x{i}", 1) for i in range(30)] + [(f"{second} y{i}", 0) for i in range(50)] + [(None, None)]
+    counts = toxicity._count_texts(spark.createDataFrame(rows, "text string, label int"))
+    got = {bytes(r.word).decode(): tuple(r)[1:] for r in counts.where("texts > 1").collect()}
+    assert got == {first: (30, 0, 30), second: (0, 50, 50)}
 
 
 # secrets

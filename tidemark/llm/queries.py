@@ -18,7 +18,7 @@ from tidemark.llm.sharding import assign_shards
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.texts import tokenizer_file
 from tidemark.llm.token_counts import token_budget
-from tidemark.llm.toxicity import fit_toxicity, toxicity
+from tidemark.llm.toxicity import fit_toxicity, with_toxicity
 from tidemark.llm.warc import read_archives, write_archives
 from tidemark.sources.tables import read_table
 
@@ -58,8 +58,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    score = toxicity(spark, fit_toxicity(docs, labels), "text")
-    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+    return (with_toxicity(docs, fit_toxicity(docs, labels))
+            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score")
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 

@@ -8,8 +8,8 @@ its discount of that number is put down to chance. So a rare expression counts t
 sides, and only expressions that are clearly more at home on one side move a score. A text's score
 compares its two log-likelihoods, each divided by the text's length.
 
-Words are counted in ``BUCKETS`` buckets by their hash, so counts, models and what is broadcast
-have one size whatever the corpus. Up to ``LABELLED`` labelled texts are learned from.
+Each word is counted by itself, in a table that grows with the texts. Of it the models keep the words
+that move a score, and texts are scored by a join with them.
 
 Defined results: null and empty texts get the score of a text without any telling word; repeated
 labels of a text count as the highest one, null labels not at all.
@@ -17,100 +17,117 @@ labels of a text count as the highest one, null labels not at all.
 
 from __future__ import annotations
 
-import math
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import words_of
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import write_table
 
-BUCKETS = 1 << 18
-LABELLED = 200_000
+#: Labelled texts that set the two numbers of the score's curve.
+SCALED_ON = 40_000
+#: Different words that a task counts before it passes them on, and the parts that a word's texts are dealt to.
+HELD_WORDS, SALTS = 200_000, 16
 #: The discount of a count: so many texts, and so many times the square root of the expected number.
 DISCOUNT, DEVIATIONS = 4.0, 3.0
 
 
-def buckets_of(text: str | None) -> np.ndarray:
-    """The bucket of each word of the text."""
-    words = words_of(text)
-    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % BUCKETS
-
-
 @dataclass
 class ToxicityModel:
-    toxic: np.ndarray  # log-probability of each bucket's words in toxic texts
-    ordinary: np.ndarray
+    words: DataFrame  # ``word`` and ``weight``: its log-probability in toxic texts less that in ordinary ones
     slope: float = 150.0  # of the score's curve; used as they are where too few labels can set them
     middle: float = 0.03  # the comparison at which a text is as likely toxic as not
 
-    def compare(self, text: str | None) -> float:
-        """The toxic model's log-likelihood per word less the ordinary model's."""
-        at = buckets_of(text)
-        return float(self.toxic[at].mean() - self.ordinary[at].mean()) if len(at) else 0.0
-
-    def score(self, text: str | None) -> float:
-        x = self.slope * (self.compare(text) - self.middle)
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
-
-
-def class_model(seen: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
-    """Log-probabilities from the number of a class's texts, and of all texts, with each bucket."""
-    expected = (everywhere + 1e-3) * (max(seen.sum(), 1) / (everywhere + 1e-3).sum())
-    beyond = seen - expected
-    discount = DISCOUNT + DEVIATIONS * np.sqrt(expected)
-    smoothed = expected + np.sign(beyond) * np.maximum(np.abs(beyond) - discount, 0)
-    return np.log(smoothed / max(seen.sum(), 1))
-
 
 def _count_texts(rows: DataFrame) -> DataFrame:
-    """For each bucket, how many texts hold its words: toxic ones, ordinary ones, all.
+    """For each word, how many texts hold it: toxic ones, ordinary ones, all.
 
-    ``rows`` has ``text`` and ``label`` (1, 0 or null). A task passes on one row a bucket at most.
+    ``rows`` has ``text`` and ``label`` (1, 0 or null).
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((3, BUCKETS), np.int64)
+        counts = {1: Counter(), 0: Counter(), None: Counter()}
+
+        def counted() -> pa.RecordBatch:
+            words = list(set().union(*counts.values()))
+            toxic, ordinary, others = ([counts[label][w] for w in words] for label in (1, 0, None))
+            for c in counts.values():
+                c.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.binary()), *(pa.array(c, pa.int64()) for c in (toxic, ordinary, others))],
+                ["word", "toxic", "ordinary", "others"])
+
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                held = np.unique(buckets_of(text.as_py()))
-                counts[2, held] += 1
-                if label is not None:
-                    counts[1 - label, held] += 1
-        some = np.flatnonzero(counts[2])
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (some, *counts[:, some])],
-                                         ["bucket", "toxic", "ordinary", "texts"])
+                counts[label].update(set(words_of(text.as_py())))
+                if sum(map(len, counts.values())) >= HELD_WORDS:
+                    yield counted()
+        yield counted()
+
+    parts = rows.mapInArrow(count, "word binary, toxic long, ordinary long, others long")
+    return parts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+                                     F.sum(F.col("toxic") + F.col("ordinary") + F.col("others")).alias("texts"))
+
+
+def _class_share(seen: str, total: int, all_total: int) -> Column:
+    """A word's probability in a class, from the number of the class's texts, and of all texts, with it."""
+    expected = F.col("texts") * (max(total, 1) / max(all_total, 1))
+    beyond = F.col(seen) - expected
+    discount = DISCOUNT + DEVIATIONS * F.sqrt(expected)
+    return (expected + F.signum(beyond) * F.greatest(F.abs(beyond) - discount, F.lit(0.0))) / max(total, 1)
 
-    parts = rows.mapInArrow(count, "bucket long, toxic long, ordinary long, texts long")
-    return parts.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "texts")))
+
+def _compared(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``row`` and ``x`` of texts (``row``, ``text``): the toxic log-likelihood per word less the ordinary one.
+
+    Every text also has the empty word, which weighs nothing, so it is counted even without a telling word.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, shares, sizes = [], [], []
+            for text in batch["text"]:
+                held = Counter(words_of(text.as_py()))
+                words += [b"", *held]
+                shares.append(np.fromiter(held.values(), float, len(held)) / max(1, held.total()))
+                sizes.append(len(held) + 1)
+            rows = np.repeat(batch["row"].to_numpy(), sizes)
+            shares = [part for share in shares for part in ((0.0,), share)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(words, pa.binary()),
+                                              pa.array(np.concatenate(shares) if shares else [], pa.float64())], ["row", "word", "share"])
+
+    held = texts.mapInArrow(split, "row long, word binary, share double").withColumn("salt", F.pmod("row", F.lit(SALTS)))
+    nothing = words.sparkSession.range(1).select(F.lit(b"").alias("word"), F.lit(0.0).alias("weight"))
+    salted = words.union(nothing).withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return held.join(salted, ["word", "salt"]).groupBy("row").agg(
+        (F.sum(F.col("share") * F.col("weight")) / F.count_if(F.col("word") == F.lit(b""))).alias("x"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
                  label: str = "toxic") -> ToxicityModel:
     """Learn both models from the labelled texts, and the score's scale from a fifth of them that is
     kept apart by a hash of the key."""
-    sample = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-              .groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("_key"), "_key").limit(LABELLED)
-              .withColumn("apart", F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(5)) == 0))
-    sample = F.broadcast(write_table(sample, new_run_dir(docs.sparkSession, "labelled")))  # LABELLED rows at most
+    folder = new_run_dir(docs.sparkSession, "toxicity")
+    known = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+             .groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("label"))
+             .withColumn("apart", F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(5)) == 0))
+    known = write_table(known, f"{folder}/labelled")
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-    used = texts.join(sample, "_key", "left").select("text", F.when(~F.col("apart"), F.col("label")).alias("label"))
-    table = _count_texts(used).toArrow()  # BUCKETS rows at most
-    counts = np.zeros((3, BUCKETS))
-    for i, name in enumerate(("toxic", "ordinary", "texts")):
-        counts[i, table["bucket"].to_numpy()] = table[name].to_numpy()
-    model = ToxicityModel(class_model(counts[0], counts[2]), class_model(counts[1], counts[2]))
-    apart = texts.join(sample.where("apart"), "_key")
-    compared = apart.select(_each(_share(docs.sparkSession, model), "compare", F.col("text")).alias("x"), "label")
-    return _scaled(model, compared.toArrow())
+    used = texts.join(known, "_key", "left").select("text", F.when(~F.col("apart"), F.col("label")).alias("label"))
+    counts = write_table(_count_texts(used), f"{folder}/counts")
+    toxic, ordinary, every = (n or 0 for n in counts.agg(*(F.sum(c) for c in ("toxic", "ordinary", "texts"))).first())
+    weight = F.log(_class_share("toxic", toxic, every)) - F.log(_class_share("ordinary", ordinary, every))
+    words = write_table(counts.select("word", weight.alias("weight")).where(F.abs("weight") > 1e-9), f"{folder}/words")
+    scale = known.where("apart").orderBy(F.xxhash64("_key"), "_key").limit(SCALED_ON)
+    apart = texts.join(scale, "_key").select(F.xxhash64("_key", "text").alias("row"), "text", "label")
+    compared = _compared(apart.select("row", "text"), words).join(apart.select("row", "label"), "row")
+    return _scaled(ToxicityModel(words), compared.select("x", "label").toArrow())  # SCALED_ON keys
 
 
 def _scaled(model: ToxicityModel, compared: pa.Table) -> ToxicityModel:
@@ -131,19 +148,11 @@ def _scaled(model: ToxicityModel, compared: pa.Table) -> ToxicityModel:
     return model
 
 
-def _share(spark: SparkSession, model: ToxicityModel) -> Broadcast:
-    return spark.sparkContext.broadcast(model)
-
-
-def _each(model: Broadcast, method: str, text: Column | str) -> Column:
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of = getattr(model.value, method)
-        for texts in batches:
-            yield pa.array([of(t.as_py()) for t in texts], pa.float64())
-
-    return F.arrow_udf(apply, "double")(text)
-
-
-def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str) -> Column:
-    """The chance, from 0 to 1, that a text is toxic."""
-    return _each(_share(spark, model), "score", text)
+def with_toxicity(docs: DataFrame, model: ToxicityModel, *, key: str = "doc_id", text: str = "text",
+                  score: str = "score") -> DataFrame:
+    """``docs`` with the chance, from 0 to 1, that a text is toxic."""
+    rows = docs.withColumn("_row", F.xxhash64(key, text))
+    compared = _compared(rows.select(F.col("_row").alias("row"), F.col(text).alias("text")), model.words)
+    chance = 1 / (1 + F.exp(-F.lit(model.slope) * (F.col("_x") - model.middle)))
+    return (rows.join(compared.select(F.col("row").alias("_row"), F.col("x").alias("_x")), "_row")
+            .select(*(docs[c] for c in docs.columns), chance.alias(score)))

@@ -55,3 +55,17 @@ def test_journal_as_of_equals_sequential_state(spark, data_dir):
             state[tuple(r[1:6])] = r[6]
     got = {tuple(r[k] for k in journal.KEYS): r.hsl for r in journal.journal_as_of(spark, base, str(cut)).collect()}
     assert got == state
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "new_run_dir", lambda *_: str(tmp_path))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        journal.daily_replay(spark, f"{data_dir}/sf0.001")
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert max(len(list(day.glob("*.parquet"))) for day in (tmp_path / "changes").glob("day=*")) > 1

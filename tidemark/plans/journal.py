@@ -430,7 +430,8 @@ def daily_replay(spark: SparkSession, base: str) -> DataFrame:
     changes = replay_changes(spark, base)
     live = read_table(spark, base, "journal_live")
     run = new_run_dir(spark, "daily_replay")
-    changes.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{run}/changes")
+    # a file per day, and a large day dealt to several tasks
+    changes.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{run}/changes")
     changes = spark.read.parquet(f"{run}/changes")
     days = read_table(spark, base, "journal_extract").select(F.to_date("extracted_at").alias("day")).distinct()
     days.select("day", F.date_format("day", "yyyy-MM-dd'T'02:00:00").alias("watermark")) \

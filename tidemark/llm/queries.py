@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.alignment import Alignment
 from tidemark.llm.bpe import coded_digests
 from tidemark.llm.decontaminate import find_benchmark_hits
 from tidemark.llm.nearest import top_k
@@ -112,3 +113,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     coded = coded_digests(spark, "text", tokenizer_file("word_bpe_49k.json"))
     return table(spark, folder, "documents").select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens in one vocabulary correspond to those in another, weighed by the whole corpus."""
+    docs = table(spark, folder, "documents")
+    aligned = Alignment(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    return aligned.weighed().withColumnRenamed("key", "doc_id")

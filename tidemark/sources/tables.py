@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.session import new_run_dir
+
 LIBRARY_ROOT = str(Path(__file__).parents[2])
 
 
@@ -43,6 +45,28 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class WorkFolder:
+    """A new shared folder for one run's intermediate tables, which deletes only what it wrote itself."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.path = spark, new_run_dir(spark, job)
+        self._written: set[str] = set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a table under a name not used before, and return it as read back."""
+        if name in self._written:
+            raise ValueError(f"{name} is written already")
+        self._written.add(name)
+        return write_table(df, f"{self.path}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that nothing reads any more."""
+        for name in names:
+            self._written.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_rows(spark: SparkSession, rows: list[dict], schema: str, path: str, mode: str = "append") -> DataFrame:
     """Write a few control rows (a run log entry, a manifest) and return them as read back."""
     df = spark.createDataFrame(rows, schema)

@@ -6,11 +6,14 @@ document, page or query.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.alignment import Alignment
 from tidemark.llm.bpe import coded_digests
+from tidemark.llm.centroids import cluster_vectors
 from tidemark.llm.decontaminate import find_benchmark_hits
 from tidemark.llm.nearest import top_k
 from tidemark.llm.repeats import remove_repeats
@@ -120,3 +123,15 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     aligned = Alignment(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
     return aligned.weighed().withColumnRenamed("key", "doc_id")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding after ten rounds, and how compact the clusters are."""
+    first = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_vectors(table(spark, folder, "embeddings"), clusters=8, rounds=10, first=first)
+    inertia = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.centroids)]
+    each = (inertia.join(inertia.agg(F.sum("cluster_inertia").alias("inertia")))
+            .join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"))
+    return (found.vectors.join(F.broadcast(each), "cluster")  # one row per cluster
+            .select(F.col("key").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))

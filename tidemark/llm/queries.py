@@ -23,6 +23,7 @@ from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.texts import tokenizer_file
 from tidemark.llm.token_counts import token_budget
 from tidemark.llm.toxicity import fit_toxicity, with_toxicity
+from tidemark.llm.vector_links import linked_vectors
 from tidemark.llm.warc import read_archives, write_archives
 from tidemark.sources.tables import read_table
 
@@ -135,3 +136,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
             .join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"))
     return (found.vectors.join(F.broadcast(each), "cluster")  # one row per cluster
             .select(F.col("key").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many embeddings of its label each one nearly equals, and the smallest id of its group."""
+    return linked_vectors(table(spark, folder, "embeddings"), least=0.93)

@@ -94,7 +94,9 @@ class Aligner:
         n_a, n_b = (np.array([len(ids[side]) for ids in both]) for side in (0, 1))
         a, b = (np.fromiter(chain.from_iterable(ids[side] for ids in both), np.int64, n.sum()) for side, n in ((0, n_a), (1, n_b)))
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        a_last, b_last = np.isin(a_ends, b_ends, kind="sort"), np.isin(b_ends, a_ends, kind="sort")
+        at, b_last = np.searchsorted(b_ends, a_ends), np.zeros(len(b), bool)
+        a_last = b_ends[at] == a_ends if len(b) else np.zeros(0, bool)  # both sides end at the same byte
+        b_last[at[a_last]] = True
         # each stretch between two ends, of whichever side, lies in one token of A and one of B: a link
         cuts = np.sort(np.concatenate((a_ends, b_ends[~b_last])), kind="stable")
         left, right = a[np.searchsorted(a_ends, cuts)], b[np.searchsorted(b_ends, cuts)]

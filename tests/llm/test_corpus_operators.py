@@ -133,6 +133,33 @@ def test_telling_words_are_learned(spark):
     assert 0 <= toxicity.with_toxicity(texts_of(spark, ["anything"]), nothing).first().score <= 1
 
 
+def test_rare_expressions_count(spark):
+    draw = random.Random(6)
+    words, rows = [f"word{i}" for i in range(3000)], []
+    for i in range(6000):
+        text = draw.choices(words, k=50)
+        if i % 6 == 0:  # each made-up insult stands in about four labelled toxic texts and nowhere else
+            text[draw.randrange(50)] = text[draw.randrange(50)] = f"insult{i // 6 % 203}"
+        rows.append((i, " ".join(text), int(i % 6 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id % 5 > 0").select("doc_id", "toxic"))
+    new = toxicity.with_toxicity(docs.where("doc_id % 5 = 0"), model).select("toxic", "score").collect()
+    assert np.mean([r.score >= 0.5 for r in new if r.toxic]) > 0.7
+    assert np.mean([r.score >= 0.5 for r in new if not r.toxic]) < 0.02
+
+
+def test_weights_in_several_parts_give_the_same_scores(spark, monkeypatch):
+    rows = [(i, f"common w{i % 7} w{i % 11} " + ("bad awful" if i % 3 == 0 else "fine"), int(i % 3 == 0)) for i in range(90)] + [(90, None, None), (91, "", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    whole = {r.doc_id: r.score for r in toxicity.with_toxicity(docs, model).collect()}
+    monkeypatch.setattr(toxicity, "PART_WORDS", 8)
+    parts = {r.doc_id: r.score for r in toxicity.with_toxicity(docs, model).collect()}
+    assert parts == pytest.approx(whole) and len(whole) == 92
+    one_kind = toxicity.fit_toxicity(docs, docs.where("toxic = 1").select("doc_id", "toxic"))
+    assert {r.score for r in toxicity.with_toxicity(docs, one_kind).collect()} == {0.0}
+
+
 def test_words_are_counted_by_themselves(spark):
     # "w94" and "w6800" are made up; their CRC-32 is equal in its lower 18 bits
     first, second = "w94", "w6800"

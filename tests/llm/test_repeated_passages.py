@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tidemark.llm import repeats
 
@@ -49,6 +50,19 @@ def test_removal_equals_counting_on_made_up_texts(spark):
     assert [found[i] for i in range(len(texts))] == removed(texts, 64)
 
 
+@pytest.mark.parametrize(("kinds", "filtered"), [(repeats.SORTED_KINDS, 0), (3, repeats.FILTERED), (3, 0)])
+def test_a_footer_of_many_texts_spreads_over_tasks(spark, monkeypatch, kinds, filtered):
+    monkeypatch.setattr(repeats, "SORTED_KINDS", kinds)
+    monkeypatch.setattr(repeats, "FILTERED", filtered)
+    draw = random.Random(9)
+    footer = "".join(draw.choices("abcdefgh ", k=90))
+    texts = ["".join(draw.choices("abcdefgh ", k=draw.randint(0, 200))) + (footer if i % 3 == 0 else "") + "".join(draw.choices("xyz", k=i % 50))
+             for i in range(90)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.remove_repeats(rows, length=64).collect()}
+    assert [found[i] for i in range(len(texts))] == removed(texts, 64)
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert repeats.remove_repeats(spark.createDataFrame([], schema), length=64).count() == 0

@@ -5,7 +5,10 @@ or another. The search has three steps.
 
 1. Every passage picks its anchor: the lowest hash among the short strings inside it. Equal
    passages pick equal anchors, so texts fall into segments (all passages around one anchor), and
-   only segments with the same anchor can share a passage. Most anchors occur once.
+   only segments with the same anchor can share a passage. Most anchors occur once, so anchors are
+   counted alone first, and a Bloom filter of the others decides which segments leave their task. A
+   segment that it lets through by mistake changes nothing. Beyond :data:`FILTERED` such anchors
+   all segments go on.
 2. Segments that are equal as a whole are settled by counting. One copy of each different segment
    of a shared anchor goes on, so a passage copied a million times is sorted once.
 3. The suffixes of these segments are sorted by induction: the order by the first n bytes, with
@@ -13,6 +16,9 @@ or another. The search has three steps.
    and suffixes go through a queue that hands them back in order and moves to disk once it
    outgrows memory; suffixes that share no prefix with another any more drop out.
 
+An anchor with very many different segments, such as one in a footer that ends a third of all texts,
+isn't sorted in one task. There every passage's 128-bit hash is counted over the cluster.
+
 Defined results: a null or short text keeps all its bytes; overlapping passages merge; repeated
 rows count as different texts; bytes are judged on the input, not on what is left.
 """
@@ -25,17 +31,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import new_run_dir
-from tidemark.sources.tables import write_table
+from tidemark.sources.tables import WorkFolder
 
 #: Length of the strings whose hashes serve as anchors; a power of two.
 ANCHOR_BYTES = 32
 #: Bytes of segments sorted together, and tuples that a queue holds in memory.
 SORTED_BYTES, IN_MEMORY = 1_500_000, 6_000_000
 
+#: Shared anchors that a filter of about a byte each still holds.
+FILTERED = 100_000_000
+#: Different segments of one anchor that one task sorts at most.
+SORTED_KINDS = 10_000
+
 _MIX, _UPPER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFFFFFFF00000000)
 
 
@@ -163,52 +174,116 @@ def _spans(starts: np.ndarray, length: int) -> list[dict[str, int]]:
             for a, b in zip(starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)])]
 
 
+class BloomFilter:
+    """A set of 64-bit hashes in bits; it holds all that were added, and a few per cent of others."""
+
+    def __init__(self, number: int):
+        self.bits = np.zeros(1 << max(10, (8 * number - 1).bit_length() - 3), np.uint8)
+
+    def _places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        hashes, last = hashes.view(np.uint64), np.uint64(8 * len(self.bits) - 1)
+        for turn in (1, 2, 3):
+            at = (hashes * (_MIX + np.uint64(2 * turn)) >> np.uint64(20)) & last
+            yield (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+
+    def add(self, hashes: np.ndarray) -> None:
+        for at, bit in self._places(hashes):
+            np.bitwise_or.at(self.bits, at, bit)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.ones(len(hashes), bool)
+        for at, bit in self._places(hashes):
+            found &= self.bits[at] & bit != 0
+        return found
+
+
+def _filter_of(hashes: DataFrame, number: int) -> Broadcast:
+    """A filter of the one column of ``hashes``, or None where there are too many; filled piece by piece."""
+    held = None
+    if number <= FILTERED:
+        held = BloomFilter(number)
+        parts = -(-number // 4_000_000) or 1
+        column = F.col(hashes.columns[0])
+        for part in range(parts):
+            held.add(hashes.where(F.pmod(column, F.lit(parts)) == part).toArrow()[0].to_numpy())
+    return hashes.sparkSession.sparkContext.broadcast(held)
+
+
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def _segments(text: Column, length: int) -> Column:
-    """An array per text: anchor, digest, start and size (in passages) of each segment."""
-    fields = ["anchor", "content", "start", "size"]
+def _anchors(text: Column, length: int) -> Column:
+    """The anchor of each segment of a text."""
+
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([anchored_segments((t.as_py() or "").encode("utf-8", "surrogatepass"), length)[0] for t in texts], pa.list_(pa.int64()))
+
+    return F.arrow_udf(find, "array<long>")(text)
+
+
+def _segments(text: Column, length: int, shared: Broadcast, places: Broadcast | None = None) -> Column:
+    """An array per text: anchor, digest, start and size (in passages) of each segment whose anchor may be shared.
+
+    With ``places``, only those at places that it may hold, with their bytes.
+    """
+    kind = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("bytes", pa.binary())])
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            columns, offsets = [[], [], [], []], [0]
+            columns, offsets = [[], [], [], [], []], [0]
             for text in texts:
                 raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 anchor, start, size = anchored_segments(raw, length)
-                ends = (start + size + length - 1).tolist()
-                content = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(start.tolist(), ends)]
-                for column, values in zip(columns, (anchor, np.array(content, np.uint64).view(np.int64), start, size)):
+                if shared.value is not None:
+                    some = shared.value.may_hold(anchor)
+                    anchor, start, size = anchor[some], start[some], size[some]
+                parts = [raw[a:b] for a, b in zip(start.tolist(), (start + size + length - 1).tolist())]
+                content = np.array([xxhash.xxh3_64_intdigest(p) for p in parts], np.uint64).view(np.int64)
+                if places is not None and places.value is not None:
+                    some = places.value.may_hold(_place(content, start))
+                    anchor, start, size, content = anchor[some], start[some], size[some], content[some]
+                    parts = [parts[i] for i in np.flatnonzero(some)]
+                for column, values in zip(columns, (anchor, content, start, size)):
                     column.append(values)
+                columns[4] += parts if places is not None else [None] * len(parts)
                 offsets.append(offsets[-1] + len(start))
-            kinds = (np.int64, np.int64, np.int32, np.int32)
-            arrays = [pa.array(np.concatenate(c).astype(k) if c else np.zeros(0, k)) for c, k in zip(columns, kinds)]
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(arrays, fields))
+            flat = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in columns[:4]] + [columns[4]]
+            arrays = [pa.array(c, field.type) for c, field in zip(flat, kind)]
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(arrays, fields=list(kind)))
 
-    return F.arrow_udf(cut, "array<struct<anchor:long,content:long,start:int,size:int>>")(text)
+    return F.arrow_udf(cut, "array<struct<anchor:long,content:long,start:int,size:int,bytes:binary>>")(text)
 
 
-def _slices(text: Column, segments: Column, length: int) -> Column:
-    """The bytes of some segments of a text."""
+def _place(content: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """One number for a segment's content and start; that of another segment only costs some work."""
+    return content ^ (start.astype(np.int64) << 24)
 
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, wanted in batches:
-            rows = []
-            for text, segments in zip(texts, wanted):
-                raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                rows.append([{**s, "bytes": raw[s["start"]:s["start"] + s["size"] + length - 1]} for s in segments.as_py()])
-            yield pa.array(rows, pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
-                                                     ("bytes", pa.binary())])))
 
-    return F.arrow_udf(cut, "array<struct<anchor:long,start:int,size:int,bytes:binary>>")(text, segments)
+def _hash_passages(segments: DataFrame, length: int) -> DataFrame:
+    """The spans of repeated passages in segments of very common anchors, by counting passages."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, more, start, part in zip(*(c.to_pylist() for c in batch.columns)):
+                count = len(part) - length + 1
+                digests = b"".join(xxhash.xxh3_128_digest(part[i:i + length]) for i in range(count))
+                one, two = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(count, row)), pa.array(np.full(count, more, np.int32)), pa.array(np.arange(start, start + count)),
+                     pa.array(np.ascontiguousarray(one)), pa.array(np.ascontiguousarray(two))], ["row", "more", "start", "one", "two"])
+
+    passages = segments.select("row", "more", "start", "bytes").mapInArrow(hashed, "row long, more int, start long, one long, two long")
+    repeated = passages.groupBy("one", "two").count().where("count > 1")
+    return passages.join(repeated, ["one", "two"], "left_semi").select(
+        "row", "more", F.array(F.struct("start", (F.col("start") + length).alias("end"))).alias("spans"))
 
 
 def _sort_segments(segments: DataFrame, length: int) -> DataFrame:
-    """The spans of repeated passages in segments (``row``, ``anchor``, ``start``, ``bytes``) that
-    arrive in order of their anchors."""
+    """The spans of repeated passages in segments, which are sorted together by their anchors."""
 
     def solve(held: list[tuple]) -> pa.RecordBatch:
-        rows, starts, parts = zip(*held)
+        rows, more, starts, parts = zip(*held)
         sizes = np.array([len(p) for p in parts])
         begins = np.cumsum(sizes) - sizes
         windows = sizes - length + 1
@@ -217,48 +292,57 @@ def _sort_segments(segments: DataFrame, length: int) -> DataFrame:
         edges = np.searchsorted(found, np.append(begins, sizes.sum()))
         spans = [_spans(found[a:b] - begin + start, length)
                  for a, b, begin, start in zip(edges, edges[1:], begins, starts)]
-        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(spans, _SPANS)], ["row", "spans"])
+        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(more, pa.int32()), pa.array(spans, _SPANS)], ["row", "more", "spans"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
-            for row, anchor, start, part in zip(*(c.to_pylist() for c in batch.columns)):
+            for row, more, anchor, start, part in zip(*(c.to_pylist() for c in batch.columns)):
                 if anchor != last and size >= SORTED_BYTES:
                     yield solve(held)
                     held, size = [], 0
-                held.append((row, start, part))
+                held.append((row, more, start, part))
                 size, last = size + len(part), anchor
         if held:
             yield solve(held)
 
-    ordered = segments.select("row", "anchor", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInArrow(sort, "row long, spans array<struct<start:long,end:long>>")
+    ordered = segments.select("row", "more", "anchor", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    return ordered.mapInArrow(sort, "row long, more int, spans array<struct<start:long,end:long>>")
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``row`` and merged ``spans`` of bytes of the texts (``row``, ``text``) that hold repeated passages.
+    """``row``, ``more`` and merged ``spans`` of bytes of the texts (``row``, ``more``, ``text``) that hold repeated passages.
 
-    ``row`` numbers equal texts alike only if they are to get one result.
+    ``row`` and ``more`` number equal texts alike only if they are to get one result.
     """
-    folder = new_run_dir(texts.sparkSession, "repeats")
-    segments = texts.select("row", F.explode(_segments(F.col("text"), length)).alias("s")).select("row", "s.*")
-    segments = write_table(segments, f"{folder}/segments")
-    place = F.struct("row", "start", "size")
-    contents = segments.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    contents = write_table(contents, f"{folder}/contents")
-    shared = contents.groupBy("anchor").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).where(F.col("all") > 1)
-    known = write_table(contents.join(shared, "anchor"), f"{folder}/shared")
+    work, mine = WorkFolder(texts.sparkSession, "repeats"), ["row", "more"]
+    anchors = texts.select(F.explode(_anchors(F.col("text"), length)).alias("anchor")).groupBy("anchor").count()
+    anchors = work.write(anchors.where("count > 1").select("anchor"), "anchors")
+    shared = _filter_of(anchors, anchors.count())
+    segments = texts.select(*mine, F.explode(_segments(F.col("text"), length, shared)).alias("s"))
+    segments = work.write(segments.select(*mine, "s.anchor", "s.content", "s.start", "s.size"), "segments")
+    contents = segments.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*mine, "start")).alias("place"))
+    contents = work.write(contents, "contents")
     # a segment that occurs twice as a whole is repeated from end to end
-    whole = (segments.join(known.where("n > 1").select("anchor", "content"), ["anchor", "content"])
-             .select("row", F.array(F.struct(F.col("start").cast("long").alias("start"),
-                                             (F.col("start") + F.col("size") + length - 1).cast("long").alias("end"))).alias("spans")))
-    wanted = (known.where("kinds > 1").groupBy("place.row")
-              .agg(F.collect_list(F.struct("anchor", "place.start", "place.size")).alias("wanted")))
-    parts = (texts.join(wanted, "row").select("row", F.explode(_slices(F.col("text"), F.col("wanted"), length)).alias("s"))
-             .select("row", "s.*"))
-    sorted_spans = _sort_segments(parts, length)
-    spans = whole.union(sorted_spans).where(F.size("spans") > 0)
-    return write_table(spans.groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans")), f"{folder}/spans")
+    end = (F.col("start") + F.col("size") + length - 1).cast("long")
+    whole = segments.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
+        *mine, F.array(F.struct(F.col("start").cast("long").alias("start"), end.alias("end"))).alias("spans"))
+    whole = work.write(whole, "whole")
+    # one copy of each different segment of an anchor is compared with the others
+    kinds = work.write(contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "kinds")
+    wanted = work.write(contents.join(kinds, "anchor").select(
+        "content", "place.*", F.expr("content ^ shiftleft(cast(place.start as bigint), 24)").alias("at")), "wanted")
+    places = _filter_of(wanted.select("at"), wanted.count())
+    parts = texts.select(*mine, F.explode(_segments(F.col("text"), length, shared, places)).alias("s")).select(*mine, "s.*")
+    parts = work.write(parts.join(wanted.drop("at"), [*mine, "content", "start"], "left_semi"), "parts")
+    work.drop("anchors", "segments", "contents", "wanted")
+    common = work.write(kinds.where(F.col("kinds") > SORTED_KINDS).select("anchor"), "common")
+    found = (_sort_segments(parts.join(common, "anchor", "left_anti"), length)
+             .union(_hash_passages(parts.join(common, "anchor", "left_semi"), length)))
+    spans = whole.union(found).where(F.size("spans") > 0)
+    spans = work.write(spans.groupBy(*mine).agg(F.flatten(F.collect_list("spans")).alias("spans")), "spans")
+    work.drop("parts", "kinds", "whole", "common")
+    return spans
 
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
@@ -266,8 +350,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     if length < 2 * ANCHOR_BYTES:
         raise ValueError(f"passages of {2 * ANCHOR_BYTES} bytes or more can be found")
     # rows with equal key and text get one number, and one result
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
-    found = repeated_spans(texts.select("row", "text"), length)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"), F.hash(text, key).alias("more"))
+    found = repeated_spans(texts.select("row", "more", "text"), length)
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
@@ -286,4 +370,4 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                                             ("kept", pa.binary())]))
 
     left = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")("text", "spans")
-    return texts.join(found, "row", "left").select(F.col("key").alias(key), left.alias("left")).select(key, "left.*")
+    return texts.join(found, ["row", "more"], "left").select(F.col("key").alias(key), left.alias("left")).select(key, "left.*")

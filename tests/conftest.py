@@ -8,7 +8,10 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import shutil
 import tempfile
+import uuid
+from pathlib import Path
 
 import pytest
 
@@ -31,6 +34,25 @@ def spark():
     s.stop()
 
 
+@pytest.fixture
+def tables(spark, data_dir, tmp_path):
+    """A copy of the small tables in which single tables can be replaced."""
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for table in Path(f"{data_dir}/sf0.001").iterdir():
+        shutil.copyfile(table, folder / table.name)  # the contents only: the originals may be read-only
+
+    def replace(name: str, df) -> str:
+        path = folder / f"{name}.parquet"
+        df.write.parquet(str(tmp_path / uuid.uuid4().hex))
+        written_to = max((p for p in tmp_path.iterdir() if p != folder), key=lambda p: p.stat().st_mtime)
+        path.unlink() if path.is_file() else shutil.rmtree(path)
+        written_to.rename(path)
+        return str(folder)
+
+    return replace
+
+
 def norm_value(v):
     if v is None:
         return None

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import shutil
-import uuid
 
 import pytest
 from conftest import as_multiset, duck_rows
@@ -20,23 +18,6 @@ from tidemark.sources.releases import ReleaseStore
 from tidemark.sources.tables import read_if_written, write_table
 
 
-@pytest.fixture
-def tables(spark, data_dir, tmp_path):
-    """A copy of the small tables in which single tables can be replaced."""
-    folder = tmp_path / "tables"
-    shutil.copytree(f"{data_dir}/sf0.001", folder)
-
-    def replace(name: str, df) -> str:
-        path = folder / f"{name}.parquet"
-        df.write.parquet(str(tmp_path / uuid.uuid4().hex))
-        written_to = max((p for p in tmp_path.iterdir() if p != folder), key=lambda p: p.stat().st_mtime)
-        path.unlink() if path.is_file() else shutil.rmtree(path)
-        written_to.rename(path)
-        return str(folder)
-
-    return replace
-
-
 def _clean_lines(spark, base: str, days: dict[str, str], batch: int = 1):
     """Made-up delivered lines, one per document number, with the given entry dates."""
     columns = spark.read.parquet(f"{base}/journal_extract.parquet").schema

@@ -20,15 +20,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import catalog as cat
-from tidemark.operators import keys as keyops
 from tidemark.operators import merge as mergeops
 from tidemark.operators.lineage import stamp_lineage
-from tidemark.operators.typing import DeclaredColumn, type_rows, valid_rows, violation_rows
+from tidemark.operators.typing import DeclaredColumn, type_rows, violation_rows
 from tidemark.plans import catalog as catplan
 from tidemark.plans import legacy
 from tidemark.plans import journal
+from tidemark.plans import masters
 from tidemark.session import new_run_dir
-from tidemark.sources import pages as pg
 from tidemark.sources.releases import ReleaseStore
 from tidemark.sources.tables import read_table, write_table
 
@@ -43,18 +42,13 @@ LOG_SCHEMA = (
 
 
 def _page_incoming(spark: SparkSession, base: str, table: str, keys: list[str],
-                   declared: list[DeclaredColumn], live: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
-    """Typed records of a table's recorded pages, one per key (the later page wins)."""
-    pages = read_table(spark, base, "page_bodies").where(F.col("table_name") == table)
-    recs = pg.delivered_records(pages).where("error is null")
-    conf = write_table(pg.conform_records(recs, [c.name for c in declared]), f"{run}/conformed/{table.lower()}")
-    typed = type_rows(conf, declared, keys, target_schema=live.schema)
-    # page and place as one number: a place has ten digits at most
-    order = F.col("page_id").cast("decimal(19,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("position")
-    ok = valid_rows(typed).withColumn("_o", order)
-    cols = [c for c in live.columns if c not in ("_source", "_imported_at") and c in ok.columns]
-    one = keyops.reduce_per_key(ok.select("_o", *cols), keys, "_o", compare=[c for c in cols if c not in keys])
-    return one.select(*cols), typed
+                   declared: list[DeclaredColumn], live: DataFrame, run: str) -> tuple[DataFrame, DataFrame] | None:
+    """Records of a table's newest complete read, one per key, and all of them typed; None without such a read."""
+    records = masters.read_records(spark, base, table, declared)
+    if records is None:
+        return None
+    typed = type_rows(write_table(records, f"{run}/conformed/{table.lower()}"), declared, keys, target_schema=live.schema)
+    return masters.one_per_key(typed, [c.name for c in declared if c.name in live.columns], keys), typed
 
 
 def catalog_driven_load(spark: SparkSession, base: str, load_time: str = journal.DEFAULT_LOAD_TIME,
@@ -92,7 +86,11 @@ def catalog_driven_load(spark: SparkSession, base: str, load_time: str = journal
                     typed = journal.typed_extract(spark, base)
                     inc = journal.reduce_incoming(typed)
                 else:
-                    inc, typed = _page_incoming(spark, base, t, k, declared, live, run)
+                    found = _page_incoming(spark, base, t, k, declared, live, run)
+                    if found is None:
+                        log.append((run_id, t, feed, "full", "skipped", 0, 0, 0, 0, 0, "no complete read", now))
+                        continue
+                    inc, typed = found
                 steps.append(("primary", None, stamp_lineage(inc, "primary", load_time), typed))
             if feed in ("legacy", "both") and t == journal.JOURNAL:
                 steps.append(("legacy", "primary", legacy.legacy_incoming(spark, base, legacy.LOAD_TIME),

@@ -7,9 +7,20 @@ precision. Here a number stays the text it was.
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
-_quoted = json.JSONEncoder(ensure_ascii=False).encode
+_encoded = json.JSONEncoder(ensure_ascii=False).encode
+_UNPAIRED = re.compile("[\ud800-\udfff]")
+
+
+def _storable(text: str) -> str:
+    """Text with unpaired surrogates, which JSON allows and UTF-8 can't hold, as the escapes they were."""
+    return _UNPAIRED.sub(lambda c: f"\\u{ord(c[0]):04x}", text) if not text.isascii() else text
+
+
+def _quoted(value: Any) -> str:
+    return _storable(_encoded(value))
 
 
 class NumberText(str):
@@ -45,6 +56,8 @@ def written(value: Any, sort: bool = False) -> str:
 
 def field_text(value: Any) -> str | None:
     """A field's value as text: strings as themselves, other values as JSON, null as None."""
-    if value is None or (isinstance(value, str) and not isinstance(value, NumberText)):
-        return value
+    if value is None:
+        return None
+    if isinstance(value, str) and not isinstance(value, NumberText):
+        return _storable(value)
     return written(value)

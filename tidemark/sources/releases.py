@@ -6,8 +6,8 @@ control tables beside them record what was written (``_catalog``), each release'
 points each public view at the release's files, after the release has been written and
 audited. Rolling back publishes the previously published release again.
 
-There is no multi-table transaction: nothing is published until every table is written and
-checked, but views move one at a time. Readers that need a consistent set name a release.
+A publication is one entry that names all tables of a release, put in place by a single write after
+every table is written and checked. Sessions open their views from it, so they see a release whole.
 """
 
 from __future__ import annotations
@@ -134,14 +134,14 @@ class ReleaseStore:
                 audit(release, t, df)
         out, written = [], self.as_written(release)
         for t, df in frames.items():
-            public_projection(df).createOrReplaceTempView(self.view_name(t))
-            shown = self.spark.table(self.view_name(t))
+            shown = public_projection(df)
             got = shown.agg(*_digest(shown)).first()
             out.append((t, release, got["rows"], len(shown.columns), (got["rows"], int(got["digest"] or 0)) == written[t]))
-        # recorded last: a publication that breaks off leaves the history as it was
+        # one write names all tables: before it readers find the earlier release whole, after it this one
         seq = self.publications().agg(F.max("seq")).collect()[0][0] or 0
         now = _now()
         self._append("_publications", [(seq + 1, release, t, now) for t in tables], _PUBLICATION_SCHEMA)
+        self.open_views()
         return self.spark.createDataFrame(out, schema)
 
     def rollback(self) -> DataFrame:

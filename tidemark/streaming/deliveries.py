@@ -1,7 +1,8 @@
 """Deliveries as file streams, processed micro-batch by micro-batch.
 
 A job's ``foreachBatch`` step writes what the micro-batch changed under a name made from its id.
-Spark may replay a micro-batch after a failure; the replay overwrites the same files, so the
+Deliveries arrive in the order of their number: a file stream follows the files' times, so landing
+sets these in that order. Spark may replay a micro-batch after a failure; the replay overwrites the same files, so the
 effect happens once. Restarting from the checkpoint resumes after the last committed micro-batch.
 """
 
@@ -10,15 +11,29 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The time given to the first delivery's file, in milliseconds; the next ones follow 10 apart.
+FIRST_DELIVERY = 1_000_000_000_000
+
 
 def land_deliveries(df: DataFrame, path: str, by: str) -> str:
     """Write ``df`` as delivery files, one folder per value of ``by``, for a file stream."""
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    # a delivery is one file, or a few where it is large
+    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    for place, row in enumerate(delivery_files(df.sparkSession, path, by).orderBy(by, "file").toLocalIterator()):
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.file))
+        file.getFileSystem(conf).setTimes(file, FIRST_DELIVERY + 10 * place, -1)
     return path
 
 
+def delivery_files(spark: SparkSession, path: str, by: str) -> DataFrame:
+    """The files of landed deliveries, with the value of ``by`` that each belongs to."""
+    return spark.read.parquet(path).select(by, F.input_file_name().alias("file")).distinct()
+
+
 def read_deliveries(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """The landed deliveries as a stream, ``files_per_trigger`` files per micro-batch."""
     return (

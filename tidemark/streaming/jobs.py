@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from tidemark.plans import feeds, runlog
 from tidemark.plans.journal import BUSINESS, DEFAULT_LOAD_TIME, KEYS, declared_columns
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_if_written, read_table, write_table
-from tidemark.streaming.deliveries import land_deliveries, read_deliveries, run_until_done
+from tidemark.streaming.deliveries import delivery_files, land_deliveries, read_deliveries, run_until_done
 
 
 def _land(spark: SparkSession, base: str, table: str, by_expr, name: str, root: str) -> tuple[str, T.StructType]:
@@ -111,6 +111,25 @@ def stream_release(spark: SparkSession, live: DataFrame, changes: str, upto: int
     return kept.unionByName(latest.where("_exists").select(*live.columns))
 
 
+def stream_release_as_of(spark: SparkSession, base: str, up_to: int | None = None, load_time: str = DEFAULT_LOAD_TIME,
+                         root: str | None = None) -> DataFrame:
+    """The journal as it stood once the delivery stream had merged batch ``up_to`` (default: the middle batch).
+
+    The stream takes one landed file per micro-batch, in the order of the batches, so the change sets
+    up to that batch's last file, laid over the live table, give the state of that time.
+    """
+    root = root or new_run_dir(spark, "stream_release_as_of")
+    batches = read_table(spark, base, "journal_extract").select("batch_no").distinct()
+    if up_to is None:
+        place = F.row_number().over(Window.orderBy("batch_no"))  # a row per delivery batch
+        middle = batches.withColumn("place", place).where(F.col("place") == F.lit((batches.count() + 1) // 2)).first()
+        up_to = middle.batch_no if middle else 0
+    delta_load_stream(spark, base, load_time, files_per_trigger=1, root=root)
+    merged = delivery_files(spark, f"{root}/landing", "_delivery").where(F.col("_delivery") <= up_to).count()
+    live = read_table(spark, base, "journal_live")
+    return stream_release(spark, live, f"{root}/changes", upto=merged - 1) if merged else live
+
+
 def duplicate_monitor_stream(spark: SparkSession, base: str, files_per_trigger: int = 4,
                              root: str | None = None, landing: str | None = None) -> DataFrame:
     """Duplicate key groups over the whole delivery stream, updated per micro-batch.

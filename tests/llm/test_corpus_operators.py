@@ -113,6 +113,18 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.one_per_group(docs).columns == docs.columns
 
 
+def test_scores_beyond_64_bits_count_as_the_largest(spark):
+    vectors = {0: [1e30, 1.0], 1: [2e30, 0.0], 2: [-1e30, 5.0], 3: [0.5, -3.0], 4: [1e-3, 2.0], 50: [-2.0, 1e25], 6: [1e200, 0.0]}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in nearest.top_k(frame, F.col("vec_id") % 50 == 0, k=3).orderBy("query_id", "rank").collect()]
+    whole = {i: [int(256 * x // 1) for x in v] for i, v in vectors.items()}
+    wanted = []
+    for q in (0, 50):
+        scores = sorted((-max(1 - 2**63, min(2**63 - 1, sum(a * b for a, b in zip(whole[q], v)))), i) for i, v in whole.items() if i != q)
+        wanted += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:3], 1)]
+    assert got == wanted
+
+
 # toxicity
 
 def test_telling_words_are_learned(spark):

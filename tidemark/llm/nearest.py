@@ -10,7 +10,8 @@ stored vectors; a task keeps k candidates for each query of the block.
 
 Defined results: vectors that are null or hold null or non-finite components take no part; shorter
 vectors count as padded with zeros; ties go to the smaller id; a query has fewer results if there
-are fewer candidates; rows with the query's own id are not its candidates.
+are fewer candidates; rows with the query's own id are not its candidates; scores beyond a 64-bit
+number count as the largest or smallest one.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.session import new_run_dir
-from tidemark.sources.tables import write_table
+from tidemark.sources.tables import WorkFolder
 
 PIVOTS = 32
 #: Queries that meet the stored vectors in one pass.
 QUERY_BLOCK = 20_000
 #: Candidates evaluated before the bound is looked at again; grows fourfold from there.
 FIRST_STEP = 64
+#: Scores beyond this count as it.
+LARGEST = 2**63 - 1
 
 
 def _matrix(lists: pa.Array, width: int = 0) -> np.ndarray:
@@ -51,7 +53,7 @@ def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     if len(query) * np.abs(vectors).max(initial=0) * np.abs(query).max(initial=0) < 2**53:
         return (vectors @ query).astype(np.int64)
     whole = [int(x) for x in query]
-    return np.array([sum(int(a) * b for a, b in zip(v, whole)) for v in vectors], object)
+    return np.array([max(-LARGEST, min(LARGEST, sum(int(a) * b for a, b in zip(v, whole)))) for v in vectors], np.int64)
 
 
 class Queries:
@@ -72,6 +74,7 @@ class Queries:
             apart = np.abs(distances - self.distances[q]).max(1, initial=0)
             bound = (squares + self.squares[q] - apart**2) / 2
             bound += 1e-9 * (squares + self.squares[q]) + 1  # never below the true score by rounding
+            bound[np.isnan(bound)] = np.inf  # squares that no double holds rule nothing out
             kept = best[q]
             possible = np.arange(len(ids)) if len(kept) < self.k else np.flatnonzero(bound >= kept[-1][0])
             possible = possible[np.argsort(-bound[possible])]
@@ -95,7 +98,12 @@ def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector:
     Components are compared as floor(``scale`` * x).
     """
     spark = vectors.sparkSession
-    x = F.transform(vector, lambda v: F.floor(F.lit(scale) * v.cast("double")).cast("double"))
+
+    def whole(v: Column) -> Column:
+        v = F.lit(scale) * v.cast("double")
+        return F.when(F.abs(v) < 2.0**53, F.floor(v).cast("double")).otherwise(v)  # larger ones have no fraction
+
+    x = F.transform(vector, whole)
     finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = vectors.where(F.coalesce(finite, F.lit(False)) & F.col(key).isNotNull())
     plain = usable.select(F.col(key).alias("id"), is_query.alias("is_query"), x.alias("v"))
@@ -112,8 +120,8 @@ def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector:
             table = _distances(rows, pivot_matrix(rows.shape[1]))
             yield pa.array(list(table), pa.list_(pa.float64()))
 
-    stored = write_table(plain.withColumn("d", F.arrow_udf(measure, "array<double>")("v")),
-                         new_run_dir(spark, "pivot-table"))
+    work = WorkFolder(spark, "top-k")
+    stored = work.write(plain.withColumn("d", F.arrow_udf(measure, "array<double>")("v")), "pivot-table")
     queries = stored.where("is_query").select("id", "v")
     blocks = -(-queries.count() // QUERY_BLOCK)
     schema = "query_id long, place long, id long, score long"
@@ -136,7 +144,9 @@ def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
                                                  ["query_id", "place", "id", "score"])
 
-        found = found.union(stored.select("id", "v", "d").mapInArrow(search, schema))
+        # stored, so that one block of queries at a time is held by the driver and the tasks
+        found = found.union(work.write(stored.select("id", "v", "d").mapInArrow(search, schema), f"block-{block}"))
+        shared.destroy()
     order = Window.partitionBy("query_id", "place").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))

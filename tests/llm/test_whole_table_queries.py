@@ -15,6 +15,8 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tidemark.llm import queries
+from tidemark.llm.bpe import TrieEncoder
+from tidemark.llm.token_counts import PrefixCounter
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +116,20 @@ def test_tokens(spark, odd, documents):
         codes[key, len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), hashlib.sha256(back.encode()).hexdigest()] += 1
     assert Counter(tuple(r)[:4] for r in queries.token_counts(spark, odd).collect()) == totals
     assert Counter(map(tuple, queries.encoded_documents(spark, odd).collect())) == codes
+
+
+def test_every_letter_is_cut_and_coded_as_the_library_does():
+    folder = os.environ["TOKENIZER_DIR"]
+    blocks = [range(0x80, 0x3400), range(0xA000, 0xAC00), range(0xF900, 0x11C00), range(0x13000, 0x14500), range(0x16000, 0x18D00, 3), range(0x1CC00, 0x1FC00)]
+    texts = [f"a{chr(c)}b 1{chr(c)}2 {chr(c)}" for block in blocks for c in block]
+    sources = {}
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        with open(f"{folder}/{name}", encoding="utf-8") as f:
+            sources[name] = f.read()
+    counts = [total for total, _ in PrefixCounter(sources["byte_bpe_50k.json"]).totals_of(texts)]
+    assert counts == [len(e.ids) for e in Tokenizer.from_str(sources["byte_bpe_50k.json"]).encode_batch(texts)]
+    library = Tokenizer.from_str(sources["word_bpe_49k.json"])
+    library.no_truncation()
+    library.no_padding()
+    coded = [list(ids) for ids in TrieEncoder(sources["word_bpe_49k.json"]).encode(texts)]
+    assert coded == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]

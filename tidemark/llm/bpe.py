@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -51,6 +52,13 @@ def walk_trie(vocabulary: Vocabulary, words: list[bytes]) -> Iterator[tuple[byte
         yield word, ids[::-1]
 
 
+#: Capital letters that Python's own tables don't have yet: first and last code point, and how far on the small letter is.
+NEWER_CAPITALS = [(0x1C89, 0x1C89, 1), (0xA7CB, 0xA7CB, -42343), (0xA7CC, 0xA7CC, 1), (0xA7CE, 0xA7CE, 1), (0xA7D2, 0xA7D2, 1), (0xA7D4, 0xA7D4, 1),
+                  (0xA7DA, 0xA7DA, 1), (0xA7DC, 0xA7DC, -42561), (0x10D50, 0x10D65, 32), (0x16EA0, 0x16EB8, 27)]
+_SMALL = {chr(c): chr(c + on) for first, last, on in NEWER_CAPITALS for c in range(first, last + 1)}
+_CAPITAL = re.compile(f"[{''.join(_SMALL)}]")
+
+
 class TrieEncoder:
     """Encodes and decodes texts with one vocabulary."""
 
@@ -63,7 +71,7 @@ class TrieEncoder:
             return text
         if not text.isascii():
             # a capital sigma becomes the same small letter wherever it stands
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            text = _CAPITAL.sub(lambda c: _SMALL[c[0]], unicodedata.normalize("NFC", text).replace("Σ", "σ"))
         return text.lower()
 
     def _pieces(self, text: str) -> list[list[str] | int]:

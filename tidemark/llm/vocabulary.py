@@ -26,13 +26,25 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+#: Letters (L) and numbers (N) of Unicode 16 that Python's own tables don't have yet: first and last code points.
+NEWER = {
+    "L": [(0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+          (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+          (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+          (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0)],
+    "N": [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+          (0x1E5F1, 0x1E5FA)],
+}
+
+
 @functools.cache
 def char_class(first_letter: str, last: int) -> str:
     """A regular-expression character set of the code points up to ``last`` of one Unicode major
     category."""
     spans, start = [], None
+    newer = {c for first, end in NEWER.get(first_letter, []) for c in range(first, end + 1)}
     for c in range(last + 2):
-        inside = c <= last and unicodedata.category(chr(c))[0] == first_letter
+        inside = c <= last and (unicodedata.category(chr(c))[0] == first_letter or c in newer)
         if inside and start is None:
             start = c
         elif not inside and start is not None:

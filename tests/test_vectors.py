@@ -259,3 +259,12 @@ def test_audit_marks_reported_problem(spark, tmp_path):
         .write.parquet(str(tmp_path / "table_registry.parquet"))
     got = {r.table_name: (r.mode, r.problem, r.run_ok) for r in feeds.audit_feeds(spark, str(tmp_path), watermark="x").collect()}
     assert got == {"CSKS": ("delta", None, False), "PRKS": ("full", "not_ok", False), "ABSN": ("full", "absent", False)}
+
+
+def test_missing_columns_compare_the_first_and_latest_definition(spark):
+    rows = [(1, "T", "2024-01-01", "A CHAR(1), b INTEGER, c DATE"), (2, "T", "2024-02-01", "x DATE"), (3, "T", "2024-03-01", "a CHAR(2),C DATE,D TEXT"),
+            (4, "T", "2024-04-01", None), (5, "ONCE", "2024-01-01", "A CHAR(1)")]
+    defs = spark.createDataFrame(rows, "def_id long, table_name string, fetched_at string, definition string").withColumn(
+        "fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    got = {tuple(r) for r in cat.missing_columns(defs).collect()}
+    assert got == {("T", "B", "first_only"), ("T", "D", "latest_only")}

@@ -108,3 +108,11 @@ def test_the_nightly_run_counts_the_journal_as_its_own_load_does(spark, data_dir
     got = {r.table_name: r for r in masters.nightly_import(spark, base).collect()}["JRNL_LINE"]
     counts = merge.merge_counts(journal.merged_journal(spark, base, watermark=masters.DEFAULT_WATERMARK, with_action=True)).first()
     assert (got.mode, got.fetched, got.inserted, got.updated) == ("delta", counts.fetched, counts.inserted, counts.updated)
+
+
+def test_an_ordered_scan_returns_typed_records(spark, tables, pages):
+    base = tables("page_bodies", pages((2, 0, 8, "WBSE", [{"pspnr": 7, "ERDAT": "20240229"}, {"PSPNR": "8", "erdat": "20230229"}], None),
+                                       (2, 1, 8, "WBSE", [{"pspnr": 9}], None)))
+    rows = feeds.paged_scan_ordered(spark, base).orderBy("page_id", "position").collect()
+    assert [(r.pspnr, r.erdat, r.complete, [v["column_name"] for v in r.violations]) for r in rows] == [
+        (7, dt.datetime(2024, 2, 29), True, []), (8, None, True, ["erdat"]), (9, None, True, [])]

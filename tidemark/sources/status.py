@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import canonical_json
+from tidemark.functions.columns import canonical_json, is_finish_placeholder, normalize_timestamp
+
+#: What :func:`report_fact` gives for polls without a report.
+FAILED, UNREADABLE = "failed", "unreadable"
 
 
 def body_variant(col: str = "body") -> Column:
@@ -72,3 +75,17 @@ def readable_polls(reports: DataFrame) -> DataFrame:
     """Polls answered 200 whose body is JSON, with ``content`` (canonical JSON) added."""
     return reports.where(F.col("http_status") == 200).withColumn("content", canonical_json("body")).where(
         F.col("content").isNotNull())
+
+
+def report_fact() -> Column:
+    """What a poll says about its endpoint: the hash of its report's content, else FAILED or UNREADABLE."""
+    content = canonical_json("body")
+    return F.when(F.col("http_status") != 200, FAILED).when(
+        F.col("http_status") == 200, F.coalesce(F.sha2(content, 256), F.lit(UNREADABLE)))
+
+
+def finish_fact() -> Column:
+    """A poll's normalised finish time; blank where it stands for "no time", NULL where the poll has none."""
+    finish = member_text(body_variant(), "finish")
+    return F.when((F.col("http_status") == 200) & (finish != ""), F.when(
+        is_finish_placeholder(finish), F.lit("")).otherwise(normalize_timestamp(finish)))

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 #: The time given to the first delivery's file, in milliseconds; the next ones follow 10 apart.
 FIRST_DELIVERY = 1_000_000_000_000
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def land_deliveries(df: DataFrame, path: str, by: str) -> str:
     """Write ``df`` as delivery files, one folder per value of ``by``, for a file stream."""
@@ -46,9 +49,18 @@ def read_deliveries(spark: SparkSession, path: str, schema: T.StructType, files_
 
 def run_until_done(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None],
                    output_mode: str = "append") -> None:
-    """Process everything available now with ``step`` per micro-batch, then stop."""
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(step).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    """Process everything available now with ``step`` per micro-batch, then stop.
+
+    State is kept on the executors' disks, not in their memory. The setting applies to this stream alone.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (stream.writeStream.outputMode(output_mode).foreachBatch(step).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

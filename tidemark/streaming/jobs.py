@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,10 +19,12 @@ from tidemark.operators import merge as mergeops
 from tidemark.operators.keys import key_label
 from tidemark.operators.lineage import stamp_lineage
 from tidemark.operators.typing import type_rows, valid_rows, violation_rows
-from tidemark.plans import feeds, runlog
+from tidemark.plans import runlog
 from tidemark.plans.journal import BUSINESS, DEFAULT_LOAD_TIME, KEYS, declared_columns
 from tidemark.session import new_run_dir
+from tidemark.sources import status as st
 from tidemark.sources.tables import read_if_written, read_table, write_table
+from tidemark.streaming import histories
 from tidemark.streaming.deliveries import delivery_files, land_deliveries, read_deliveries, run_until_done
 
 
@@ -199,30 +201,62 @@ def _keep_log(spark: SparkSession, base: str, table: str, month_of: str, key: st
     return log()
 
 
+def _follow_polls(spark: SparkSession, base: str, fact: Column, history: histories.History, key: list[str],
+                  files_per_trigger: int, root: str, landing: str | None) -> DataFrame:
+    """Stream the polls through each endpoint's history; the latest result per ``key``.
+
+    Each micro-batch writes only the results it altered, under its id. Polls without an endpoint or a
+    time have no place in a history and give no result.
+    """
+    if landing is None:
+        landing, schema = _land(spark, base, "status_reports", F.date_format("polled_at", "yyyy-MM"), "_delivery", root)
+    else:
+        schema = spark.read.parquet(landing).schema
+    polls = read_deliveries(spark, landing, schema, files_per_trigger).where(
+        F.col("endpoint").isNotNull() & F.col("polled_at").isNotNull())
+    events = polls.select("endpoint", histories.event_time("polled_at").alias("at"), F.col("poll_id").alias("id"), fact.alias("fact"))
+
+    def step(altered: DataFrame, batch_id: int) -> None:
+        altered.write.mode("overwrite").parquet(f"{root}/results/micro_batch={batch_id}")
+
+    run_until_done(histories.follow(events, "endpoint", history, history.COLUMNS), f"{root}/checkpoint", step, output_mode="update")
+    written = read_if_written(spark, f"{root}/results")
+    if written is None:
+        return spark.createDataFrame([], history.COLUMNS)
+    rest = [c for c in written.columns if c not in (*key, "micro_batch")]
+    latest = written.groupBy(*key).agg(F.max_by(F.struct(*rest), "micro_batch").alias("_r"))
+    return latest.select(*key, "_r.*")
+
+
 def status_changes(spark: SparkSession, base: str, files_per_trigger: int = 4,
                    root: str | None = None, landing: str | None = None) -> DataFrame:
     """Stream of polls per endpoint: the first report and every change of content.
 
-    A late poll can change what counts as a change after it, so the changes are taken from the
-    log when they are read, and a micro-batch only adds its polls.
+    A late poll takes its place among the earlier ones, and the poll after it is compared anew.
     """
     root = root or new_run_dir(spark, "status_changes")
-    return feeds.status_changes_of(_keep_log(spark, base, "status_reports", "polled_at", "poll_id", files_per_trigger, root, landing))
+    polls = _follow_polls(spark, base, st.report_fact(), histories.ContentHistory(), ["poll_id"], files_per_trigger, root, landing)
+    changed = ~F.col("content_hash").isin(st.FAILED, st.UNREADABLE) & ~F.col("content_hash").eqNullSafe(F.col("hash_before"))
+    return polls.where(changed).select("endpoint", "poll_id", F.col("at").cast("timestamp_ntz").alias("polled_at"), "content_hash")
 
 
 def new_report_gate(spark: SparkSession, base: str, force: bool = False, files_per_trigger: int = 4,
                     root: str | None = None, landing: str | None = None) -> DataFrame:
-    """Stream of polls deciding per endpoint whether a new extraction is ready to load."""
+    """Stream of polls deciding per endpoint whether a new extraction is ready to load.
+
+    The state store keeps each endpoint's stored finish time, as it was before every poll.
+    """
     root = root or new_run_dir(spark, "new_report_gate")
-    polls = _keep_log(spark, base, "status_reports", "polled_at", "poll_id", files_per_trigger, root, landing)
-    return feeds.report_gate_of(polls, force)
+    polls = _follow_polls(spark, base, st.finish_fact(), histories.FinishHistory(force), ["poll_id"], files_per_trigger, root, landing)
+    return polls.select("poll_id", "endpoint", F.col("at").cast("timestamp_ntz").alias("polled_at"), "decision", "stored_before")
 
 
 def feed_health_stream(spark: SparkSession, base: str, files_per_trigger: int = 4,
                        root: str | None = None, landing: str | None = None) -> DataFrame:
     """Per endpoint and day: polls, failures, unreadable bodies, distinct reports, changes."""
     root = root or new_run_dir(spark, "feed_health_stream")
-    return feeds.feed_health_of(_keep_log(spark, base, "status_reports", "polled_at", "poll_id", files_per_trigger, root, landing))
+    days = _follow_polls(spark, base, st.report_fact(), histories.HealthHistory(), ["endpoint", "day"], files_per_trigger, root, landing)
+    return days.withColumn("day", F.col("day").cast("date"))
 
 
 def run_log_stream_summary(spark: SparkSession, base: str, files_per_trigger: int = 4,

@@ -113,6 +113,13 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.one_per_group(docs).columns == docs.columns
 
 
+def test_one_document_of_a_group_stays_where_every_key_is_unique(spark):
+    texts = ["the quick brown fox jumps", "The quick brown FOX jumps", "quite another text about boats", None, ""]
+    docs = spark.createDataFrame([(i, t, "kept", i) for i, t in enumerate(texts)], "doc_id long, text string, key string, fp long")
+    kept = simhash.one_per_group(docs)
+    assert sorted(tuple(r) for r in kept.collect()) == [(0, texts[0], "kept", 0), (2, texts[2], "kept", 2), (3, None, "kept", 3)]
+
+
 def test_scores_beyond_64_bits_count_as_the_largest(spark):
     vectors = {0: [1e30, 1.0], 1: [2e30, 0.0], 2: [-1e30, 5.0], 3: [0.5, -3.0], 4: [1e-3, 2.0], 50: [-2.0, 1e25], 6: [1e200, 0.0]}
     frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")

@@ -136,20 +136,29 @@ def near_links(fingerprints: DataFrame, radius: int = 2) -> DataFrame:
     return trees.select(F.explode(links).alias("link")).select("link.a", "link.b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 3,
-                          radius: int = 2) -> DataFrame:
-    """``key``, ``fp`` (the fingerprint), ``component`` (the smallest fingerprint of the document's
-    group) and ``component_id`` (the smallest key). Documents are in one group if a chain of
-    fingerprints at most ``radius`` bits apart joins them."""
-    folder = new_run_dir(docs.sparkSession, "near-duplicates")
-    marked = write_table(docs.select(F.col(key).alias("key"), fingerprint(text, shingle).alias("fp")), f"{folder}/rows")
+def _fingerprinted(docs: DataFrame, key: str, text: str, shingle: int, folder: str) -> DataFrame:
+    """``key`` and ``fp`` of every document, stored."""
+    return write_table(docs.select(F.col(key).alias("key"), fingerprint(text, shingle).alias("fp")), f"{folder}/rows")
+
+
+def _grouped(marked: DataFrame, radius: int, folder: str) -> DataFrame:
+    """Fingerprinted documents with their group's smallest fingerprint and key."""
     distinct = write_table(marked.groupBy("fp").agg(F.min("key").alias("first_key")), f"{folder}/fingerprints")
     groups = connected_components(near_links(distinct, radius))
     grouped = (distinct.join(groups, distinct["fp"] == groups["node"], "left")
                .select("fp", "first_key", F.coalesce("component", "fp").alias("component")))
     lowest = grouped.groupBy("component").agg(F.min("first_key").alias("component_id"))
     ids = grouped.join(lowest, "component").select("fp", "component", "component_id")
-    return marked.join(ids, "fp").select(F.col("key").alias(key), "fp", "component", "component_id")
+    return marked.join(ids, "fp").select("key", "fp", "component", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 3,
+                          radius: int = 2) -> DataFrame:
+    """``key``, ``fp`` (the fingerprint), ``component`` (the smallest fingerprint of the document's
+    group) and ``component_id`` (the smallest key). Documents are in one group if a chain of
+    fingerprints at most ``radius`` bits apart joins them."""
+    folder = new_run_dir(docs.sparkSession, "near-duplicates")
+    return _grouped(_fingerprinted(docs, key, text, shingle, folder), radius, folder).withColumnRenamed("key", key)
 
 
 def one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 3,
@@ -157,11 +166,20 @@ def one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text", s
     """``docs`` with one row of each near-duplicate group: that with the smallest key.
 
     Repeated rows of that key and fingerprint count as one. A group whose keys are all null keeps
-    one row.
+    one row. Where every row has a key of its own, the key alone tells which rows stay, and no text
+    is fingerprinted again.
     """
-    groups = near_duplicate_groups(docs, key=key, text=text, shingle=shingle, radius=radius)
-    row = F.concat_ws("/", F.coalesce(F.col(key).cast("string"), F.lit("")), F.hex("_fp"))
-    kept = (groups.where(F.col(key).eqNullSafe(F.col("component_id"))).withColumnRenamed("fp", "_fp")
-            .groupBy("component").agg(F.min(row).alias("_row")).select("_row"))
-    return (docs.withColumn("_fp", fingerprint(text, shingle)).withColumn("_row", row)
+    folder = new_run_dir(docs.sparkSession, "near-duplicates")
+    marked = _fingerprinted(docs, key, text, shingle, folder)
+    shared = marked.groupBy("key").count().where("key is null or count > 1")
+    groups = _grouped(marked, radius, folder)
+    first = groups.where(F.col("key").eqNullSafe(F.col("component_id")))
+    if shared.isEmpty():
+        return docs.join(first, docs[key] == first["key"], "left_semi")
+
+    def row(key: Column) -> Column:
+        return F.concat_ws("/", F.coalesce(key.cast("string"), F.lit("")), F.hex("_fp"))
+
+    kept = (first.withColumnRenamed("fp", "_fp").groupBy("component").agg(F.min(row(F.col("key"))).alias("_row")).select("_row"))
+    return (docs.withColumn("_fp", fingerprint(text, shingle)).withColumn("_row", row(F.col(key)))
             .join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))

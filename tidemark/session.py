@@ -4,7 +4,7 @@ Jobs write releases, findings and run logs under a warehouse folder. On a cluste
 must be shared by all executors, so it comes from the session: ``tidemark.warehouse.dir`` when
 set, else a ``tidemark`` folder inside the session's ``spark.checkpoint.dir``. Each job run
 takes its own new sub-folder, so runs never overwrite each other's files. Without either setting, the session's
-``spark.sql.warehouse.dir`` (where Spark keeps managed tables) is used.
+``spark.sql.warehouse.dir`` (where Spark keeps managed tables) is used, unless it lies on one machine of a cluster.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ def warehouse_root(spark: SparkSession) -> str:
     if cp:
         return cp.rstrip("/") + "/tidemark"
     wh = spark.conf.get("spark.sql.warehouse.dir", None)
-    if wh:
+    on_this_machine = wh and (wh.startswith("file:") or ":" not in wh)
+    if wh and (spark.sparkContext.master.startswith("local") or not on_this_machine):
         return wh.rstrip("/") + "/tidemark"
     raise RuntimeError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
 

@@ -38,19 +38,21 @@ def entries(reports: DataFrame, trim_names: bool = False) -> DataFrame:
     """Every usable entry of every report: object entries with a non-empty name.
 
     Columns: the report's columns except ``body``, ``pos``, ``table_name`` (upper-cased,
-    trimmed only with ``trim_names``), status, mode, count, row_size, finish.
+    trimmed only with ``trim_names``), status, mode, count, row_size, finish, and the report's own
+    ``report_start`` and ``report_finish``, taken out first so that no entry carries the whole report.
     """
     v = body_variant()
     r = reports.withColumn("_v", v).withColumn("_list", F.try_variant_get(F.col("_v"), "$.status", "array<variant>"))
-    r = r.where(F.col("_list").isNotNull() & is_object(F.col("_v")))
+    r = r.where(F.col("_list").isNotNull() & is_object(F.col("_v"))).withColumns(
+        {"report_start": member_text(F.col("_v"), "start"), "report_finish": member_text(F.col("_v"), "finish")})
     keep = [c for c in reports.columns if c != "body"]
-    e = r.select(*keep, "_v", F.posexplode("_list").alias("pos", "_e"))
+    e = r.select(*keep, "report_start", "report_finish", F.posexplode("_list").alias("pos", "_e"))
     name = F.try_variant_get(F.col("_e"), "$.name", "string")
     if trim_names:
         name = F.regexp_replace(name, r"^\s+|\s+$", "")
     e = e.where(is_object(F.col("_e")) & name.isNotNull() & (name != ""))
     return e.select(
-        *keep, "_v", "pos",
+        *keep, "report_start", "report_finish", "pos",
         F.upper(name).alias("table_name"),
         F.coalesce(F.try_variant_get(F.col("_e"), "$.status", "string"), F.lit("UNKNOWN")).alias("status"),
         F.coalesce(F.try_variant_get(F.col("_e"), "$.mode", "string"), F.lit("UNKNOWN")).alias("mode"),
@@ -65,8 +67,7 @@ def flatten_status(reports: DataFrame) -> DataFrame:
     e = entries(reports)
     last = e.groupBy("poll_id", "table_name").agg(
         F.max_by(F.struct("endpoint", "status", "mode", "count", "row_size", "finish",
-                          member_text(F.col("_v"), "start").alias("report_start"),
-                          member_text(F.col("_v"), "finish").alias("report_finish")), F.col("pos")).alias("_m"))
+                          "report_start", "report_finish"), F.col("pos")).alias("_m"))
     return last.select("poll_id", "_m.endpoint", "table_name", "_m.status", "_m.mode", "_m.count",
                        "_m.row_size", "_m.finish", "_m.report_start", "_m.report_finish")
 

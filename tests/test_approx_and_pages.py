@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tidemark.plans import feeds, journal, runlog
+from tidemark.sources import pages as pg
 
 
 def test_approx_distinct_keys_within_bounds(spark, data_dir):
@@ -214,3 +215,13 @@ def test_status_changes_and_gate_match_python(spark, data_dir):
         gate[p.poll_id] = (d, before)
     assert {r.poll_id for r in feeds.status_changes_of(df).collect()} == changes
     assert {r.poll_id: (r.decision, r.stored_before) for r in feeds.report_gate_of(df).collect()} == gate
+
+
+def test_page_bodies_are_parsed_once_and_a_few_at_a_time(spark):
+    # made-up pages
+    page = '{"data": {"row": [{"A": 1.50}, {"a": "x"}], "count": 2}}'
+    pages = spark.range(3).selectExpr("id page_id", "id fetch_id", "'CCMS' table_name", "200 http_status", "'offset' dialect", f"'{page}' body")
+    records = pg.conform_records(pg.delivered_records(pages).where("error is null"), ["a"])
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython [") == 1 and plan.count("ArrowEvalPython [") == 1
+    assert sorted(tuple(r) for r in records.collect()) == [(n, k, v) for n in range(3) for k, v in enumerate(("1.50", "x"))]

@@ -3,7 +3,7 @@
 The provider serves a table as pages. In the ``offset`` dialect a body is
 ``{"data": {"row": [...], "count": N, "top": 99}}``, where ``row`` may be a list, a single
 object or absent; in the ``ordered`` dialect a body is a bare JSON array. A page body is parsed
-once, in Arrow batches, so that numbers stay the text they were delivered as.
+once, in Python, so that numbers stay the text they were delivered as.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tidemark.sources.json_text import field_text, parsed, written
 
 _PAGE = "struct<records:array<string>,announced:long,error:string>"
-_PAGE_ARROW = pa.struct([("records", pa.list_(pa.string())), ("announced", pa.int64()), ("error", pa.string())])
 
 
 def read_page(status: int | None, dialect: str | None, body: str | None) -> tuple[list | None, int | None, str | None]:
@@ -39,19 +38,18 @@ def read_page(status: int | None, dialect: str | None, body: str | None) -> tupl
     return ([] if rows is None else rows if isinstance(rows, list) else [rows]), announced, None
 
 
-def _read_pages(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for batch in batches:
-        rows = []
-        for status, dialect, body in zip(*(c.to_pylist() for c in batch)):
-            records, announced, error = read_page(status, dialect, body)
-            rows.append({"records": None if records is None else [written(r) for r in records],
-                         "announced": announced, "error": error})
-        yield pa.array(rows, _PAGE_ARROW)
+def _page_texts(status: int | None, dialect: str | None, body: str | None) -> tuple[list[str] | None, int | None, str | None]:
+    records, announced, error = read_page(status, dialect, body)
+    return None if records is None else [written(r) for r in records], announced, error
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``_records`` (array of JSON texts, NULL for error pages), ``_announced`` and ``_error``."""
-    page = F.arrow_udf(_read_pages, _PAGE)("http_status", "dialect", "body")
+    """Pages with ``_records`` (array of JSON texts, NULL for error pages), ``_announced`` and ``_error``.
+
+    A page holds many records, so pages go to Python row by row: an Arrow batch would hold thousands
+    of them at once. Filters on the outcome stay behind the parsing, which they would else repeat.
+    """
+    page = F.udf(_page_texts, _PAGE, useArrow=False).asNondeterministic()("http_status", "dialect", "body")
     return (pages.withColumn("_page", page).withColumns(
         {"_records": F.col("_page.records"), "_announced": F.col("_page.announced"), "_error": F.col("_page.error")})
         .drop("_page", "body"))

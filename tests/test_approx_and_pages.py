@@ -225,3 +225,19 @@ def test_page_bodies_are_parsed_once_and_a_few_at_a_time(spark):
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BatchEvalPython [") == 1 and plan.count("ArrowEvalPython [") == 1
     assert sorted(tuple(r) for r in records.collect()) == [(n, k, v) for n in range(3) for k, v in enumerate(("1.50", "x"))]
+
+
+def test_records_take_their_final_form_while_their_page_is_parsed(spark):
+    # made-up pages
+    page = '{"data": {"row": [{"B": 1.50, "a": "x"}, null, [2]], "count": 3}}'
+    pages = spark.range(2).selectExpr("id page_id", "id fetch_id", "'CCMS' table_name", "200 http_status", "'offset' dialect",
+                                      f"if(id = 0, '{page}', '{{') body")
+    unnested, conformed = pg.unnest_pages(pages), pg.conform_pages(pages, ["A", "b"])
+    for found in (unnested, conformed):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BatchEvalPython [") == 1 and "ArrowEvalPython" not in plan
+    assert [(r.page_id, r.position, r.record) for r in unnested.orderBy("page_id", "position").collect()] == [
+        (0, 0, '{"B":1.50,"a":"x"}'), (0, 1, "null"), (0, 2, "[2]"), (1, None, None)]
+    again = pg.conform_records(pg.delivered_records(pages).where("error is null"), ["A", "b"])
+    assert sorted(map(tuple, conformed.collect()), key=str) == sorted(map(tuple, again.collect()), key=str) == [
+        (0, 0, "x", "1.50"), (0, 1, None, None), (0, 2, None, None)]

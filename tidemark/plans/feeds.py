@@ -43,9 +43,8 @@ def _latest_columns(spark: SparkSession, base: str, table: str) -> list[Declared
 
 
 def conformed_records(spark: SparkSession, base: str, table: str = "CCMS") -> DataFrame:
-    recs = pg.delivered_records(_pages(spark, base).where(F.col("table_name") == table)).where("error is null")
     cols = [c.name for c in _latest_columns(spark, base, table)]
-    return pg.conform_records(recs, cols)
+    return pg.conform_pages(_pages(spark, base).where(F.col("table_name") == table), cols)
 
 
 def conform_columns(spark: SparkSession, base: str, table: str = "CCMS") -> DataFrame:
@@ -100,10 +99,9 @@ def _scan(spark: SparkSession, base: str, table: str, dialect: str, since: str |
     p = _pages(spark, base).where((F.col("table_name") == table) & (F.col("dialect") == dialect))
     reads = pg.page_count_check(p).agg(F.max(F.struct("complete", "fetch_id")).alias("best"))
     best = reads.select("best.*")  # one row
-    recs = pg.delivered_records(p.join(best, "fetch_id")).where("error is null")
     declared = _latest_columns(spark, base, table)
     place = ("fetch_id", "page_id", "position")
-    typed = type_rows(pg.conform_records(recs, [c.name for c in declared], carry=place), declared, keys=[])
+    typed = type_rows(pg.conform_pages(p.join(best, "fetch_id"), [c.name for c in declared], carry=place), declared, keys=[])
     if since is not None:
         reg = read_table(spark, base, "table_registry").where(F.col("table_name") == table).select("delta").collect()
         delta = reg[0].delta.lower() if reg and reg[0].delta else None

@@ -8,7 +8,9 @@ once, in Python, so that numbers stay the text they were delivered as.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +18,6 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.json_text import field_text, parsed, written
 
-_PAGE = "struct<records:array<string>,announced:long,error:string>"
-
 
 def read_page(status: int | None, dialect: str | None, body: str | None) -> tuple[list | None, int | None, str | None]:
     """A page's records, the number of rows it announces, and why it can't be used."""
@@ -38,44 +38,44 @@ def read_page(status: int | None, dialect: str | None, body: str | None) -> tupl
     return ([] if rows is None else rows if isinstance(rows, list) else [rows]), announced, None
 
 
-def _page_texts(status: int | None, dialect: str | None, body: str | None) -> tuple[list[str] | None, int | None, str | None]:
-    records, announced, error = read_page(status, dialect, body)
-    return None if records is None else [written(r) for r in records], announced, error
-
-
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``_records`` (array of JSON texts, NULL for error pages), ``_announced`` and ``_error``.
+def parsed_pages(pages: DataFrame, form: Callable[[Any], Any] = written, kind: str = "string") -> DataFrame:
+    """Pages with ``_records`` (array of what ``form`` makes of each, NULL for error pages), ``_announced`` and ``_error``.
 
     A page holds many records, so pages go to Python row by row: an Arrow batch would hold thousands
     of them at once. Filters on the outcome stay behind the parsing, which they would else repeat.
     """
-    page = F.udf(_page_texts, _PAGE, useArrow=False).asNondeterministic()("http_status", "dialect", "body")
+    def outcome(status: int | None, dialect: str | None, body: str | None) -> tuple[list | None, int | None, str | None]:
+        records, announced, error = read_page(status, dialect, body)
+        return None if records is None else [form(r) for r in records], announced, error
+
+    result = f"struct<records:array<{kind}>,announced:long,error:string>"
+    page = F.udf(outcome, result, useArrow=False).asNondeterministic()("http_status", "dialect", "body")
     return (pages.withColumn("_page", page).withColumns(
         {"_records": F.col("_page.records"), "_announced": F.col("_page.announced"), "_error": F.col("_page.error")})
         .drop("_page", "body"))
 
 
-def delivered_records(pages: DataFrame) -> DataFrame:
-    """One row per delivered record, with its fields as delivered, plus one row per unusable page."""
-    p = parsed_pages(pages)
+def delivered_records(pages: DataFrame, sort: bool = False) -> DataFrame:
+    """One row per delivered record, with its fields as delivered or sorted, plus one row per unusable page."""
+    p = parsed_pages(pages, partial(written, sort=sort))
     return p.select("page_id", "fetch_id", "table_name", F.posexplode_outer("_records").alias("position", "record"),
                     F.col("_error").alias("error"), F.col("_records").isNull().alias("_unusable")).where(
         F.col("position").isNotNull() | F.col("_unusable")).drop("_unusable")
 
 
-def _sort_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for records in batches:
-        yield pa.array([None if r is None else written(parsed(r)[1], sort=True) for r in records.to_pylist()], pa.string())
-
-
 def unnest_pages(pages: DataFrame) -> DataFrame:
     """One row per delivered record, plus one error row per unusable page.
 
     ``position`` is the record's 0-based place in its page (arrival order); ``record`` is the
     record as JSON with keys sorted and numbers kept digit for digit.
     """
-    return delivered_records(pages).select("page_id", "fetch_id", "table_name", "position",
-                                           F.arrow_udf(_sort_fields, "string")("record").alias("record"), "error")
+    return delivered_records(pages, sort=True)
+
+
+def _field_texts(record: Any, wanted: list[str]) -> list[str | None]:
+    """The texts of a parsed record's ``wanted`` fields, whose names are in lower case."""
+    fields = {k.lower(): v for k, v in record.items()} if isinstance(record, dict) else {}
+    return [field_text(fields.get(c)) for c in wanted]
 
 
 def conform_records(records: DataFrame, columns: list[str], carry: tuple[str, ...] = ("page_id", "position")) -> DataFrame:
@@ -89,17 +89,22 @@ def conform_records(records: DataFrame, columns: list[str], carry: tuple[str, ..
 
     def conform(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = []
-            for text in texts.to_pylist():
-                value = parsed(text)[1]
-                fields = {k.lower(): v for k, v in value.items()} if isinstance(value, dict) else {}
-                rows.append([field_text(fields.get(c)) for c in wanted])
-            yield pa.array(rows, pa.list_(pa.string()))
+            yield pa.array([_field_texts(parsed(text)[1], wanted) for text in texts.to_pylist()], pa.list_(pa.string()))
 
     matched = records.select(*carry, F.arrow_udf(conform, "array<string>")("record").alias("_values"))
     return matched.select(*carry, *[F.col("_values")[i].alias(c) for i, c in enumerate(columns)])
 
 
+def conform_pages(pages: DataFrame, columns: list[str], carry: tuple[str, ...] = ("page_id", "position")) -> DataFrame:
+    """The records of all usable pages, matched to ``columns`` as :func:`conform_records` does.
+
+    Fields are taken while a page is parsed, so its records aren't written as JSON and parsed again.
+    """
+    p = parsed_pages(pages, partial(_field_texts, wanted=[c.lower() for c in columns]), "array<string>")
+    matched = p.select(*[c for c in carry if c != "position"], F.posexplode("_records").alias("position", "_values"))
+    return matched.select(*carry, *[F.col("_values")[i].alias(c) for i, c in enumerate(columns)])
+
+
 def page_count_check(pages: DataFrame) -> DataFrame:
     """Per fetch: pages, records received, announced count, error pages and completeness."""
     p = parsed_pages(pages)

@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import feeds, masters
+from tidemark.plans import feeds, journal, masters
 from tidemark.session import new_run_dir
 from tidemark.sources.releases import ReleaseStore
 
@@ -116,3 +116,11 @@ def test_an_ordered_scan_returns_typed_records(spark, tables, pages):
     rows = feeds.paged_scan_ordered(spark, base).orderBy("page_id", "position").collect()
     assert [(r.pspnr, r.erdat, r.complete, [v["column_name"] for v in r.violations]) for r in rows] == [
         (7, dt.datetime(2024, 2, 29), True, []), (8, None, True, ["erdat"]), (9, None, True, [])]
+
+
+def test_records_of_a_read_are_conformed_while_their_pages_are_parsed(spark, tables, pages):
+    base = tables("page_bodies", pages((1, 0, 8, "CCMS", [_centre("A"), _centre("C")], 2)))
+    records = masters.read_records(spark, base, "CCMS", journal.declared_columns(spark, base, "CCMS"))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython [") == 1 and "ArrowEvalPython" not in plan
+    assert sorted(r.kostl for r in records.collect()) == ["A", "C"]

@@ -52,8 +52,7 @@ def read_records(spark: SparkSession, base: str, table: str, declared: list[Decl
     fetch = newest_complete_read(pages)
     if fetch is None:
         return None
-    records = pg.delivered_records(pages.where(F.col("fetch_id") == fetch)).where("error is null")
-    return pg.conform_records(records, [c.name for c in declared])
+    return pg.conform_pages(pages.where(F.col("fetch_id") == fetch), [c.name for c in declared])
 
 
 def one_per_key(typed: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:

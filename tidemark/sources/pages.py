@@ -107,7 +107,7 @@ def conform_pages(pages: DataFrame, columns: list[str], carry: tuple[str, ...] =
 
 def page_count_check(pages: DataFrame) -> DataFrame:
     """Per fetch: pages, records received, announced count, error pages and completeness."""
-    p = parsed_pages(pages)
+    p = parsed_pages(pages, lambda record: None)  # only the number of records is needed
     g = p.groupBy("fetch_id").agg(
         F.first("table_name").alias("table_name"),
         F.count(F.lit(1)).alias("pages"),
